@@ -236,3 +236,144 @@ def profile_year_over_year(profile: DataFrame) -> DataFrame:
     yoy = year_over_year(base, "geo_id")
     return yoy.select("geo_id", "timeperiod", (F.col("pop") - F.col("prev_pop")).alias("population_change"),
                       (F.col("rate") - F.col("prev_rate")).alias("rate_change"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the operators above.
+
+_STRIP = "regexp_replace({0}, '^[\\s\\p{{Z}}\\x{{85}}]+|[\\s\\p{{Z}}\\x{{85}}]+$', '', 'g')"
+
+GEO_DIM_INTEGRITY_SQL = f"""
+SELECT geo_id, geo_fips, problem FROM (
+  SELECT g.geo_id, g.geo_fips,
+    CASE WHEN count(*) OVER (PARTITION BY g.geo_id) > 1 THEN 'dup_geo_id'
+         WHEN count(*) OVER (PARTITION BY g.geo_fips) > 1 THEN 'dup_geo_fips'
+         WHEN g.parent_geo_id IS NOT NULL AND NOT EXISTS (
+              SELECT 1 FROM geo_dim s WHERE s.geo_id = g.parent_geo_id AND s.geo_level = 'state') THEN 'orphan'
+         WHEN g.geo_level = 'county' AND g.parent_geo_id IS NULL THEN 'county_no_parent'
+         WHEN g.geo_name <> {_STRIP.format('g.geo_name')} THEN 'name_whitespace' END AS problem
+  FROM geo_dim g)
+WHERE problem IS NOT NULL
+"""
+
+GEO_ANCESTRY_CLOSURE_SQL = """
+WITH RECURSIVE walk(geo_id, ancestor_id, depth, path) AS (
+  SELECT geo_id, parent_geo_id, 1, [geo_id, parent_geo_id] FROM geo_dim
+  WHERE parent_geo_id IS NOT NULL AND parent_geo_id <> geo_id
+  UNION ALL
+  SELECT w.geo_id, g.parent_geo_id, w.depth + 1, list_append(w.path, g.parent_geo_id)
+  FROM walk w JOIN geo_dim g ON g.geo_id = w.ancestor_id
+  WHERE g.parent_geo_id IS NOT NULL AND NOT list_contains(w.path, g.parent_geo_id))
+SELECT geo_id, ancestor_id, CAST(depth AS INT) AS depth FROM walk
+"""
+
+UNMATCHED_FACT_KEYS_SQL = """
+SELECT 'survey' AS source, v201014b AS key_value, count(*) AS rows FROM survey_responses
+WHERE v201014b IS NULL OR v201014b NOT IN (SELECT geo_id FROM geo_dim) GROUP BY v201014b
+UNION ALL
+SELECT 'profile', geo_id, count(*) FROM profile_store WHERE geo_id NOT IN (SELECT geo_id FROM geo_dim) GROUP BY geo_id
+UNION ALL
+SELECT 'gdp', geofips, count(*) FROM gdp_store WHERE geofips NOT IN (SELECT geo_fips FROM geo_dim) GROUP BY geofips
+UNION ALL
+SELECT 'rpp', geofips, count(*) FROM rpp_store WHERE geofips NOT IN (SELECT geo_fips FROM geo_dim) GROUP BY geofips
+"""
+
+SOURCE_YEAR_COVERAGE_SQL = """
+WITH p AS (SELECT geo_id AS k, list_sort(list(DISTINCT timeperiod)) AS years FROM profile_store GROUP BY 1),
+g AS (SELECT geofips AS k, list_sort(list(DISTINCT timeperiod)) AS years FROM gdp_store GROUP BY 1),
+r AS (SELECT geofips AS k, list_sort(list(DISTINCT timeperiod)) AS years FROM rpp_store GROUP BY 1),
+u AS (
+  SELECT d.geo_id, 'profile' AS source, coalesce(p.years, []::INT[]) AS years FROM geo_dim d LEFT JOIN p ON p.k = d.geo_id
+  UNION ALL
+  SELECT d.geo_id, 'gdp', coalesce(g.years, []::INT[]) FROM geo_dim d LEFT JOIN g ON g.k = d.geo_fips
+  UNION ALL
+  SELECT d.geo_id, 'rpp', coalesce(r.years, []::INT[]) FROM geo_dim d LEFT JOIN r ON r.k = d.geo_fips)
+SELECT geo_id, source, years, list_max(years) AS latest FROM u
+"""
+
+PROFILE_ROLLUP_TO_COUNTY_SQL = """
+SELECT geo_id // 1000000 AS county_geo_id, timeperiod, count(*) AS tracts,
+       sum(civ_labor_force_total)::BIGINT AS civ_labor_force_total, sum(armed_forces)::BIGINT AS armed_forces,
+       sum(civ_employed)::BIGINT AS civ_employed, sum(total_population)::BIGINT AS total_population,
+       sum(over16_population)::BIGINT AS over16_population,
+       (geo_id // 1000000) IN (SELECT geo_id FROM geo_dim) AS in_dim
+FROM profile_store WHERE geo_id >= 1000000000 GROUP BY 1, 2
+"""
+
+PROFILE_ROLLUP_TO_STATE_SQL = """
+WITH c AS (
+  SELECT d.parent_geo_id AS geo_id, p.timeperiod, count(*) AS counties, sum(p.total_population)::BIGINT AS county_population
+  FROM profile_store p JOIN geo_dim d ON d.geo_id = p.geo_id AND d.geo_level = 'county'
+  GROUP BY 1, 2)
+SELECT c.geo_id, c.timeperiod, c.counties, c.county_population, s.total_population::BIGINT AS state_population,
+       s.total_population::BIGINT - c.county_population AS gap
+FROM c LEFT JOIN profile_store s ON s.geo_id = c.geo_id AND s.timeperiod = c.timeperiod
+"""
+
+GDP_SHARE_OF_STATE_SQL = """
+SELECT g.geofips, g.timeperiod, d.parent_geo_id AS state_geo_id,
+       CASE WHEN sum(g.datavalue) OVER w <> 0 THEN g.datavalue / sum(g.datavalue) OVER w END AS share
+FROM gdp_store g JOIN geo_dim d ON d.geo_fips = g.geofips AND d.geo_level = 'county'
+WINDOW w AS (PARTITION BY d.parent_geo_id, g.timeperiod)
+"""
+
+GDP_COUNTY_STATE_CONSISTENCY_SQL = """
+WITH c AS (
+  SELECT d.parent_geo_id AS geo_id, g.timeperiod, sum(g.datavalue) AS county_sum, count(*) AS counties
+  FROM gdp_store g JOIN geo_dim d ON d.geo_fips = g.geofips AND d.geo_level = 'county' GROUP BY 1, 2),
+s AS (
+  SELECT d.geo_id, g.timeperiod, g.datavalue AS state_value
+  FROM gdp_store g JOIN geo_dim d ON d.geo_fips = g.geofips AND d.geo_level = 'state')
+SELECT s.geo_id, s.timeperiod, s.state_value, c.county_sum, c.counties,
+       CASE WHEN s.state_value <> 0 THEN c.county_sum / s.state_value END AS ratio
+FROM s JOIN c USING (geo_id, timeperiod)
+"""
+
+METRIC_TIME_SERIES_PANEL_SQL = """
+WITH keys AS (
+  SELECT d.geo_id, p.timeperiod AS year FROM geo_dim d JOIN profile_store p ON p.geo_id = d.geo_id
+  UNION SELECT d.geo_id, g.timeperiod FROM geo_dim d JOIN gdp_store g ON g.geofips = d.geo_fips
+  UNION SELECT d.geo_id, r.timeperiod FROM geo_dim d JOIN rpp_store r ON r.geofips = d.geo_fips)
+SELECT k.geo_id, k.year, p.total_population, g.datavalue AS gdp_value, r.datavalue AS rpp_value,
+       CASE WHEN p.total_population <> 0 THEN CAST(trunc(g.datavalue * 1000000 / p.total_population) AS BIGINT) END
+         AS gdp_per_capita
+FROM keys k JOIN geo_dim d ON d.geo_id = k.geo_id
+LEFT JOIN profile_store p ON p.geo_id = k.geo_id AND p.timeperiod = k.year
+LEFT JOIN gdp_store g ON g.geofips = d.geo_fips AND g.timeperiod = k.year
+LEFT JOIN rpp_store r ON r.geofips = d.geo_fips AND r.timeperiod = k.year
+"""
+
+COUNTY_GDP_PER_CAPITA_TOP10_SQL = """
+WITH both_years AS (
+  SELECT d.parent_geo_id AS state_geo_id, d.geo_id, g.timeperiod AS year, g.datavalue, p.total_population,
+         row_number() OVER (PARTITION BY d.geo_id ORDER BY g.timeperiod DESC) AS newest
+  FROM geo_dim d JOIN gdp_store g ON g.geofips = d.geo_fips
+  JOIN profile_store p ON p.geo_id = d.geo_id AND p.timeperiod = g.timeperiod
+  WHERE d.geo_level = 'county'),
+pc AS (
+  SELECT state_geo_id, geo_id, year, CAST(trunc(datavalue * 1000000 / total_population) AS BIGINT) AS gdp_per_capita
+  FROM both_years WHERE newest = 1 AND total_population <> 0)
+SELECT state_geo_id, CAST(rank AS INT) AS rank, geo_id, year, gdp_per_capita FROM (
+  SELECT *, row_number() OVER (PARTITION BY state_geo_id ORDER BY gdp_per_capita DESC, geo_id) AS rank FROM pc)
+WHERE rank <= 10
+"""
+
+TRACT_INCOME_AT_RPP_SQL = """
+SELECT p.geo_id, p.timeperiod, p.median_household_income, r.datavalue AS rpp_value,
+       CAST(trunc(p.median_household_income * r.datavalue / 100) AS BIGINT) AS income_at_rpp
+FROM profile_store p JOIN rpp_store r ON r.geofips = (p.geo_id // 1000000000) * 1000 AND r.timeperiod = p.timeperiod
+WHERE p.geo_id >= 1000000000
+"""
+
+GDP_YEAR_OVER_YEAR_SQL = """
+SELECT c.geofips, c.timeperiod, c.datavalue, p.datavalue AS prev_value,
+       CASE WHEN p.datavalue <> 0 THEN c.datavalue / p.datavalue - 1 END AS growth
+FROM gdp_store c JOIN gdp_store p ON p.geofips = c.geofips AND p.timeperiod = c.timeperiod - 1
+"""
+
+PROFILE_YEAR_OVER_YEAR_SQL = """
+SELECT c.geo_id, c.timeperiod, c.total_population::BIGINT - p.total_population::BIGINT AS population_change,
+       (CASE WHEN c.civ_labor_force_total <> 0 THEN c.civ_employed / c.civ_labor_force_total * 100 END)
+     - (CASE WHEN p.civ_labor_force_total <> 0 THEN p.civ_employed / p.civ_labor_force_total * 100 END) AS rate_change
+FROM profile_store c JOIN profile_store p ON p.geo_id = c.geo_id AND p.timeperiod = c.timeperiod - 1
+"""

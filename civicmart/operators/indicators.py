@@ -172,3 +172,80 @@ def geo_name_mismatches(geo_dim: DataFrame, payloads: DataFrame) -> DataFrame:
     differs = F.lower(strip_white_space(F.col("dim_name"))) != F.lower(F.col("source_name"))
     return joined.where(differs | F.col("source_name").isNull()).groupBy(
         "geo_id", "dim_name", "source_name").agg(F.count(F.lit(1)).alias("records"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the operators above.
+from civicmart.sources.payloads import INDICATOR_RECORDS_CTE  # noqa: E402
+
+QUARANTINE_BAD_INDICATOR_VALUES_SQL = f"""
+WITH {INDICATOR_RECORDS_CTE}
+SELECT payload_id, pos, series, geofips, timeperiod, datavalue AS raw_value, reason
+FROM indicator_checked WHERE reason IS NOT NULL
+"""
+
+INDICATOR_VINTAGE_REVISIONS_SQL = f"""
+WITH {INDICATOR_RECORDS_CTE},
+per_payload AS (
+  SELECT series, line_code, geofips, timeperiod, payload_id, fetched_at, datavalue,
+         row_number() OVER (PARTITION BY series, line_code, geofips, timeperiod, payload_id ORDER BY pos) AS rn
+  FROM indicator_typed),
+versions AS (
+  SELECT *, row_number() OVER w AS first_rank, row_number() OVER (PARTITION BY series, line_code, geofips, timeperiod
+         ORDER BY fetched_at DESC, payload_id DESC) AS last_rank, count(*) OVER (PARTITION BY series, line_code, geofips, timeperiod) AS fetches
+  FROM per_payload WHERE rn = 1
+  WINDOW w AS (PARTITION BY series, line_code, geofips, timeperiod ORDER BY fetched_at, payload_id))
+SELECT f.series, f.line_code, f.geofips, f.timeperiod, f.fetches, f.datavalue AS first_value, l.datavalue AS last_value,
+       l.datavalue - f.datavalue AS revision,
+       CASE WHEN f.datavalue <> 0 THEN (l.datavalue - f.datavalue) / f.datavalue END AS rel_revision
+FROM versions f JOIN versions l
+  ON f.series = l.series AND f.line_code = l.line_code AND f.geofips = l.geofips AND f.timeperiod = l.timeperiod
+WHERE f.first_rank = 1 AND l.last_rank = 1 AND f.fetches >= 2
+"""
+
+INDICATOR_VALUE_AS_OF_SQL = f"""
+WITH {INDICATOR_RECORDS_CTE}
+SELECT series, geofips, timeperiod, datavalue, fetched_at AS known_since
+FROM (SELECT *, row_number() OVER (PARTITION BY series, geofips, timeperiod
+                                   ORDER BY fetched_at DESC, payload_id DESC, pos DESC) AS rn
+      FROM indicator_typed
+      WHERE line_code = 1 AND fetched_at <= TIMESTAMPTZ '2023-06-30 23:59:59+00')
+WHERE rn = 1
+"""
+
+_STORE_COLUMNS = "code, geofips, geoname, timeperiod, quarter, cl_unit, unit_mult, datavalue, dblast_update"
+
+UPSERT_LATEST_INDICATOR_VALUES_SQL = f"""
+WITH {INDICATOR_RECORDS_CTE},
+candidates AS (
+  SELECT {_STORE_COLUMNS}, -1 AS payload_id, -1 AS pos FROM gdp_store
+  UNION ALL
+  SELECT {_STORE_COLUMNS}, payload_id, pos FROM indicator_typed WHERE series = 'gdp' AND line_code = 1)
+SELECT {_STORE_COLUMNS}
+FROM (SELECT *, row_number() OVER (PARTITION BY geofips, timeperiod
+                                   ORDER BY dblast_update DESC, payload_id DESC, pos DESC) AS rn FROM candidates)
+WHERE rn = 1
+"""
+
+RECONCILE_STORE_VS_PAYLOAD_SQL = f"""
+WITH {INDICATOR_RECORDS_CTE},
+latest AS (
+  SELECT geofips, timeperiod, datavalue AS fetched_value
+  FROM (SELECT *, row_number() OVER (PARTITION BY geofips, timeperiod
+                                     ORDER BY fetched_at DESC, payload_id DESC, pos DESC) AS rn
+        FROM indicator_typed WHERE series = 'gdp' AND line_code = 1)
+  WHERE rn = 1)
+SELECT s.geofips, s.timeperiod, s.datavalue AS stored_value, l.fetched_value, l.fetched_value - s.datavalue AS diff
+FROM gdp_store s JOIN latest l USING (geofips, timeperiod)
+WHERE abs(s.datavalue - l.fetched_value) > 0.05
+"""
+
+GEO_NAME_MISMATCHES_SQL = f"""
+WITH {INDICATOR_RECORDS_CTE}
+SELECT g.geo_id, g.geo_name AS dim_name, regexp_replace(r.geoname, '^[\\s\\p{{Z}}\\x{{85}}]+|[\\s\\p{{Z}}\\x{{85}}]+$', '', 'g') AS source_name,
+       count(*) AS records
+FROM indicator_records r JOIN geo_dim g ON TRY_CAST(r.geofips AS BIGINT) = g.geo_fips
+WHERE lower(regexp_replace(g.geo_name, '^[\\s\\p{{Z}}\\x{{85}}]+|[\\s\\p{{Z}}\\x{{85}}]+$', '', 'g'))
+      IS DISTINCT FROM lower(regexp_replace(r.geoname, '^[\\s\\p{{Z}}\\x{{85}}]+|[\\s\\p{{Z}}\\x{{85}}]+$', '', 'g'))
+GROUP BY ALL
+"""

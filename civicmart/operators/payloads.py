@@ -107,3 +107,76 @@ def latest_vintage_profile(spark: SparkSession, payloads: DataFrame, run_times:
     parsed = profile_body_state(chosen).where(F.col("body_state") == "data")
     available = parsed.groupBy(F.col("request_year").alias("year")).agg(F.min("fetched_at").alias("first_seen"))
     return _chosen_year_per_run(spark, available, run_times, first_lag, attempts)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the operators above.
+from civicmart.sources.payloads import INDICATOR_RECORDS_CTE, PROFILE_ROWS_CTE  # noqa: E402
+
+SELECT_INDICATOR_SLICE_SQL = """
+SELECT * FROM indicator_payloads
+WHERE series = 'rpp' AND table_code = 'RPPX' AND line_code = 1 AND geo_level = 'state'
+  AND request_year BETWEEN 2018 AND 2023
+"""
+
+PAYLOAD_FETCH_AUDIT_SQL = """
+WITH ind AS (
+  SELECT 'indicator' AS source, series, geo_level, request_year, http_status,
+         CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_extract(body, '$.BEAAPI.Results.Data') END AS data,
+         body IS NOT NULL AND json_valid(body) AS valid
+  FROM indicator_payloads),
+ind_k AS (
+  SELECT source, series, geo_level, request_year,
+         CASE WHEN http_status = 200 AND json_type(data) = 'ARRAY' AND json_array_length(data) > 0 THEN 'with_data'
+              WHEN http_status = 404 OR (http_status = 200 AND valid) THEN 'no_data' ELSE 'failed' END AS kind,
+         CASE WHEN json_type(data) = 'ARRAY' THEN json_array_length(data) ELSE 0 END AS n
+  FROM ind),
+prof AS (
+  SELECT 'profile' AS source, dataset AS series, geo_level, request_year, http_status,
+         CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body::JSON) = 'ARRAY' THEN body::JSON END AS m
+  FROM profile_payloads),
+prof_k AS (
+  SELECT source, series, geo_level, request_year,
+         CASE WHEN http_status = 200 AND json_array_length(m) > 1 THEN 'with_data'
+              WHEN http_status = 404 OR (http_status = 200 AND m IS NOT NULL) THEN 'no_data' ELSE 'failed' END AS kind,
+         CASE WHEN m IS NOT NULL THEN json_array_length(m) - 1 ELSE 0 END AS n
+  FROM prof),
+k AS (SELECT * FROM ind_k UNION ALL SELECT * FROM prof_k)
+SELECT source, series, geo_level, request_year, count(*) AS fetches,
+       count(*) FILTER (WHERE kind = 'with_data') AS with_data,
+       count(*) FILTER (WHERE kind = 'no_data') AS no_data,
+       count(*) FILTER (WHERE kind = 'failed') AS failed,
+       coalesce(sum(n) FILTER (WHERE kind = 'with_data'), 0)::BIGINT AS records
+FROM k GROUP BY ALL
+"""
+
+
+def _latest_vintage_sql(available: str) -> str:
+    return f"""
+WITH runs AS (
+  SELECT make_timestamptz(y, m, 28, 23, 59, 59, 'UTC') AS as_of
+  FROM range(2021, 2025) t(y), (VALUES (3), (6), (9), (12)) q(m)),
+available AS ({available})
+SELECT r.as_of, CAST(max(a.year) AS INT) AS chosen_year
+FROM runs r LEFT JOIN available a
+  ON a.first_seen <= r.as_of AND a.year BETWEEN year(timezone('UTC', r.as_of)) - 6 AND year(timezone('UTC', r.as_of)) - 1
+GROUP BY r.as_of
+"""
+
+
+def _indicator_available(series: str) -> str:
+    return f"""
+  SELECT request_year AS year, min(fetched_at) AS first_seen FROM indicator_payloads
+  WHERE series = '{series}' AND line_code = 1 AND geo_level = 'state' AND body IS NOT NULL AND json_valid(body)
+    AND json_type(json_extract(body, '$.BEAAPI.Results.Data')) = 'ARRAY'
+    AND json_array_length(json_extract(body, '$.BEAAPI.Results.Data')) > 0
+  GROUP BY request_year"""
+
+
+LATEST_VINTAGE_GDP_SQL = _latest_vintage_sql(_indicator_available("gdp"))
+LATEST_VINTAGE_RPP_SQL = _latest_vintage_sql(_indicator_available("rpp"))
+LATEST_VINTAGE_PROFILE_SQL = _latest_vintage_sql("""
+  SELECT request_year AS year, min(fetched_at) AS first_seen FROM profile_payloads
+  WHERE dataset = 'acs1' AND geo_level = 'state' AND http_status = 200 AND body IS NOT NULL AND json_valid(body)
+    AND json_type(body::JSON) = 'ARRAY' AND json_array_length(body::JSON) > 1
+  GROUP BY request_year""")

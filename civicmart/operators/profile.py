@@ -105,3 +105,24 @@ def tract_profile_metrics(staged: DataFrame) -> DataFrame:
         F.col("_v.median_household_income").alias("median_household_income"),
         employment_rate(F.col("_v.civ_employed"), F.col("_v.civ_labor_force_total")).alias("employment_rate"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the operators above.
+from civicmart.sources.payloads import PROFILE_ROWS_CTE  # noqa: E402
+
+QUARANTINE_BAD_PROFILE_CELLS_SQL = f"""
+WITH {PROFILE_ROWS_CTE},
+cells AS (
+  SELECT payload_id, row_num, header, unnest([
+    {{'cell': 'DP03_0003E', 'raw_value': labor}}, {{'cell': 'DP03_0006E', 'raw_value': armed}},
+    {{'cell': 'DP03_0004E', 'raw_value': employed}}, {{'cell': 'DP03_0062E', 'raw_value': income}},
+    {{'cell': 'DP05_0001E', 'raw_value': population}}, {{'cell': 'DP03_0001E', 'raw_value': over16}},
+    {{'cell': 'state', 'raw_value': state}}, {{'cell': 'county', 'raw_value': county}},
+    {{'cell': 'tract', 'raw_value': tract}}]) AS c
+  FROM profile_rows)
+SELECT payload_id, row_num, c.cell AS cell, c.raw_value AS raw_value
+FROM cells
+WHERE (c.cell NOT IN ('state', 'county', 'tract') OR list_contains(header, c.cell))
+  AND (c.raw_value IS NULL OR NOT regexp_full_match(c.raw_value, '-?[0-9]+'))
+"""

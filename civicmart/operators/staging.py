@@ -108,3 +108,73 @@ def stage_profile(store: TableStore, name: str, payloads: DataFrame,
                     ["payload_id", "row_num"], PROFILE_QUARANTINE_SCHEMA)
     append_new_keys(store, name, valid, PROFILE_KEY, ROW_ORDER, PROFILE_STORE_SCHEMA)
     return store.read(name, PROFILE_STORE_SCHEMA)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): staged tables after one load over the stored rows.
+from civicmart.sources.payloads import INDICATOR_RECORDS_CTE, PROFILE_ROWS_CTE  # noqa: E402
+
+_STORE_COLUMNS = "code, geofips, geoname, timeperiod, quarter, cl_unit, unit_mult, datavalue, dblast_update"
+
+
+def _staged_series_sql(series: str, store: str) -> str:
+    return f"""
+WITH {INDICATOR_RECORDS_CTE},
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY geofips, timeperiod
+                                              ORDER BY fetched_at, payload_id, pos) AS rn
+                 FROM indicator_typed WHERE series = '{series}' AND line_code = 1)
+  WHERE rn = 1)
+SELECT {_STORE_COLUMNS} FROM {store}
+UNION ALL
+SELECT {_STORE_COLUMNS} FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM {store} s WHERE s.geofips = f.geofips AND s.timeperiod = f.timeperiod)
+"""
+
+
+STAGE_GDP_INDICATORS_SQL = _staged_series_sql("gdp", "gdp_store")
+STAGE_RPP_INDICATORS_SQL = _staged_series_sql("rpp", "rpp_store")
+
+PROFILE_TYPED_CTE = PROFILE_ROWS_CTE + """,
+profile_checked AS (
+  SELECT *,
+    CASE WHEN NOT (coalesce(regexp_full_match(labor, '-?[0-9]+'), false)
+                   AND coalesce(regexp_full_match(armed, '-?[0-9]+'), false)
+                   AND coalesce(regexp_full_match(employed, '-?[0-9]+'), false)
+                   AND coalesce(regexp_full_match(income, '-?[0-9]+'), false)
+                   AND coalesce(regexp_full_match(population, '-?[0-9]+'), false)
+                   AND coalesce(regexp_full_match(over16, '-?[0-9]+'), false))
+              OR (list_contains(header, 'state') AND NOT coalesce(regexp_full_match(state, '-?[0-9]+'), false))
+              OR (list_contains(header, 'county') AND NOT coalesce(regexp_full_match(county, '-?[0-9]+'), false))
+              OR (list_contains(header, 'tract') AND NOT coalesce(regexp_full_match(tract, '-?[0-9]+'), false))
+         THEN 'bad_cell' END AS reason
+  FROM profile_rows),
+profile_typed AS (
+  SELECT payload_id, row_num, fetched_at, name AS geoname,
+         TRY_CAST(labor AS INT) AS civ_labor_force_total, TRY_CAST(armed AS INT) AS armed_forces,
+         TRY_CAST(employed AS INT) AS civ_employed, TRY_CAST(income AS INT) AS median_household_income,
+         TRY_CAST(population AS INT) AS total_population, TRY_CAST(over16 AS INT) AS over16_population,
+         TRY_CAST(coalesce(state, '') || coalesce(county, '') || coalesce(tract, '') AS BIGINT) AS geo_id,
+         CAST(request_year AS INT) AS timeperiod, fetched_at AS dblast_update
+  FROM profile_checked WHERE reason IS NULL)
+"""
+
+_PROFILE_COLUMNS = ("geoname, civ_labor_force_total, armed_forces, civ_employed, median_household_income, "
+                    "total_population, over16_population, geo_id, timeperiod, dblast_update")
+
+STAGE_PROFILE_STATS_SQL = f"""
+WITH {PROFILE_TYPED_CTE},
+valid AS (
+  SELECT * FROM profile_typed
+  WHERE civ_labor_force_total IS NOT NULL AND armed_forces IS NOT NULL AND civ_employed IS NOT NULL
+    AND median_household_income IS NOT NULL AND total_population IS NOT NULL
+    AND over16_population IS NOT NULL AND geo_id IS NOT NULL),
+firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY geo_id, timeperiod
+                                              ORDER BY dblast_update, payload_id, row_num) AS rn FROM valid)
+  WHERE rn = 1)
+SELECT {_PROFILE_COLUMNS} FROM profile_store
+UNION ALL
+SELECT {_PROFILE_COLUMNS} FROM firsts f
+WHERE NOT EXISTS (SELECT 1 FROM profile_store s WHERE s.geo_id = f.geo_id AND s.timeperiod = f.timeperiod)
+"""

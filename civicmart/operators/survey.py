@@ -285,3 +285,131 @@ def summary_as_of_each_delivery(survey: DataFrame) -> DataFrame:
     ).withColumn("batch_idx", F.explode(F.sequence("_from", "_to")))
     spread = running.join(numbered.select(F.col("batch_ts").alias("as_of_batch"), "batch_idx"), "batch_idx")
     return summary_from_partials(spread, keys=("as_of_batch", "res_state")).drop("timeperiod")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables registered as views) stating
+# what several of the operators above return; the tests compare both.
+
+_ELIGIBLE_WHERE = "v200005 = 0 AND v201650 IN (-9, -5, 4, 5) AND v201233 IN (1, 2, 3, 4, 5)"
+_HALF_UP = "CAST(((200 * {num} + {den}) // (2 * {den}))::DOUBLE / 100 AS DECIMAL(3,2))"
+
+SURVEY_STATE_SUMMARY_SQL = f"""
+SELECT v201014b AS res_state,
+       {_HALF_UP.format(num="sum(v201233)", den="count(*)")} AS avg_trust_in_gov,
+       {_HALF_UP.format(num="count(*) FILTER (WHERE v201233 IN (1, 2))", den="count(*)")} AS perct_trust_in_gov,
+       2020 AS timeperiod
+FROM survey_responses
+WHERE {_ELIGIBLE_WHERE}
+GROUP BY v201014b
+"""
+
+ELIGIBLE_RESPONSES_SQL = f"""
+SELECT v200001, v201014b AS res_state, v200005 AS eligible_concern,
+       v201650 AS eligible_surv_seriousness, v201233 AS trust_in_gov
+FROM survey_responses WHERE {_ELIGIBLE_WHERE}
+"""
+
+STAGE_RAW_SURVEY_SQL = f"SELECT {', '.join(SURVEY_ITEMS)} FROM survey_responses"
+
+RESPONSE_FUNNEL_BY_STATE_SQL = """
+SELECT v201014b AS res_state, count(*) AS delivered,
+  count(*) FILTER (WHERE v200005 IS NULL OR v200005 <> 0) AS dropped_concern,
+  count(*) FILTER (WHERE v200005 = 0 AND (v201650 IS NULL OR v201650 NOT IN (-9, -5, 4, 5))) AS dropped_seriousness,
+  count(*) FILTER (WHERE v200005 = 0 AND v201650 IN (-9, -5, 4, 5)
+                   AND (v201233 IS NULL OR v201233 NOT IN (1, 2, 3, 4, 5))) AS dropped_trust,
+  count(*) FILTER (WHERE v200005 = 0 AND v201650 IN (-9, -5, 4, 5) AND v201233 IN (1, 2, 3, 4, 5)) AS eligible
+FROM survey_responses GROUP BY v201014b
+"""
+
+TRUST_ANSWER_DISTRIBUTION_SQL = """
+SELECT res_state, trust_code, n, n / sum(n) OVER (PARTITION BY res_state) AS share
+FROM (SELECT v201014b AS res_state, v201233 AS trust_code, count(*) AS n
+      FROM survey_responses GROUP BY v201014b, v201233)
+"""
+
+TRUST_BY_SERIOUSNESS_CROSSTAB_SQL = """
+SELECT v201650 AS seriousness, v201233 AS trust_code, count(*) AS n
+FROM survey_responses WHERE v200005 = 0 GROUP BY v201650, v201233
+"""
+
+LATE_SURVEY_DELIVERIES_SQL = """
+SELECT v201014b AS res_state,
+       CASE WHEN lag_days <= 1 THEN 'on_time' WHEN lag_days <= 7 THEN 'late' ELSE 'very_late' END AS band,
+       count(*) AS n
+FROM (SELECT v201014b, date_diff('day', CAST(timezone('UTC', interview_ts) AS DATE),
+                                 CAST(timezone('UTC', batch_ts) AS DATE)) AS lag_days
+      FROM survey_responses)
+GROUP BY ALL
+"""
+
+WEEKLY_TRUST_BY_STATE_SQL = f"""
+SELECT v201014b AS res_state, CAST(date_trunc('week', timezone('UTC', interview_ts)) AS DATE) AS week_start,
+       count(*) AS n, avg(v201233::DOUBLE) AS avg_trust,
+       avg(CASE WHEN v201233 IN (1, 2) THEN 1.0 ELSE 0.0 END) AS share_trust
+FROM survey_responses WHERE {_ELIGIBLE_WHERE}
+GROUP BY ALL
+"""
+
+OPEN_TEXT_ANSWER_PROFILE_SQL = """
+SELECT v201014b AS res_state, count(*) AS answers, avg(length(t)::DOUBLE) AS avg_chars,
+       max(length(t))::INT AS max_chars
+FROM (SELECT v201014b, trim(v201999_text, ' ' || chr(9) || chr(13) || chr(10)) AS t
+      FROM survey_responses WHERE v201999_text IS NOT NULL)
+WHERE length(t) > 0
+GROUP BY v201014b
+"""
+
+DUPLICATE_SURVEY_CASES_SQL = f"""
+SELECT v200001, count(*) AS copies, count(DISTINCT s) AS distinct_versions,
+       count(DISTINCT ({', '.join(SURVEY_ITEMS)})) > 1 AS conflicting,
+       min(batch_ts) AS first_batch, max(batch_ts) AS last_batch
+FROM survey_responses s GROUP BY v200001 HAVING count(*) > 1
+"""
+
+SURVEY_STATE_SUMMARY_DEDUPED_SQL = f"""
+WITH latest AS (
+  SELECT DISTINCT * FROM survey_responses s
+  WHERE batch_ts = (SELECT max(batch_ts) FROM survey_responses t WHERE t.v200001 = s.v200001))
+SELECT v201014b AS res_state,
+       {_HALF_UP.format(num="sum(v201233)", den="count(*)")} AS avg_trust_in_gov,
+       {_HALF_UP.format(num="count(*) FILTER (WHERE v201233 IN (1, 2))", den="count(*)")} AS perct_trust_in_gov,
+       2020 AS timeperiod
+FROM latest WHERE {_ELIGIBLE_WHERE}
+GROUP BY v201014b
+"""
+
+_ITEMS_BUT_STATE = [c for c in SURVEY_ITEMS if c != STATE]
+
+SURVEY_ITEM_MEANS_BY_STATE_SQL = f"""
+SELECT item, res_state, count(*) AS n, avg(answer::DOUBLE) AS mean_answer
+FROM (UNPIVOT (SELECT v201014b AS res_state, {', '.join(_ITEMS_BUT_STATE)} FROM survey_responses)
+      ON {', '.join(_ITEMS_BUT_STATE)} INTO NAME item VALUE answer)
+WHERE answer >= 0 AND answer NOT IN (998, 999)
+GROUP BY item, res_state
+"""
+
+ITEM_NONRESPONSE_BY_STATE_SQL = f"""
+WITH rows_per_state AS (SELECT v201014b AS res_state, count(*) AS rows FROM survey_responses GROUP BY 1),
+wide AS (SELECT v201014b AS res_state, {', '.join(_ITEMS_BUT_STATE)} FROM survey_responses),
+items AS (SELECT unnest([{', '.join(repr(c) for c in _ITEMS_BUT_STATE)}]) AS item),
+missing AS (
+  SELECT item, res_state, count(*) AS missing
+  FROM wide UNPIVOT INCLUDE NULLS (answer FOR item IN ({', '.join(_ITEMS_BUT_STATE)}))
+  WHERE answer IS NULL OR answer < 0 OR answer IN (998, 999)
+  GROUP BY item, res_state)
+SELECT i.item, r.res_state, r.rows, coalesce(m.missing, 0) AS missing,
+       coalesce(m.missing, 0) / r.rows AS missing_share
+FROM rows_per_state r CROSS JOIN items i
+LEFT JOIN missing m ON m.item = i.item AND m.res_state IS NOT DISTINCT FROM r.res_state
+"""
+
+SUMMARY_AS_OF_EACH_DELIVERY_SQL = f"""
+WITH b AS (SELECT DISTINCT batch_ts AS as_of_batch FROM survey_responses),
+e AS (SELECT v201014b, v201233, batch_ts FROM survey_responses WHERE {_ELIGIBLE_WHERE})
+SELECT b.as_of_batch, e.v201014b AS res_state,
+       {_HALF_UP.format(num="sum(v201233)", den="count(*)")} AS avg_trust_in_gov,
+       {_HALF_UP.format(num="count(*) FILTER (WHERE v201233 IN (1, 2))", den="count(*)")} AS perct_trust_in_gov
+FROM b JOIN e ON e.batch_ts <= b.as_of_batch
+GROUP BY b.as_of_batch, e.v201014b
+"""

@@ -86,7 +86,7 @@ def parse_profile_matrix(payloads: DataFrame) -> DataFrame:
 
 def _cell(header: Column, row: Column, name: str) -> Column:
     idx = F.array_position(header, F.lit(name))
-    return F.when(idx > 0, F.element_at(row, idx.cast("int")))
+    return F.when(idx > 0, F.try_element_at(row, idx.cast("int")))
 
 
 def flatten_profile_matrices(payloads: DataFrame) -> DataFrame:
@@ -123,3 +123,82 @@ def profile_body_state(payloads: DataFrame) -> DataFrame:
              .when(F.size("matrix") <= 1, "no_data")
              .otherwise("data"))
     return parsed.withColumn("body_state", state)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL fragments (DuckDB): the same flattening, as common table
+# expressions that the reference queries of the operators build on.
+
+INDICATOR_RECORDS_CTE = """
+indicator_json AS (
+  SELECT payload_id, series, line_code, geo_level, geo_scope, request_year, fetched_at, http_status,
+         CASE WHEN body IS NOT NULL AND json_valid(body) THEN json_extract(body, '$.BEAAPI.Results.Data') END AS data
+  FROM indicator_payloads),
+indicator_elements AS (
+  SELECT payload_id, series, line_code, geo_level, geo_scope, request_year, fetched_at, http_status, data,
+         unnest(range(0, CASE WHEN json_type(data) = 'ARRAY' THEN CAST(json_array_length(data) AS BIGINT) ELSE 0 END)) AS pos
+  FROM indicator_json),
+indicator_records AS (
+  SELECT payload_id, CAST(pos AS INT) AS pos, series, line_code, geo_level, geo_scope, request_year, fetched_at,
+         json_extract(data, '$[' || pos || ']') ->> 'Code' AS code,
+         json_extract(data, '$[' || pos || ']') ->> 'GeoFips' AS geofips,
+         json_extract(data, '$[' || pos || ']') ->> 'GeoName' AS geoname,
+         json_extract(data, '$[' || pos || ']') ->> 'TimePeriod' AS timeperiod,
+         json_extract(data, '$[' || pos || ']') ->> 'CL_UNIT' AS cl_unit,
+         json_extract(data, '$[' || pos || ']') ->> 'UNIT_MULT' AS unit_mult,
+         json_extract(data, '$[' || pos || ']') ->> 'DataValue' AS datavalue
+  FROM indicator_elements),
+indicator_checked AS (
+  SELECT *,
+    CASE WHEN geofips IS NULL OR NOT regexp_full_match(geofips, '[0-9]+') THEN 'geofips'
+         WHEN timeperiod IS NULL OR NOT regexp_full_match(timeperiod, '-?[0-9]+') THEN 'timeperiod'
+         WHEN datavalue IS NULL THEN 'datavalue_null'
+         WHEN NOT regexp_full_match(replace(datavalue, ',', ''), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+           THEN 'datavalue_text' END AS reason
+  FROM indicator_records),
+indicator_typed AS (
+  SELECT payload_id, pos, series, line_code, geo_level, fetched_at,
+         code, CAST(geofips AS BIGINT) AS geofips, geoname, CAST(timeperiod AS INT) AS timeperiod,
+         CAST(quarter(timezone('UTC', fetched_at)) AS INT) AS quarter, cl_unit,
+         TRY_CAST(unit_mult AS DOUBLE) AS unit_mult, CAST(replace(datavalue, ',', '') AS DOUBLE) AS datavalue,
+         fetched_at AS dblast_update
+  FROM indicator_checked WHERE reason IS NULL)
+"""
+
+PROFILE_ROWS_CTE = """
+profile_json AS (
+  SELECT payload_id, dataset, geo_level, request_year, fetched_at,
+         CASE WHEN http_status = 200 AND body IS NOT NULL AND json_valid(body)
+                   AND json_type(body::JSON) = 'ARRAY' THEN body::JSON END AS m
+  FROM profile_payloads),
+profile_elements AS (
+  SELECT payload_id, dataset, geo_level, request_year, fetched_at, m,
+         CAST(json_extract_string(m, '$[0][*]') AS VARCHAR[]) AS header,
+         unnest(range(1, CASE WHEN json_array_length(m) > 1 THEN CAST(json_array_length(m) AS BIGINT) ELSE 1 END)) AS row_num
+  FROM profile_json WHERE m IS NOT NULL AND json_array_length(m) >= 1),
+profile_rows AS (
+  SELECT payload_id, dataset, geo_level, request_year, fetched_at, header, CAST(row_num AS INT) AS row_num,
+         json_extract_string(m, '$[' || row_num || '][' || (list_position(header, 'NAME') - 1) || ']') AS name,
+         json_extract_string(m, '$[' || row_num || '][' || (list_position(header, 'DP03_0003E') - 1) || ']') AS labor,
+         json_extract_string(m, '$[' || row_num || '][' || (list_position(header, 'DP03_0006E') - 1) || ']') AS armed,
+         json_extract_string(m, '$[' || row_num || '][' || (list_position(header, 'DP03_0004E') - 1) || ']') AS employed,
+         json_extract_string(m, '$[' || row_num || '][' || (list_position(header, 'DP03_0062E') - 1) || ']') AS income,
+         json_extract_string(m, '$[' || row_num || '][' || (list_position(header, 'DP05_0001E') - 1) || ']') AS population,
+         json_extract_string(m, '$[' || row_num || '][' || (list_position(header, 'DP03_0001E') - 1) || ']') AS over16,
+         json_extract_string(m, '$[' || row_num || '][' || (list_position(header, 'state') - 1) || ']') AS state,
+         json_extract_string(m, '$[' || row_num || '][' || (list_position(header, 'county') - 1) || ']') AS county,
+         json_extract_string(m, '$[' || row_num || '][' || (list_position(header, 'tract') - 1) || ']') AS tract
+  FROM profile_elements)
+"""
+
+FLATTEN_INDICATOR_ENVELOPES_SQL = f"""
+WITH {INDICATOR_RECORDS_CTE}
+SELECT payload_id, pos, series, code, geofips, geoname, timeperiod, cl_unit, unit_mult, datavalue
+FROM indicator_records
+"""
+
+FLATTEN_PROFILE_MATRICES_SQL = f"""
+WITH {PROFILE_ROWS_CTE}
+SELECT payload_id, row_num, name, labor, armed, employed, income, population, over16, state, county, tract
+FROM profile_rows
+"""
