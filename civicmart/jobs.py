@@ -8,6 +8,7 @@ into a new TableStore under the session's shared folder (see
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,15 @@ from civicmart.sources.tables import Sources, read_table
 
 log = logging.getLogger(__name__)
 
+
+def job(fn):
+    """Run a job on the UTC calendar: quarters, dates and weeks are UTC."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        return fn(spark, tables_dir)
+    return run
+
 POINT_IN_TIME = dt.datetime(2023, 6, 30, 23, 59, 59)
 SCHEDULE_YEARS = (2021, 2024)
 
@@ -38,79 +48,97 @@ def _survey(spark, tables_dir):
 
 
 # -- survey ---------------------------------------------------------------
+@job
 def survey_state_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-state trust summary, stored in place of any earlier summary."""
     store = _store(spark, "survey_state_summary")
     return store.replace(mart.SUMMARY_TABLE, survey.survey_state_summary(_survey(spark, tables_dir)))
 
 
+@job
 def stage_raw_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 91 coded answer columns, stored in place of any earlier copy."""
     store = _store(spark, "stage_raw_survey")
     return store.replace(mart.RAW_SURVEY_TABLE, survey.project_survey_items(_survey(spark, tables_dir)))
 
 
+@job
 def eligible_responses(spark, tables_dir):
     return survey.eligible_responses(_survey(spark, tables_dir))
 
 
+@job
 def response_funnel_by_state(spark, tables_dir):
     return survey.response_funnel_by_state(_survey(spark, tables_dir))
 
 
+@job
 def trust_answer_distribution(spark, tables_dir):
     return survey.trust_answer_distribution(_survey(spark, tables_dir))
 
 
+@job
 def survey_item_means_by_state(spark, tables_dir):
     return survey.survey_item_means_by_state(_survey(spark, tables_dir))
 
 
+@job
 def item_nonresponse_by_state(spark, tables_dir):
     return survey.item_nonresponse_by_state(_survey(spark, tables_dir))
 
 
+@job
 def trust_by_seriousness_crosstab(spark, tables_dir):
     return survey.trust_by_seriousness_crosstab(_survey(spark, tables_dir))
 
 
+@job
 def duplicate_survey_cases(spark, tables_dir):
     return survey.duplicate_survey_cases(_survey(spark, tables_dir))
 
 
+@job
 def dedupe_survey_cases(spark, tables_dir):
     return survey.dedupe_survey_cases(_survey(spark, tables_dir))
 
 
+@job
 def survey_state_summary_deduped(spark, tables_dir):
     return survey.survey_state_summary_deduped(_survey(spark, tables_dir))
 
 
+@job
 def late_survey_deliveries(spark, tables_dir):
     return survey.late_survey_deliveries(_survey(spark, tables_dir))
 
 
+@job
 def weekly_trust_by_state(spark, tables_dir):
     return survey.weekly_trust_by_state(_survey(spark, tables_dir))
 
 
+@job
 def open_text_answer_profile(spark, tables_dir):
     return survey.open_text_answer_profile(_survey(spark, tables_dir))
 
 
+@job
 def approx_distinct_cases_by_state(spark, tables_dir):
     return survey.approx_distinct_cases_by_state(_survey(spark, tables_dir))
 
 
+@job
 def sampled_state_summary(spark, tables_dir):
     return survey.sampled_state_summary(_survey(spark, tables_dir))
 
 
+@job
 def summary_as_of_each_delivery(spark, tables_dir):
     return survey.summary_as_of_each_delivery(_survey(spark, tables_dir))
 
 
 # -- payloads and staging ---------------------------------------------------
+@job
 def flatten_indicator_envelopes(spark, tables_dir):
     """Records of every economic payload; payloads without records are logged."""
     return _flatten_envelopes(read_table(spark, tables_dir, "indicator_payloads")).select(
@@ -118,29 +146,35 @@ def flatten_indicator_envelopes(spark, tables_dir):
         "cl_unit", "unit_mult", "datavalue")
 
 
+@job
 def flatten_profile_matrices(spark, tables_dir):
     return _flatten_matrices(read_table(spark, tables_dir, "profile_payloads")).drop(
         "header", "dataset", "geo_level", "geo_scope", "request_year", "fetched_at", "http_status")
 
 
+@job
 def quarantine_bad_indicator_values(spark, tables_dir):
     return indicators.quarantine_records(_flatten_envelopes(read_table(spark, tables_dir, "indicator_payloads")))
 
 
+@job
 def quarantine_bad_profile_cells(spark, tables_dir):
     return profile.bad_profile_cells(_flatten_matrices(read_table(spark, tables_dir, "profile_payloads")))
 
 
+@job
 def select_indicator_slice(spark, tables_dir):
     return payloads.select_indicator_slice(read_table(spark, tables_dir, "indicator_payloads"),
                                            "rpp", "RPPX", 1, "state", 2018, 2023)
 
 
+@job
 def payload_fetch_audit(spark, tables_dir):
     return payloads.payload_fetch_audit(read_table(spark, tables_dir, "indicator_payloads"),
                                         read_table(spark, tables_dir, "profile_payloads"))
 
 
+@job
 def payload_duplicate_records(spark, tables_dir):
     return payloads.payload_duplicate_records(read_table(spark, tables_dir, "indicator_payloads"),
                                               read_table(spark, tables_dir, "profile_payloads"))
@@ -150,21 +184,25 @@ def _quarterly_runs():
     return history.quarterly_run_times(*SCHEDULE_YEARS)
 
 
+@job
 def latest_vintage_gdp(spark, tables_dir):
     return payloads.latest_vintage_indicator(spark, read_table(spark, tables_dir, "indicator_payloads"),
                                              "gdp", _quarterly_runs())
 
 
+@job
 def latest_vintage_rpp(spark, tables_dir):
     return payloads.latest_vintage_indicator(spark, read_table(spark, tables_dir, "indicator_payloads"),
                                              "rpp", _quarterly_runs())
 
 
+@job
 def latest_vintage_profile(spark, tables_dir):
     return payloads.latest_vintage_profile(spark, read_table(spark, tables_dir, "profile_payloads"),
                                            _quarterly_runs())
 
 
+@job
 def stage_gdp_indicators(spark, tables_dir):
     """GDP staged on top of the stored rows: new keys only, invalid records quarantined."""
     store = _store(spark, "stage_gdp_indicators")
@@ -172,23 +210,27 @@ def stage_gdp_indicators(spark, tables_dir):
                                   "gdp", initial=read_table(spark, tables_dir, "gdp_store"))
 
 
+@job
 def stage_rpp_indicators(spark, tables_dir):
     store = _store(spark, "stage_rpp_indicators")
     return stage_indicator_series(store, mart.RPP_TABLE, read_table(spark, tables_dir, "indicator_payloads"),
                                   "rpp", initial=read_table(spark, tables_dir, "rpp_store"))
 
 
+@job
 def stage_profile_stats(spark, tables_dir):
     store = _store(spark, "stage_profile_stats")
     return stage_profile(store, mart.PROFILE_TABLE, read_table(spark, tables_dir, "profile_payloads"),
                          initial=read_table(spark, tables_dir, "profile_store"))
 
 
+@job
 def tract_profile_metrics(spark, tables_dir):
     staged = stage_profile_stats(spark, tables_dir)
     return profile.tract_profile_metrics(staged)
 
 
+@job
 def create_store_if_absent(spark, tables_dir):
     """The staged GDP table after an ensure-exists call on a table holding the stored rows."""
     store = _store(spark, "create_store_if_absent")
@@ -197,6 +239,7 @@ def create_store_if_absent(spark, tables_dir):
     return store.read(mart.GDP_TABLE, INDICATOR_STORE_SCHEMA)
 
 
+@job
 def append_unique_indicator_batch(spark, tables_dir):
     """Strict all-or-nothing append of the GDP records fetched on the last run day."""
     store = _store(spark, "append_unique_indicator_batch")
@@ -211,6 +254,7 @@ def append_unique_indicator_batch(spark, tables_dir):
     return store.read(mart.GDP_TABLE, INDICATOR_STORE_SCHEMA)
 
 
+@job
 def upsert_latest_indicator_values(spark, tables_dir):
     """GDP store merged with every fetched record, newest value per key, written as the new table."""
     store = _store(spark, "upsert_latest_indicator_values")
@@ -219,91 +263,110 @@ def upsert_latest_indicator_values(spark, tables_dir):
     return store.replace(mart.GDP_TABLE, merged)
 
 
+@job
 def indicator_vintage_revisions(spark, tables_dir):
     return indicators.indicator_vintage_revisions(read_table(spark, tables_dir, "indicator_payloads"))
 
 
+@job
 def indicator_value_as_of(spark, tables_dir):
     return indicators.indicator_value_as_of(read_table(spark, tables_dir, "indicator_payloads"), POINT_IN_TIME)
 
 
+@job
 def reconcile_store_vs_payload(spark, tables_dir):
     return indicators.reconcile_store_vs_payload(read_table(spark, tables_dir, "gdp_store"),
                                                  read_table(spark, tables_dir, "indicator_payloads"))
 
 
+@job
 def geo_name_mismatches(spark, tables_dir):
     return indicators.geo_name_mismatches(read_table(spark, tables_dir, "geo_dim"),
                                           read_table(spark, tables_dir, "indicator_payloads"))
 
 
 # -- geography and stored sources --------------------------------------------
+@job
 def geo_dim_integrity(spark, tables_dir):
     return geo.geo_dim_integrity(read_table(spark, tables_dir, "geo_dim"))
 
 
+@job
 def geo_ancestry_closure(spark, tables_dir):
     return geo.geo_ancestry_closure(read_table(spark, tables_dir, "geo_dim"))
 
 
+@job
 def unmatched_fact_keys(spark, tables_dir):
     t = Sources.from_dir(spark, tables_dir)
     return geo.unmatched_fact_keys(t.geo_dim, t.survey_responses, t.profile_store, t.gdp_store, t.rpp_store)
 
 
+@job
 def source_year_coverage(spark, tables_dir):
     t = Sources.from_dir(spark, tables_dir)
     return geo.source_year_coverage(t.geo_dim, t.profile_store, t.gdp_store, t.rpp_store)
 
 
+@job
 def profile_rollup_to_county(spark, tables_dir):
     return geo.profile_rollup_to_county(read_table(spark, tables_dir, "profile_store"),
                                         read_table(spark, tables_dir, "geo_dim"))
 
 
+@job
 def profile_rollup_to_state(spark, tables_dir):
     return geo.profile_rollup_to_state(read_table(spark, tables_dir, "profile_store"),
                                        read_table(spark, tables_dir, "geo_dim"))
 
 
+@job
 def gdp_share_of_state(spark, tables_dir):
     return geo.gdp_share_of_state(read_table(spark, tables_dir, "gdp_store"), read_table(spark, tables_dir, "geo_dim"))
 
 
+@job
 def gdp_county_state_consistency(spark, tables_dir):
     return geo.gdp_county_state_consistency(read_table(spark, tables_dir, "gdp_store"),
                                             read_table(spark, tables_dir, "geo_dim"))
 
 
+@job
 def metric_time_series_panel(spark, tables_dir):
     t = Sources.from_dir(spark, tables_dir)
     return geo.metric_time_series_panel(t.geo_dim, t.profile_store, t.gdp_store, t.rpp_store)
 
 
+@job
 def county_gdp_per_capita_top10(spark, tables_dir):
     return geo.county_gdp_per_capita_top10(read_table(spark, tables_dir, "gdp_store"),
                                            read_table(spark, tables_dir, "profile_store"),
                                            read_table(spark, tables_dir, "geo_dim"))
 
 
+@job
 def tract_income_at_rpp(spark, tables_dir):
     return geo.tract_income_at_rpp(read_table(spark, tables_dir, "profile_store"),
                                    read_table(spark, tables_dir, "rpp_store"))
 
 
+@job
 def approx_income_quantiles_by_state(spark, tables_dir):
     return geo.approx_income_quantiles_by_state(read_table(spark, tables_dir, "profile_store"))
 
 
+@job
 def gdp_year_over_year(spark, tables_dir):
     return geo.gdp_year_over_year(read_table(spark, tables_dir, "gdp_store"))
 
 
+@job
 def profile_year_over_year(spark, tables_dir):
     return geo.profile_year_over_year(read_table(spark, tables_dir, "profile_store"))
 
 
 # -- the mart ----------------------------------------------------------------
+@job
 def combine_geo_star(spark, tables_dir):
     """Dimension left-joined to the summary and every stored year of each source, stored."""
     t = Sources.from_dir(spark, tables_dir)
@@ -314,6 +377,7 @@ def combine_geo_star(spark, tables_dir):
     return store.replace(mart.COMBINED_TABLE, combined)
 
 
+@job
 def derive_final_metrics(spark, tables_dir):
     from civicmart.operators.combine import derive_metrics
     combined = combine_geo_star(spark, tables_dir)
@@ -321,11 +385,13 @@ def derive_final_metrics(spark, tables_dir):
     return store.replace(mart.FINAL_TABLE, derive_metrics(combined))
 
 
+@job
 def build_trust_mart(spark, tables_dir):
     """The whole job as of the default run time."""
     return mart.build_trust_mart(_store(spark, "build_trust_mart"), Sources.from_dir(spark, tables_dir))
 
 
+@job
 def export_final_with_na(spark, tables_dir):
     """The final table exported as text with NA for missing values."""
     store = _store(spark, "export_final_with_na")
@@ -333,22 +399,35 @@ def export_final_with_na(spark, tables_dir):
     return store.replace("final_export", analysis.export_with_na(final))
 
 
+@job
 def state_metric_ranks(spark, tables_dir):
     return analysis.state_metric_ranks(build_trust_mart(spark, tables_dir))
 
 
+@job
 def trust_economy_correlation(spark, tables_dir):
     return analysis.trust_economy_correlation(build_trust_mart(spark, tables_dir))
 
 
+@job
 def responses_with_state_context(spark, tables_dir):
     return analysis.responses_with_state_context(_survey(spark, tables_dir), build_trust_mart(spark, tables_dir))
 
 
+@job
 def mart_history_by_run(spark, tables_dir):
     hist = history.mart_history(spark, Sources.from_dir(spark, tables_dir), _quarterly_runs())
     return hist.drop("run_idx")
 
 
+@job
 def mart_change_between_runs(spark, tables_dir):
     return history.mart_change_between_runs(mart_history_by_run(spark, tables_dir))
+
+
+@job
+def quarterly_scheduled_run(spark, tables_dir):
+    """The scheduled job over one year's four runs, sharing one store; returns the run log."""
+    from civicmart.plans.schedule import run_schedule, runs_of_year
+    store = _store(spark, "quarterly_scheduled_run")
+    return run_schedule(spark, store, Sources.from_dir(spark, tables_dir), runs_of_year(SCHEDULE_YEARS[1]))

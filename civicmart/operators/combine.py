@@ -90,3 +90,51 @@ def derive_metrics(combined: DataFrame, scale: float = 1_000_000.0) -> DataFrame
         "median_household_income_at_rpp": trunc_to_long(
             F.col("median_household_income").cast("double") * rpp / F.lit(100.0)),
     })
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the operators above.
+
+
+def combined_sql(summary: str, profile: str, gdp: str, rpp: str) -> str:
+    """The combined table from four relations given as SQL names or subqueries."""
+    return f"""
+SELECT geo.*, s.avg_trust_in_gov, s.perct_trust_in_gov,
+       p.civ_labor_force_total, p.armed_forces, p.civ_employed, p.median_household_income,
+       p.total_population, p.over16_population,
+       g.cl_unit AS gdp_cl_unit, g.unit_mult AS gdp_unit_multi, g.datavalue AS gdp_value,
+       r.cl_unit AS rpp_cl_unit, r.unit_mult AS rpp_unit_multi, r.datavalue AS rpp_value,
+       s.timeperiod AS anes_timeperiod, p.timeperiod AS acs_timeperiod,
+       g.timeperiod AS gdp_timeperiod, r.timeperiod AS rpp_timeperiod
+FROM geo_dim geo
+LEFT JOIN {summary} s ON s.res_state = geo.geo_id
+LEFT JOIN {profile} p ON p.geo_id = geo.geo_id
+LEFT JOIN {gdp} g ON g.geofips = geo.geo_fips
+LEFT JOIN {rpp} r ON r.geofips = geo.geo_fips
+"""
+
+
+def derived_sql(combined: str) -> str:
+    """The final table's columns computed over a combined relation."""
+    return f"""
+SELECT * EXCLUDE (avg_trust_in_gov, perct_trust_in_gov, gdp_per_capita_raw),
+       CAST(avg_trust_in_gov AS DOUBLE) AS avg_trust_in_gov, CAST(perct_trust_in_gov AS DOUBLE) AS perct_trust_in_gov,
+       gdp_per_capita_raw AS gdp_per_capita,
+       CASE WHEN civ_labor_force_total <> 0
+            THEN round_even(civ_employed / civ_labor_force_total * 100 * 100, 0) / 100 END AS employment_rate,
+       CAST(trunc(gdp_value * rpp_value / 100) AS BIGINT) AS gdp_at_rpp,
+       CAST(trunc(gdp_per_capita_raw * rpp_value / 100) AS BIGINT) AS gdp_per_capita_at_rpp,
+       CAST(trunc(median_household_income * rpp_value / 100) AS BIGINT) AS median_household_income_at_rpp
+FROM (SELECT *, CASE WHEN total_population <> 0
+                     THEN CAST(trunc(gdp_value * 1000000 / total_population) AS BIGINT) END AS gdp_per_capita_raw
+      FROM ({combined}))
+"""
+
+
+def _summary_subquery() -> str:
+    from civicmart.operators.survey import SURVEY_STATE_SUMMARY_SQL
+    return f"({SURVEY_STATE_SUMMARY_SQL})"
+
+
+COMBINE_GEO_STAR_SQL = combined_sql(_summary_subquery(), "profile_store", "gdp_store", "rpp_store")
+DERIVE_FINAL_METRICS_SQL = derived_sql(COMBINE_GEO_STAR_SQL)

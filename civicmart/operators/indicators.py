@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from civicmart.functions.numeric import DIGITS_TEXT, INTEGER_TEXT, decimal_text_to_double, safe_div
 from civicmart.functions.text import strip_white_space
 from civicmart.schemas import INDICATOR_STORE_SCHEMA
-from civicmart.sources.payloads import flatten_indicator_envelopes
+from civicmart.sources.payloads import INDICATOR_RECORDS_CTE, flatten_indicator_envelopes
 
 #: Order in which a record's version is chosen: earliest fetch first, then
 #: lower payload id, then earlier position in the body.
@@ -176,7 +176,6 @@ def geo_name_mismatches(geo_dim: DataFrame, payloads: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the operators above.
-from civicmart.sources.payloads import INDICATOR_RECORDS_CTE  # noqa: E402
 
 QUARANTINE_BAD_INDICATOR_VALUES_SQL = f"""
 WITH {INDICATOR_RECORDS_CTE}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicmart.sources.payloads import parse_indicator_envelope, profile_body_state
+from civicmart.sources.payloads import INDICATOR_RECORDS_CTE, PROFILE_ROWS_CTE, parse_indicator_envelope, profile_body_state
 
 
 def select_indicator_slice(payloads: DataFrame, series: str, table_code: str, line_code: int,
@@ -111,7 +111,6 @@ def latest_vintage_profile(spark: SparkSession, payloads: DataFrame, run_times:
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the operators above.
-from civicmart.sources.payloads import INDICATOR_RECORDS_CTE, PROFILE_ROWS_CTE  # noqa: E402
 
 SELECT_INDICATOR_SLICE_SQL = """
 SELECT * FROM indicator_payloads
@@ -180,3 +179,19 @@ LATEST_VINTAGE_PROFILE_SQL = _latest_vintage_sql("""
   WHERE dataset = 'acs1' AND geo_level = 'state' AND http_status = 200 AND body IS NOT NULL AND json_valid(body)
     AND json_type(body::JSON) = 'ARRAY' AND json_array_length(body::JSON) > 1
   GROUP BY request_year""")
+
+PAYLOAD_DUPLICATE_RECORDS_SQL = f"""
+WITH {INDICATOR_RECORDS_CTE},
+recs AS (SELECT payload_id, json_extract(data, '$[' || pos || ']') AS rec FROM indicator_elements),
+canon AS (
+  SELECT payload_id, list_sort(list_transform(json_keys(rec),
+           lambda k: k || '=' || coalesce(json_extract_string(rec, '$."' || k || '"'), '<null>'))) AS c
+  FROM recs),
+{PROFILE_ROWS_CTE.strip()},
+prow AS (SELECT payload_id, json_extract(m, '$[' || row_num || ']')::VARCHAR AS r FROM profile_elements)
+SELECT 'indicator' AS source, payload_id, count(*) AS records, count(*) - count(DISTINCT c) AS repeats
+FROM canon GROUP BY payload_id HAVING count(*) - count(DISTINCT c) > 0
+UNION ALL
+SELECT 'profile', payload_id, count(*), count(*) - count(DISTINCT r)
+FROM prow GROUP BY payload_id HAVING count(*) - count(DISTINCT r) > 0
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civicmart.functions.numeric import INTEGER_TEXT, DIGITS_TEXT, round_half_even_scaled, safe_div
 from civicmart.schemas import PROFILE_STORE_SCHEMA, PROFILE_VARIABLES, TRACT_MIN_ID, COUNTY_DIV
-from civicmart.sources.payloads import PROFILE_COUNT_CELLS, PROFILE_GEO_CELL_NAMES, flatten_profile_matrices
+from civicmart.sources.payloads import PROFILE_COUNT_CELLS, PROFILE_GEO_CELL_NAMES, PROFILE_ROWS_CTE, flatten_profile_matrices
 
 #: Order in which a place-year's row is chosen: earliest fetch, lower payload id, earlier row.
 ROW_ORDER = ["fetched_at", "payload_id", "row_num"]
@@ -109,7 +109,6 @@ def tract_profile_metrics(staged: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the operators above.
-from civicmart.sources.payloads import PROFILE_ROWS_CTE  # noqa: E402
 
 QUARANTINE_BAD_PROFILE_CELLS_SQL = f"""
 WITH {PROFILE_ROWS_CTE},
@@ -126,3 +125,18 @@ FROM cells
 WHERE (c.cell NOT IN ('state', 'county', 'tract') OR list_contains(header, c.cell))
   AND (c.raw_value IS NULL OR NOT regexp_full_match(c.raw_value, '-?[0-9]+'))
 """
+
+TRACT_PROFILE_METRICS_SQL = """
+WITH staged AS ({staged})
+SELECT geo_id, geo_id // 1000000 AS county_geo_id, timeperiod, total_population, median_household_income,
+       CASE WHEN civ_labor_force_total <> 0
+            THEN round_even(civ_employed / civ_labor_force_total * 100 * 100, 0) / 100 END AS employment_rate
+FROM (SELECT *, row_number() OVER (PARTITION BY geo_id ORDER BY timeperiod DESC) AS rn
+      FROM staged WHERE geo_id >= 1000000000)
+WHERE rn = 1
+"""
+
+
+def tract_profile_metrics_sql() -> str:
+    from civicmart.operators.staging import STAGE_PROFILE_STATS_SQL
+    return TRACT_PROFILE_METRICS_SQL.format(staged=STAGE_PROFILE_STATS_SQL)

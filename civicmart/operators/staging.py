@@ -20,6 +20,7 @@ from civicmart.operators.indicators import (
 from civicmart.operators.profile import ROW_ORDER, profile_candidates
 from civicmart.schemas import INDICATOR_KEY, INDICATOR_STORE_SCHEMA, PROFILE_KEY, PROFILE_STORE_SCHEMA
 from civicmart.sinks.store import TableStore
+from civicmart.sources.payloads import INDICATOR_RECORDS_CTE, PROFILE_ROWS_CTE
 
 INDICATOR_QUARANTINE_SCHEMA = T.StructType([
     T.StructField("payload_id", T.LongType()), T.StructField("pos", T.IntegerType()),
@@ -112,18 +113,19 @@ def stage_profile(store: TableStore, name: str, payloads: DataFrame,
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB): staged tables after one load over the stored rows.
-from civicmart.sources.payloads import INDICATOR_RECORDS_CTE, PROFILE_ROWS_CTE  # noqa: E402
 
 _STORE_COLUMNS = "code, geofips, geoname, timeperiod, quarter, cl_unit, unit_mult, datavalue, dblast_update"
 
 
-def _staged_series_sql(series: str, store: str) -> str:
+def staged_series_sql(series: str, store: str, as_of: str = "") -> str:
+    """Staged table of one series; ``as_of`` is an optional SQL timestamp literal."""
+    cutoff = f" AND fetched_at <= {as_of}" if as_of else ""
     return f"""
 WITH {INDICATOR_RECORDS_CTE},
 firsts AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY geofips, timeperiod
                                               ORDER BY fetched_at, payload_id, pos) AS rn
-                 FROM indicator_typed WHERE series = '{series}' AND line_code = 1)
+                 FROM indicator_typed WHERE series = '{series}' AND line_code = 1{cutoff})
   WHERE rn = 1)
 SELECT {_STORE_COLUMNS} FROM {store}
 UNION ALL
@@ -132,8 +134,8 @@ WHERE NOT EXISTS (SELECT 1 FROM {store} s WHERE s.geofips = f.geofips AND s.time
 """
 
 
-STAGE_GDP_INDICATORS_SQL = _staged_series_sql("gdp", "gdp_store")
-STAGE_RPP_INDICATORS_SQL = _staged_series_sql("rpp", "rpp_store")
+STAGE_GDP_INDICATORS_SQL = staged_series_sql("gdp", "gdp_store")
+STAGE_RPP_INDICATORS_SQL = staged_series_sql("rpp", "rpp_store")
 
 PROFILE_TYPED_CTE = PROFILE_ROWS_CTE + """,
 profile_checked AS (
@@ -162,13 +164,16 @@ profile_typed AS (
 _PROFILE_COLUMNS = ("geoname, civ_labor_force_total, armed_forces, civ_employed, median_household_income, "
                     "total_population, over16_population, geo_id, timeperiod, dblast_update")
 
-STAGE_PROFILE_STATS_SQL = f"""
+def staged_profile_sql(as_of: str = "") -> str:
+    """Staged profile table; ``as_of`` is an optional SQL timestamp literal."""
+    cutoff = f" AND dblast_update <= {as_of}" if as_of else ""
+    return f"""
 WITH {PROFILE_TYPED_CTE},
 valid AS (
   SELECT * FROM profile_typed
   WHERE civ_labor_force_total IS NOT NULL AND armed_forces IS NOT NULL AND civ_employed IS NOT NULL
     AND median_household_income IS NOT NULL AND total_population IS NOT NULL
-    AND over16_population IS NOT NULL AND geo_id IS NOT NULL),
+    AND over16_population IS NOT NULL AND geo_id IS NOT NULL{cutoff}),
 firsts AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY geo_id, timeperiod
                                               ORDER BY dblast_update, payload_id, row_num) AS rn FROM valid)
@@ -178,3 +183,6 @@ UNION ALL
 SELECT {_PROFILE_COLUMNS} FROM firsts f
 WHERE NOT EXISTS (SELECT 1 FROM profile_store s WHERE s.geo_id = f.geo_id AND s.timeperiod = f.timeperiod)
 """
+
+
+STAGE_PROFILE_STATS_SQL = staged_profile_sql()

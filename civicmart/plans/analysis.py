@@ -64,3 +64,31 @@ def responses_with_state_context(survey: DataFrame, mart: DataFrame) -> DataFram
 def export_with_na(final: DataFrame) -> DataFrame:
     """The final table as text, nulls written as NA."""
     return with_missing_as_text(final)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the mart built as of the default run time.
+
+
+def _mart() -> str:
+    from civicmart.plans.mart import BUILD_TRUST_MART_SQL
+    return f"({BUILD_TRUST_MART_SQL})"
+
+
+STATE_METRIC_RANKS_SQL = "SELECT geo_id, " + ", ".join(
+    f"CAST(CASE WHEN {m} IS NOT NULL THEN dense_rank() OVER (ORDER BY {m} DESC NULLS LAST) END AS INT) AS {name}"
+    for name, m in RANKED_METRICS.items()) + f" FROM {_mart()} WHERE geo_level = 'state'"
+
+TRUST_ECONOMY_CORRELATION_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{m}' AS metric, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_pop(perct_trust_in_gov) > 0 AND var_pop({m}::DOUBLE) > 0
+            THEN corr(perct_trust_in_gov, {m}::DOUBLE) END AS pearson_r
+FROM {_mart()} WHERE geo_level = 'state' AND perct_trust_in_gov IS NOT NULL AND {m} IS NOT NULL"""
+    for m in CORRELATED_METRICS)
+
+RESPONSES_WITH_STATE_CONTEXT_SQL = f"""
+SELECT s.v200001, s.v201014b AS res_state, s.v201233 AS trust_in_gov,
+       m.employment_rate, m.gdp_per_capita_at_rpp, m.median_household_income_at_rpp
+FROM survey_responses s JOIN {_mart()} m ON m.geo_id = s.v201014b
+WHERE s.v200005 = 0 AND s.v201650 IN (-9, -5, 4, 5) AND s.v201233 IN (1, 2, 3, 4, 5)
+"""

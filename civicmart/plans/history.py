@@ -123,3 +123,31 @@ def mart_change_between_runs(history: DataFrame, columns: list[str] = HISTORY_CO
                                  for c in columns]), lambda x: x.isNotNull())
     return prev.where(F.col("_prev_run").isNotNull()).select(
         "run_as_of", "geo_id", changed.alias("changed")).where(F.size("changed") > 0)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the job run once per quarterly cut-off, stacked.
+
+
+def history_sql(run_times: list[dt.datetime]) -> str:
+    from civicmart.plans.mart import mart_sql
+    cols = ", ".join(HISTORY_COLUMNS)
+    parts = [f"SELECT TIMESTAMPTZ '{t:%Y-%m-%d %H:%M:%S}+00' AS run_as_of, geo_id, {cols} FROM ({mart_sql(t)})"
+             for t in sorted(run_times)]
+    return "\nUNION ALL\n".join(parts)
+
+
+def change_sql(history: str) -> str:
+    cols = HISTORY_COLUMNS
+    changed = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM prev_{c} THEN '{c}' END" for c in cols)
+    lags = ", ".join(f"lag({c}) OVER w AS prev_{c}" for c in cols)
+    return f"""
+SELECT run_as_of, geo_id, list_filter([{changed}], lambda x: x IS NOT NULL) AS changed
+FROM (SELECT *, lag(run_as_of) OVER w AS prev_run, {lags} FROM ({history})
+      WINDOW w AS (PARTITION BY geo_id ORDER BY run_as_of))
+WHERE prev_run IS NOT NULL AND len(list_filter([{changed}], lambda x: x IS NOT NULL)) > 0
+"""
+
+
+MART_HISTORY_BY_RUN_SQL = history_sql(quarterly_run_times(2021, 2024))
+MART_CHANGE_BETWEEN_RUNS_SQL = change_sql(MART_HISTORY_BY_RUN_SQL)

@@ -85,3 +85,30 @@ def staged_tables(store: TableStore) -> dict[str, DataFrame]:
     return {"gdp": store.read(GDP_TABLE, INDICATOR_STORE_SCHEMA),
             "rpp": store.read(RPP_TABLE, INDICATOR_STORE_SCHEMA),
             "profile": store.read(PROFILE_TABLE, PROFILE_STORE_SCHEMA)}
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the whole job as of one run time.
+
+
+def mart_sql(as_of: dt.datetime = DEFAULT_AS_OF) -> str:
+    """The final table built as of ``as_of``; no rows when a source has no year."""
+    from civicmart.operators.combine import combined_sql, derived_sql
+    from civicmart.operators.staging import staged_profile_sql, staged_series_sql
+    from civicmart.operators.survey import SURVEY_STATE_SUMMARY_SQL
+
+    cutoff = f"TIMESTAMPTZ '{as_of:%Y-%m-%d %H:%M:%S}+00'"
+    lo, hi = year_window(as_of)
+    staged = {"gdp": staged_series_sql("gdp", "gdp_store", cutoff),
+              "rpp": staged_series_sql("rpp", "rpp_store", cutoff),
+              "profile": staged_profile_sql(cutoff)}
+    picked = {name: f"(SELECT * FROM ({sql}) WHERE timeperiod = "
+                    f"(SELECT max(timeperiod) FROM ({sql}) WHERE timeperiod BETWEEN {lo} AND {hi}))"
+              for name, sql in staged.items()}
+    years_exist = " AND ".join(f"EXISTS (SELECT 1 FROM ({sql}) WHERE timeperiod BETWEEN {lo} AND {hi})"
+                               for sql in staged.values())
+    combined = combined_sql(f"({SURVEY_STATE_SUMMARY_SQL})", picked["profile"], picked["gdp"], picked["rpp"])
+    return f"SELECT * FROM ({derived_sql(combined)}) WHERE {years_exist}"
+
+
+BUILD_TRUST_MART_SQL = mart_sql()
