@@ -74,7 +74,11 @@ def profile_candidates(payloads: DataFrame, as_of=None) -> tuple[DataFrame, Data
     """Valid typed rows and the quarantined ones, from payloads fetched at or before as_of."""
     if as_of is not None:
         payloads = payloads.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp"))
-    typed = typed_profile_rows(flatten_profile_matrices(payloads))
+    return split_profile_rows(typed_profile_rows(flatten_profile_matrices(payloads)))
+
+
+def split_profile_rows(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid rows as staged columns (with ordering columns) and quarantined rows."""
     valid = typed.where(F.col("reason").isNull()).select(
         "payload_id", "row_num", "fetched_at",
         *[F.col(f.name) for f in PROFILE_STORE_SCHEMA.fields if f.name not in ("timeperiod", "dblast_update")],

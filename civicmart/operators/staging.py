@@ -17,10 +17,10 @@ from pyspark.sql import types as T
 from civicmart.operators.indicators import (
     FETCH_ORDER, classify_records, first_version_per_key, series_records, typed_records,
 )
-from civicmart.operators.profile import ROW_ORDER, profile_candidates
+from civicmart.operators.profile import ROW_ORDER, split_profile_rows, typed_profile_rows
 from civicmart.schemas import INDICATOR_KEY, INDICATOR_STORE_SCHEMA, PROFILE_KEY, PROFILE_STORE_SCHEMA
 from civicmart.sinks.store import TableStore
-from civicmart.sources.payloads import INDICATOR_RECORDS_CTE, PROFILE_ROWS_CTE
+from civicmart.sources.payloads import INDICATOR_RECORDS_CTE, PROFILE_ROWS_CTE, flatten_profile_matrices
 
 INDICATOR_QUARANTINE_SCHEMA = T.StructType([
     T.StructField("payload_id", T.LongType()), T.StructField("pos", T.IntegerType()),
@@ -104,13 +104,24 @@ def stage_profile(store: TableStore, name: str, payloads: DataFrame,
     cells and append only new (geo_id, timeperiod) keys.  Returns the table."""
     store.create_if_absent(name, PROFILE_STORE_SCHEMA, initial)
     store.create_if_absent(f"{name}_quarantine", PROFILE_QUARANTINE_SCHEMA)
-    valid, bad = profile_candidates(payloads, as_of)
-    append_new_keys(store, f"{name}_quarantine", bad, ["payload_id", "row_num"],
-                    ["payload_id", "row_num"], PROFILE_QUARANTINE_SCHEMA)
-    append_new_keys(store, name, valid, PROFILE_KEY, ROW_ORDER, PROFILE_STORE_SCHEMA)
+    typed = typed_profile_rows(flatten_profile_matrices(_up_to(payloads, as_of))) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid, bad = split_profile_rows(typed)
+        append_new_keys(store, f"{name}_quarantine", bad, ["payload_id", "row_num"],
+                        ["payload_id", "row_num"], PROFILE_QUARANTINE_SCHEMA)
+        append_new_keys(store, name, valid, PROFILE_KEY, ROW_ORDER, PROFILE_STORE_SCHEMA)
+    finally:
+        typed.unpersist()
     return store.read(name, PROFILE_STORE_SCHEMA)
 
 
+def _up_to(payloads: DataFrame, as_of) -> DataFrame:
+    if as_of is None:
+        return payloads
+    return payloads.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB): staged tables after one load over the stored rows.
 

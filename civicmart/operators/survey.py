@@ -33,11 +33,11 @@ def is_eligible(concern_ok=CONCERN_OK, seriousness_ok=SERIOUSNESS_OK,
                 trust_valid=TRUST_VALID) -> Column:
     """No eligibility concern, accepted seriousness, substantive trust answer.
 
-    A null in any of the three codes makes the row ineligible.
+    A null in any of the three codes makes the condition null, which a
+    filter treats as false; kept bare so the scan can push it down.
     """
-    cond = (F.col(CONCERN).isin(*concern_ok) & F.col(SERIOUSNESS).isin(*seriousness_ok)
+    return (F.col(CONCERN).isin(*concern_ok) & F.col(SERIOUSNESS).isin(*seriousness_ok)
             & F.col(TRUST).isin(*trust_valid))
-    return F.coalesce(cond, F.lit(False))
 
 
 def eligible_responses(survey: DataFrame) -> DataFrame:

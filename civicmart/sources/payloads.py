@@ -39,6 +39,19 @@ PAYLOAD_KEYS = ["payload_id", "series", "line_code", "geo_level", "geo_scope",
                 "request_year", "fetched_at", "http_status"]
 
 
+def spread_payloads(payloads: DataFrame) -> DataFrame:
+    """Spread payload rows over all cores when the scan yields fewer partitions.
+
+    A few large landed files scan as a few partitions, which would leave the
+    JSON parsing to a few tasks; a round-robin repartition of the raw
+    bodies is cheap next to parsing them.  Well-split inputs pass unchanged.
+    """
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() < cores:
+        return payloads.repartition(cores)
+    return payloads
+
+
 def parse_indicator_envelope(payloads: DataFrame) -> DataFrame:
     """Add ``envelope`` (parsed body) and ``body_state`` to each payload row.
 
@@ -64,7 +77,7 @@ def flatten_indicator_envelopes(payloads: DataFrame) -> DataFrame:
     matched with exact case; a missing or JSON-null field is null.
     """
     keep = [c for c in PAYLOAD_KEYS if c in payloads.columns]
-    parsed = parse_indicator_envelope(payloads.select(*keep, "body"))
+    parsed = parse_indicator_envelope(spread_payloads(payloads.select(*keep, "body")))
     exploded = parsed.where(F.col("body_state") == "data").select(
         *keep, F.posexplode("envelope.BEAAPI.Results.Data").alias("pos", "rec"))
     return exploded.select(
@@ -98,12 +111,14 @@ def flatten_profile_matrices(payloads: DataFrame) -> DataFrame:
     """
     keep = [c for c in ("payload_id", "dataset", "geo_level", "geo_scope", "request_year",
                         "fetched_at", "http_status") if c in payloads.columns]
-    parsed = parse_profile_matrix(payloads.where(F.col("http_status") == 200).select(*keep, "body"))
-    rows = parsed.where(F.size("matrix") >= 1).select(
-        *keep, F.col("matrix")[0].alias("header"),
+    parsed = parse_profile_matrix(spread_payloads(
+        payloads.where(F.col("http_status") == 200).select(*keep, "body")))
+    # A null matrix explodes to nothing, and slice() of a header-only matrix
+    # is empty, so neither makes a row; the body is parsed once.
+    rows = parsed.select(
+        *keep, F.try_element_at("matrix", F.lit(1)).alias("header"),
         F.posexplode(F.slice("matrix", 2, F.greatest(F.size("matrix") - 1, F.lit(1))))
         .alias("row_idx", "row"))
-    # slice() of a header-only matrix returns an empty array, so no row is made.
     header, row = F.col("header"), F.col("row")
     cells = [_cell(header, row, src).alias(dst) for src, dst in PROFILE_CELL_NAMES.items()]
     return rows.select(*keep, (F.col("row_idx") + 1).cast("int").alias("row_num"), "header", *cells)
