@@ -160,45 +160,43 @@ def _answer_items() -> list[str]:
     return [c for c in SURVEY_ITEMS if c != STATE]
 
 
-def _unpivot_items(wide: DataFrame, metrics: Sequence[str], items: Sequence[str]) -> DataFrame:
-    """Turn per-item metric columns ``{item}__{metric}`` into one row per item."""
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(item).alias("item"),
-                 *[F.col(f"{item}__{m}").alias(m) for m in metrics])
-        for item in items]))
-    return wide.select("res_state", rows.alias("_r")).select("_r.item", "res_state", *[f"_r.{m}" for m in metrics])
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer partitions.
 
+    Large inputs arrive as many splits and pass unchanged; an input held in
+    a few unsplittable files would otherwise leave per-row work to a few
+    tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
-def survey_item_means_by_state(survey: DataFrame) -> DataFrame:
-    """Mean of substantive answers (>= 0, not 998 or 999) per item and state code.
 
-    All 90 items are aggregated in one wide pass; only the small per-state
-    result is turned into one row per item.
+def _answers_long(survey: DataFrame) -> DataFrame:
+    """(res_state, item, answer): one row per answer item of each survey row.
+
+    The unpivot feeds the partial aggregate directly, so the long form is
+    never stored; the shuffle carries one partial per (item, state) and task.
     """
     items = _answer_items()
-    aggs = []
-    for item in items:
-        c = F.col(item)
-        ok = (c >= 0) & ~c.isin(*NON_SUBSTANTIVE_CODES)
-        aggs += [F.count_if(ok).alias(f"{item}__n"),
-                 F.avg(F.when(ok, c.cast("double"))).alias(f"{item}__mean_answer")]
-    wide = survey.groupBy(F.col(STATE).alias("res_state")).agg(*aggs)
-    return _unpivot_items(wide, ["n", "mean_answer"], items).where(F.col("n") > 0)
+    wide = spread_rows(survey.select(F.col(STATE).alias("res_state"), *items))
+    return wide.unpivot("res_state", items, "item", "answer")
+
+
+def survey_item_means_by_state(survey: DataFrame) -> DataFrame:
+    """Mean of substantive answers (>= 0, not 998 or 999) per item and state code."""
+    answer = F.col("answer")
+    substantive = (answer >= 0) & ~answer.isin(*NON_SUBSTANTIVE_CODES)
+    return _answers_long(survey).where(substantive).groupBy("item", "res_state").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(answer.cast("double")).alias("mean_answer"))
 
 
 def item_nonresponse_by_state(survey: DataFrame) -> DataFrame:
     """Share of missing, refused or non-substantive answers per item and state code."""
-    items = _answer_items()
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for item in items:
-        c = F.col(item)
-        missing = c.isNull() | (c < 0) | c.isin(*NON_SUBSTANTIVE_CODES)
-        aggs.append(F.count_if(missing).alias(f"{item}__missing"))
-    wide = survey.groupBy(F.col(STATE).alias("res_state")).agg(*aggs)
-    for item in items:
-        wide = wide.withColumn(f"{item}__rows", F.col("_rows"))
-    long = _unpivot_items(wide, ["rows", "missing"], items)
-    return long.withColumn("missing_share", F.col("missing") / F.col("rows"))
+    answer = F.col("answer")
+    missing = answer.isNull() | (answer < 0) | answer.isin(*NON_SUBSTANTIVE_CODES)
+    counts = _answers_long(survey).groupBy("item", "res_state").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(missing).alias("missing"))
+    return counts.withColumn("missing_share", F.col("missing") / F.col("rows"))
 
 
 def late_survey_deliveries(survey: DataFrame) -> DataFrame:

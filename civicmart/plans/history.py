@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civicmart.config import shared_dir
 from civicmart.operators.combine import combine_star, derive_metrics
 from civicmart.operators.indicators import FETCH_ORDER, first_version_per_key, series_records, typed_records
 from civicmart.operators.profile import ROW_ORDER, profile_candidates
@@ -78,6 +79,7 @@ def mart_history(spark: SparkSession, sources: Sources, run_times: list[dt.datet
     A run for which some source has no year in its window has no rows.
     """
     run_times = sorted(run_times)
+    shared_dir(spark)  # checkpoints below go to the session's shared folder
     payloads = sources.indicator_payloads
     gdp = _visible_staged(sources.gdp_store, typed_records(series_records(payloads, "gdp")),
                           INDICATOR_KEY, FETCH_ORDER, INDICATOR_STORE_SCHEMA, run_times)
@@ -86,6 +88,9 @@ def mart_history(spark: SparkSession, sources: Sources, run_times: list[dt.datet
     valid_profile, _ = profile_candidates(sources.profile_payloads)
     profile = _visible_staged(sources.profile_store, valid_profile, PROFILE_KEY, ROW_ORDER,
                               PROFILE_STORE_SCHEMA, run_times)
+    # Each staged view feeds both the year choice and the facts: write it once
+    # to the shared checkpoint folder, which also cuts the parse lineage.
+    gdp, rpp, profile = (df.checkpoint() for df in (gdp, rpp, profile))
     chosen = {name: _chosen_years(spark, df, run_times, first_lag, attempts)
               for name, df in (("gdp", gdp), ("rpp", rpp), ("profile", profile))}
     # Runs where every source has a year; at most len(run_times) small rows.

@@ -10,6 +10,7 @@ running it again.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,14 +51,27 @@ def newest_staged_year(staged: DataFrame, as_of: dt.datetime, source: str) -> in
 
 
 def stage_sources(store: TableStore, sources: Sources, as_of: dt.datetime) -> dict[str, DataFrame]:
-    """Stage GDP, RPP and profile rows of payloads fetched at or before as_of."""
-    gdp = stage_indicator_series(store, GDP_TABLE, sources.indicator_payloads, "gdp",
-                                 initial=sources.gdp_store, as_of=as_of)
-    rpp = stage_indicator_series(store, RPP_TABLE, sources.indicator_payloads, "rpp",
-                                 initial=sources.rpp_store, as_of=as_of)
-    profile = stage_profile(store, PROFILE_TABLE, sources.profile_payloads,
-                            initial=sources.profile_store, as_of=as_of)
-    return {"gdp": gdp, "rpp": rpp, "profile": profile}
+    """Stage GDP, RPP and profile rows of payloads fetched at or before as_of.
+
+    The three loads write different tables and do not depend on each other,
+    so they are submitted as concurrent Spark jobs that share the cluster.
+    """
+    loads = {
+        "gdp": lambda: stage_indicator_series(store, GDP_TABLE, sources.indicator_payloads, "gdp",
+                                              initial=sources.gdp_store, as_of=as_of),
+        "rpp": lambda: stage_indicator_series(store, RPP_TABLE, sources.indicator_payloads, "rpp",
+                                              initial=sources.rpp_store, as_of=as_of),
+        "profile": lambda: stage_profile(store, PROFILE_TABLE, sources.profile_payloads,
+                                         initial=sources.profile_store, as_of=as_of),
+    }
+    return run_concurrently(loads)
+
+
+def run_concurrently(steps: dict) -> dict:
+    """Run independent job steps on threads (each submits its own Spark jobs)."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def stage_survey(store: TableStore, sources: Sources) -> DataFrame:
@@ -68,8 +82,9 @@ def stage_survey(store: TableStore, sources: Sources) -> DataFrame:
 
 def build_trust_mart(store: TableStore, sources: Sources, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One run of the job; returns the final table as stored."""
-    staged = stage_sources(store, sources, as_of)
-    summary = stage_survey(store, sources)
+    done = run_concurrently({"staged": lambda: stage_sources(store, sources, as_of),
+                             "summary": lambda: stage_survey(store, sources)})
+    staged, summary = done["staged"], done["summary"]
     years = {name: newest_staged_year(df, as_of, name) for name, df in staged.items()}
     picked = {name: staged[name].where(F.col("timeperiod") == years[name]) for name in staged}
     combined = combine_star(sources.geo_dim, summary, picked["profile"], picked["gdp"], picked["rpp"])
