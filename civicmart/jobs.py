@@ -64,76 +64,91 @@ def stage_raw_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def eligible_responses(spark, tables_dir):
+    """Eligible survey rows with readable names for the four codes used."""
     return survey.eligible_responses(_survey(spark, tables_dir))
 
 
 @job
 def response_funnel_by_state(spark, tables_dir):
+    """Rows delivered per state code and the eligibility rule each first fails."""
     return survey.response_funnel_by_state(_survey(spark, tables_dir))
 
 
 @job
 def trust_answer_distribution(spark, tables_dir):
+    """Count and share of each trust answer code per state code."""
     return survey.trust_answer_distribution(_survey(spark, tables_dir))
 
 
 @job
 def survey_item_means_by_state(spark, tables_dir):
+    """Mean substantive answer per coded item and state code."""
     return survey.survey_item_means_by_state(_survey(spark, tables_dir))
 
 
 @job
 def item_nonresponse_by_state(spark, tables_dir):
+    """Share of missing or refused answers per item and state code."""
     return survey.item_nonresponse_by_state(_survey(spark, tables_dir))
 
 
 @job
 def trust_by_seriousness_crosstab(spark, tables_dir):
+    """Trust answers by interview seriousness among rows without an eligibility concern."""
     return survey.trust_by_seriousness_crosstab(_survey(spark, tables_dir))
 
 
 @job
 def duplicate_survey_cases(spark, tables_dir):
+    """Case ids delivered more than once, exact copies told from conflicting versions."""
     return survey.duplicate_survey_cases(_survey(spark, tables_dir))
 
 
 @job
 def dedupe_survey_cases(spark, tables_dir):
+    """One row per case id, from its latest delivery."""
     return survey.dedupe_survey_cases(_survey(spark, tables_dir))
 
 
 @job
 def survey_state_summary_deduped(spark, tables_dir):
+    """Per-state trust summary over each case's latest delivery only."""
     return survey.survey_state_summary_deduped(_survey(spark, tables_dir))
 
 
 @job
 def late_survey_deliveries(spark, tables_dir):
+    """Rows per state code and lateness band of delivery after interview."""
     return survey.late_survey_deliveries(_survey(spark, tables_dir))
 
 
 @job
 def weekly_trust_by_state(spark, tables_dir):
+    """Mean trust and top-box share per state code and interview week."""
     return survey.weekly_trust_by_state(_survey(spark, tables_dir))
 
 
 @job
 def open_text_answer_profile(spark, tables_dir):
+    """Non-empty open answers per state code and their trimmed length."""
     return survey.open_text_answer_profile(_survey(spark, tables_dir))
 
 
 @job
 def approx_distinct_cases_by_state(spark, tables_dir):
+    """Approximate distinct case ids per state code (HyperLogLog++)."""
     return survey.approx_distinct_cases_by_state(_survey(spark, tables_dir))
 
 
 @job
 def sampled_state_summary(spark, tables_dir):
+    """Top-box share per state estimated from a 10% Bernoulli sample."""
     return survey.sampled_state_summary(_survey(spark, tables_dir))
 
 
 @job
 def summary_as_of_each_delivery(spark, tables_dir):
+    """The per-state summary as it stood after each delivery."""
     return survey.summary_as_of_each_delivery(_survey(spark, tables_dir))
 
 
@@ -148,34 +163,40 @@ def flatten_indicator_envelopes(spark, tables_dir):
 
 @job
 def flatten_profile_matrices(spark, tables_dir):
+    """Rows of every profile payload, cells as text bound by header name."""
     return _flatten_matrices(read_table(spark, tables_dir, "profile_payloads")).drop(
         "header", "dataset", "geo_level", "geo_scope", "request_year", "fetched_at", "http_status")
 
 
 @job
 def quarantine_bad_indicator_values(spark, tables_dir):
+    """Economic records that cannot be typed, with the first failing check."""
     return indicators.quarantine_records(_flatten_envelopes(read_table(spark, tables_dir, "indicator_payloads")))
 
 
 @job
 def quarantine_bad_profile_cells(spark, tables_dir):
+    """Profile count or geography cells that are not integers."""
     return profile.bad_profile_cells(_flatten_matrices(read_table(spark, tables_dir, "profile_payloads")))
 
 
 @job
 def select_indicator_slice(spark, tables_dir):
+    """Payloads of one series, table, line, level and year range."""
     return payloads.select_indicator_slice(read_table(spark, tables_dir, "indicator_payloads"),
                                            "rpp", "RPPX", 1, "state", 2018, 2023)
 
 
 @job
 def payload_fetch_audit(spark, tables_dir):
+    """Fetch outcomes per source, series, level and requested year."""
     return payloads.payload_fetch_audit(read_table(spark, tables_dir, "indicator_payloads"),
                                         read_table(spark, tables_dir, "profile_payloads"))
 
 
 @job
 def payload_duplicate_records(spark, tables_dir):
+    """Payloads whose body repeats a record, with repeat counts."""
     return payloads.payload_duplicate_records(read_table(spark, tables_dir, "indicator_payloads"),
                                               read_table(spark, tables_dir, "profile_payloads"))
 
@@ -186,18 +207,21 @@ def _quarterly_runs():
 
 @job
 def latest_vintage_gdp(spark, tables_dir):
+    """Newest GDP year with data within each quarterly run's window."""
     return payloads.latest_vintage_indicator(spark, read_table(spark, tables_dir, "indicator_payloads"),
                                              "gdp", _quarterly_runs())
 
 
 @job
 def latest_vintage_rpp(spark, tables_dir):
+    """Newest price-parity year with data within each quarterly run's window."""
     return payloads.latest_vintage_indicator(spark, read_table(spark, tables_dir, "indicator_payloads"),
                                              "rpp", _quarterly_runs())
 
 
 @job
 def latest_vintage_profile(spark, tables_dir):
+    """Newest profile year with data within each quarterly run's window."""
     return payloads.latest_vintage_profile(spark, read_table(spark, tables_dir, "profile_payloads"),
                                            _quarterly_runs())
 
@@ -212,6 +236,7 @@ def stage_gdp_indicators(spark, tables_dir):
 
 @job
 def stage_rpp_indicators(spark, tables_dir):
+    """Price parity staged on top of the stored rows: new keys only, invalid records quarantined."""
     store = _store(spark, "stage_rpp_indicators")
     return stage_indicator_series(store, mart.RPP_TABLE, read_table(spark, tables_dir, "indicator_payloads"),
                                   "rpp", initial=read_table(spark, tables_dir, "rpp_store"))
@@ -219,6 +244,7 @@ def stage_rpp_indicators(spark, tables_dir):
 
 @job
 def stage_profile_stats(spark, tables_dir):
+    """Profile rows staged on top of the stored rows: new place-year keys only, bad rows quarantined."""
     store = _store(spark, "stage_profile_stats")
     return stage_profile(store, mart.PROFILE_TABLE, read_table(spark, tables_dir, "profile_payloads"),
                          initial=read_table(spark, tables_dir, "profile_store"))
@@ -226,6 +252,7 @@ def stage_profile_stats(spark, tables_dir):
 
 @job
 def tract_profile_metrics(spark, tables_dir):
+    """Newest staged year of every tract with its employment rate."""
     staged = stage_profile_stats(spark, tables_dir)
     return profile.tract_profile_metrics(staged)
 
@@ -265,22 +292,26 @@ def upsert_latest_indicator_values(spark, tables_dir):
 
 @job
 def indicator_vintage_revisions(spark, tables_dir):
+    """First and latest received value of every economic key fetched twice or more."""
     return indicators.indicator_vintage_revisions(read_table(spark, tables_dir, "indicator_payloads"))
 
 
 @job
 def indicator_value_as_of(spark, tables_dir):
+    """Economic values known at a point in time, per series, place and year."""
     return indicators.indicator_value_as_of(read_table(spark, tables_dir, "indicator_payloads"), POINT_IN_TIME)
 
 
 @job
 def reconcile_store_vs_payload(spark, tables_dir):
+    """Stored GDP rows that differ from the newest fetched value."""
     return indicators.reconcile_store_vs_payload(read_table(spark, tables_dir, "gdp_store"),
                                                  read_table(spark, tables_dir, "indicator_payloads"))
 
 
 @job
 def geo_name_mismatches(spark, tables_dir):
+    """Received place names that differ from the dimension beyond white space and case."""
     return indicators.geo_name_mismatches(read_table(spark, tables_dir, "geo_dim"),
                                           read_table(spark, tables_dir, "indicator_payloads"))
 
@@ -288,57 +319,67 @@ def geo_name_mismatches(spark, tables_dir):
 # -- geography and stored sources --------------------------------------------
 @job
 def geo_dim_integrity(spark, tables_dir):
+    """Dimension rows breaking a key, parent or naming rule."""
     return geo.geo_dim_integrity(read_table(spark, tables_dir, "geo_dim"))
 
 
 @job
 def geo_ancestry_closure(spark, tables_dir):
+    """Every geography paired with each ancestor and its depth."""
     return geo.geo_ancestry_closure(read_table(spark, tables_dir, "geo_dim"))
 
 
 @job
 def unmatched_fact_keys(spark, tables_dir):
+    """Fact key values the geography joins drop, per source."""
     t = Sources.from_dir(spark, tables_dir)
     return geo.unmatched_fact_keys(t.geo_dim, t.survey_responses, t.profile_store, t.gdp_store, t.rpp_store)
 
 
 @job
 def source_year_coverage(spark, tables_dir):
+    """Stored years per geography and source, with the newest."""
     t = Sources.from_dir(spark, tables_dir)
     return geo.source_year_coverage(t.geo_dim, t.profile_store, t.gdp_store, t.rpp_store)
 
 
 @job
 def profile_rollup_to_county(spark, tables_dir):
+    """Tract counts summed to their county per year."""
     return geo.profile_rollup_to_county(read_table(spark, tables_dir, "profile_store"),
                                         read_table(spark, tables_dir, "geo_dim"))
 
 
 @job
 def profile_rollup_to_state(spark, tables_dir):
+    """County populations summed to their state per year, against the state row."""
     return geo.profile_rollup_to_state(read_table(spark, tables_dir, "profile_store"),
                                        read_table(spark, tables_dir, "geo_dim"))
 
 
 @job
 def gdp_share_of_state(spark, tables_dir):
+    """Each county's share of its state's summed county GDP per year."""
     return geo.gdp_share_of_state(read_table(spark, tables_dir, "gdp_store"), read_table(spark, tables_dir, "geo_dim"))
 
 
 @job
 def gdp_county_state_consistency(spark, tables_dir):
+    """State GDP against the sum of its counties' GDP per year."""
     return geo.gdp_county_state_consistency(read_table(spark, tables_dir, "gdp_store"),
                                             read_table(spark, tables_dir, "geo_dim"))
 
 
 @job
 def metric_time_series_panel(spark, tables_dir):
+    """Geography by year panel of population, GDP and price parity."""
     t = Sources.from_dir(spark, tables_dir)
     return geo.metric_time_series_panel(t.geo_dim, t.profile_store, t.gdp_store, t.rpp_store)
 
 
 @job
 def county_gdp_per_capita_top10(spark, tables_dir):
+    """Top ten counties by GDP per resident in each state."""
     return geo.county_gdp_per_capita_top10(read_table(spark, tables_dir, "gdp_store"),
                                            read_table(spark, tables_dir, "profile_store"),
                                            read_table(spark, tables_dir, "geo_dim"))
@@ -346,22 +387,26 @@ def county_gdp_per_capita_top10(spark, tables_dir):
 
 @job
 def tract_income_at_rpp(spark, tables_dir):
+    """Tract median income scaled by its state's price parity."""
     return geo.tract_income_at_rpp(read_table(spark, tables_dir, "profile_store"),
                                    read_table(spark, tables_dir, "rpp_store"))
 
 
 @job
 def approx_income_quantiles_by_state(spark, tables_dir):
+    """Approximate quartiles of tract median incomes per state and year."""
     return geo.approx_income_quantiles_by_state(read_table(spark, tables_dir, "profile_store"))
 
 
 @job
 def gdp_year_over_year(spark, tables_dir):
+    """Growth of stored GDP over the previous year per place."""
     return geo.gdp_year_over_year(read_table(spark, tables_dir, "gdp_store"))
 
 
 @job
 def profile_year_over_year(spark, tables_dir):
+    """Population and employment-rate change over the previous stored year."""
     return geo.profile_year_over_year(read_table(spark, tables_dir, "profile_store"))
 
 
@@ -379,6 +424,7 @@ def combine_geo_star(spark, tables_dir):
 
 @job
 def derive_final_metrics(spark, tables_dir):
+    """The combined table with the five derived metrics, stored as the final table."""
     from civicmart.operators.combine import derive_metrics
     combined = combine_geo_star(spark, tables_dir)
     store = TableStore(spark, new_run_dir(spark, "derive_final_metrics"))
@@ -401,27 +447,32 @@ def export_final_with_na(spark, tables_dir):
 
 @job
 def state_metric_ranks(spark, tables_dir):
+    """Dense ranks of states on trust and economic metrics of the mart."""
     return analysis.state_metric_ranks(build_trust_mart(spark, tables_dir))
 
 
 @job
 def trust_economy_correlation(spark, tables_dir):
+    """Correlation across states of the trust share with each economic metric."""
     return analysis.trust_economy_correlation(build_trust_mart(spark, tables_dir))
 
 
 @job
 def responses_with_state_context(spark, tables_dir):
+    """Each eligible response with its state's economic metrics."""
     return analysis.responses_with_state_context(_survey(spark, tables_dir), build_trust_mart(spark, tables_dir))
 
 
 @job
 def mart_history_by_run(spark, tables_dir):
+    """The mart as each 2021-2024 quarterly run would have built it."""
     hist = history.mart_history(spark, Sources.from_dir(spark, tables_dir), _quarterly_runs())
     return hist.drop("run_idx")
 
 
 @job
 def mart_change_between_runs(spark, tables_dir):
+    """Geographies and columns that changed between consecutive quarterly runs."""
     return history.mart_change_between_runs(mart_history_by_run(spark, tables_dir))
 
 
