@@ -22,6 +22,7 @@ from civicmart.schemas import INDICATOR_KEY, INDICATOR_STORE_SCHEMA
 from civicmart.sinks.store import TableStore
 from civicmart.sources.payloads import flatten_indicator_envelopes as _flatten_envelopes
 from civicmart.sources.payloads import flatten_profile_matrices as _flatten_matrices
+from civicmart.sources.payloads import indicator_body_report
 from civicmart.sources.tables import Sources, read_table
 
 log = logging.getLogger(__name__)
@@ -155,8 +156,17 @@ def summary_as_of_each_delivery(spark, tables_dir):
 # -- payloads and staging ---------------------------------------------------
 @job
 def flatten_indicator_envelopes(spark, tables_dir):
-    """Records of every economic payload; payloads without records are logged."""
-    return _flatten_envelopes(read_table(spark, tables_dir, "indicator_payloads")).select(
+    """Records of every economic payload; payloads without records are reported.
+
+    The report (payload id, series, reason: null, not_json, no_data or empty)
+    is stored as a table beside the run and summarised in the log.
+    """
+    payloads_df = read_table(spark, tables_dir, "indicator_payloads")
+    store = _store(spark, "flatten_indicator_envelopes")
+    report = store.replace("payloads_without_records", indicator_body_report(payloads_df))
+    for row in report.groupBy("reason").count().collect():
+        log.info("payloads without records: %s x %d", row["reason"], row["count"])
+    return _flatten_envelopes(payloads_df).select(
         "payload_id", "pos", "series", "code", "geofips", "geoname", "timeperiod",
         "cl_unit", "unit_mult", "datavalue")
 

@@ -197,3 +197,17 @@ WHERE NOT EXISTS (SELECT 1 FROM profile_store s WHERE s.geo_id = f.geo_id AND s.
 
 
 STAGE_PROFILE_STATS_SQL = staged_profile_sql()
+
+APPEND_UNIQUE_INDICATOR_BATCH_SQL = f"""
+WITH {INDICATOR_RECORDS_CTE},
+batch AS (
+  SELECT {_STORE_COLUMNS} FROM indicator_typed
+  WHERE series = 'gdp' AND line_code = 1 AND CAST(timezone('UTC', fetched_at) AS DATE) = DATE '2024-12-28'),
+refused AS (
+  SELECT EXISTS (SELECT 1 FROM batch WHERE geofips IS NULL OR timeperiod IS NULL)
+      OR EXISTS (SELECT 1 FROM batch GROUP BY geofips, timeperiod HAVING count(*) > 1)
+      OR EXISTS (SELECT 1 FROM batch b JOIN gdp_store s USING (geofips, timeperiod)) AS r)
+SELECT {_STORE_COLUMNS} FROM gdp_store
+UNION ALL
+SELECT {_STORE_COLUMNS} FROM batch WHERE NOT (SELECT r FROM refused)
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmart.functions.numeric import ratio_half_up, safe_div
+from civicmart.operators.joins import semi_join_checked
 from civicmart.schemas import (
     CASE_ID, CONCERN, CONCERN_OK, NON_SUBSTANTIVE_CODES, OPEN_TEXT, SERIOUSNESS, SERIOUSNESS_OK,
     STATE, SURVEY_ITEMS, SURVEY_YEAR, TRUST, TRUST_TOP_BOX, TRUST_VALID,
@@ -79,17 +80,31 @@ def survey_state_summary(survey: DataFrame) -> DataFrame:
     return summary_from_partials(trust_partials(eligible_responses(survey)))
 
 
-def latest_delivery_rows(survey: DataFrame) -> DataFrame:
-    """Each case's rows from its latest delivery, exact copies counted once."""
-    latest = F.max("batch_ts").over(Window.partitionBy(CASE_ID))
-    return (survey.withColumn("_latest", latest)
-            .where(F.col("batch_ts") == F.col("_latest")).drop("_latest")
-            .dropDuplicates())
+def latest_delivery_rows(survey: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Each case's rows from its latest delivery, exact copies counted once.
+
+    Only ``columns`` (default: all) are returned.  The latest delivery is
+    found on a narrow projection (case id, delivery time and the requested
+    columns), so the full-width rows, open text included, are not shuffled.
+    Rows are compared in full only for the few cases with several rows in
+    their latest delivery, found with a size-checked semi join.
+    """
+    wanted = [c for c in (columns or survey.columns) if c not in (CASE_ID, "batch_ts")]
+    by_case = Window.partitionBy(CASE_ID)
+    narrow = survey.select(CASE_ID, "batch_ts", *wanted)
+    latest = (narrow.withColumn("_latest", F.max("batch_ts").over(by_case))
+              .where(F.col("batch_ts") == F.col("_latest")).drop("_latest")
+              .withColumn("_rows", F.count(F.lit(1)).over(by_case)))
+    single = latest.where(F.col("_rows") == 1).drop("_rows")
+    repeated_keys = latest.where(F.col("_rows") > 1).select(CASE_ID, "batch_ts").distinct()
+    repeated = semi_join_checked(survey, repeated_keys, [CASE_ID, "batch_ts"]).dropDuplicates() \
+        .select(CASE_ID, "batch_ts", *wanted)
+    return single.unionByName(repeated)
 
 
 def survey_state_summary_deduped(survey: DataFrame) -> DataFrame:
     """The per-state summary over each case's latest delivery only."""
-    return survey_state_summary(latest_delivery_rows(survey))
+    return survey_state_summary(latest_delivery_rows(survey, [STATE, CONCERN, SERIOUSNESS, TRUST]))
 
 
 def dedupe_survey_cases(survey: DataFrame) -> DataFrame:
@@ -115,7 +130,7 @@ def duplicate_survey_cases(survey: DataFrame) -> DataFrame:
         F.min("batch_ts").alias("first_batch"),
         F.max("batch_ts").alias("last_batch"),
     ).where(F.col("copies") > 1)
-    repeated = survey.join(counts.select(CASE_ID), CASE_ID, "left_semi")
+    repeated = semi_join_checked(survey, counts.select(CASE_ID), [CASE_ID])
     versions = repeated.groupBy(CASE_ID).agg(
         F.count_distinct(F.struct(*[F.col(c) for c in survey.columns])).alias("distinct_versions"),
         F.count_distinct(F.struct(*[F.col(c) for c in SURVEY_ITEMS])).alias("_answer_versions"),

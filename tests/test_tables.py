@@ -38,6 +38,7 @@ QUICK = [
     (jobs.stage_rpp_indicators, staging.STAGE_RPP_INDICATORS_SQL),
     (jobs.stage_profile_stats, staging.STAGE_PROFILE_STATS_SQL),
     (jobs.create_store_if_absent, "SELECT * FROM gdp_store"),
+    (jobs.append_unique_indicator_batch, staging.APPEND_UNIQUE_INDICATOR_BATCH_SQL),
     (jobs.quarantine_bad_profile_cells, profile.QUARANTINE_BAD_PROFILE_CELLS_SQL),
     (jobs.tract_profile_metrics, profile.tract_profile_metrics_sql()),
     (jobs.select_indicator_slice, payloads.SELECT_INDICATOR_SLICE_SQL),
