@@ -492,3 +492,17 @@ def quarterly_scheduled_run(spark, tables_dir):
     from civicmart.plans.schedule import run_schedule, runs_of_year
     store = _store(spark, "quarterly_scheduled_run")
     return run_schedule(spark, store, Sources.from_dir(spark, tables_dir), runs_of_year(SCHEDULE_YEARS[1]))
+
+
+@job
+def weighted_state_summary(spark, tables_dir):
+    """Per-state trust mean and top-box share weighted by the sampling weight."""
+    return survey.weighted_state_summary(_survey(spark, tables_dir))
+
+
+@job
+def quarantine_summary(spark, tables_dir):
+    """Records rejected by the staging rules, per source and reason."""
+    from civicmart.operators.staging import quarantine_summary as summarise
+    return summarise(read_table(spark, tables_dir, "indicator_payloads"),
+                     read_table(spark, tables_dir, "profile_payloads"))

@@ -122,6 +122,18 @@ def _up_to(payloads: DataFrame, as_of) -> DataFrame:
     return payloads.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp"))
 
 
+def quarantine_summary(indicator_payloads: DataFrame, profile_payloads: DataFrame) -> DataFrame:
+    """Records the staging rules reject, per source and reason, with the
+    number of payloads they come from (indicator lines 1 only, as staged)."""
+    ind = classify_records(series_records(indicator_payloads, "gdp")
+                           .unionByName(series_records(indicator_payloads, "rpp"))) \
+        .where(F.col("reason").isNotNull()).select(F.col("series").alias("source"), "reason", "payload_id")
+    prof = typed_profile_rows(flatten_profile_matrices(profile_payloads)) \
+        .where(F.col("reason").isNotNull()).select(F.lit("profile").alias("source"), "reason", "payload_id")
+    return ind.unionByName(prof).groupBy("source", "reason").agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("payload_id").alias("payloads"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB): staged tables after one load over the stored rows.
 
@@ -211,3 +223,22 @@ SELECT {_STORE_COLUMNS} FROM gdp_store
 UNION ALL
 SELECT {_STORE_COLUMNS} FROM batch WHERE NOT (SELECT r FROM refused)
 """
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH {PROFILE_TYPED_CTE},
+{INDICATOR_RECORDS_CTE.strip()},
+ind AS (SELECT series AS source, reason, payload_id FROM indicator_checked
+        WHERE series IN ('gdp', 'rpp') AND line_code = 1 AND reason IS NOT NULL),
+prof AS (
+  SELECT 'profile' AS source,
+         CASE WHEN reason IS NOT NULL THEN reason
+              WHEN TRY_CAST(labor AS INT) IS NULL OR TRY_CAST(armed AS INT) IS NULL
+                OR TRY_CAST(employed AS INT) IS NULL OR TRY_CAST(income AS INT) IS NULL
+                OR TRY_CAST(population AS INT) IS NULL OR TRY_CAST(over16 AS INT) IS NULL
+                OR TRY_CAST(coalesce(state, '') || coalesce(county, '') || coalesce(tract, '') AS BIGINT) IS NULL
+              THEN 'out_of_range' END AS reason, payload_id
+  FROM profile_checked)
+SELECT source, reason, count(*) AS records, count(DISTINCT payload_id) AS payloads
+FROM (SELECT * FROM ind UNION ALL SELECT * FROM prof WHERE reason IS NOT NULL)
+GROUP BY source, reason
+"""

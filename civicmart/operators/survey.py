@@ -17,7 +17,7 @@ from civicmart.functions.numeric import ratio_half_up, safe_div
 from civicmart.operators.joins import semi_join_checked
 from civicmart.schemas import (
     CASE_ID, CONCERN, CONCERN_OK, NON_SUBSTANTIVE_CODES, OPEN_TEXT, SERIOUSNESS, SERIOUSNESS_OK,
-    STATE, SURVEY_ITEMS, SURVEY_YEAR, TRUST, TRUST_TOP_BOX, TRUST_VALID,
+    STATE, SURVEY_ITEMS, SURVEY_YEAR, TRUST, TRUST_TOP_BOX, TRUST_VALID, WEIGHT,
 )
 
 
@@ -300,6 +300,28 @@ def summary_as_of_each_delivery(survey: DataFrame) -> DataFrame:
     return summary_from_partials(spread, keys=("as_of_batch", "res_state")).drop("timeperiod")
 
 
+def weighted_state_summary(survey: DataFrame) -> DataFrame:
+    """Per-state trust mean and top-box share weighted by the sampling weight.
+
+    Eligible rows with a positive weight count; rows without one are
+    counted in ``unweighted_rows`` so the coverage of the weights shows.
+    """
+    w = F.col(WEIGHT)
+    has_weight = w.isNotNull() & (w > 0)
+    trust = F.col(TRUST).cast("double")
+    top = F.when(F.col(TRUST).isin(*TRUST_TOP_BOX), 1.0).otherwise(0.0)
+    sums = survey.where(is_eligible()).groupBy(F.col(STATE).alias("res_state")).agg(
+        F.count_if(has_weight).alias("n"),
+        F.count_if(~has_weight).alias("unweighted_rows"),
+        F.sum(F.when(has_weight, w)).alias("weight_sum"),
+        F.sum(F.when(has_weight, w * trust)).alias("_wx"),
+        F.sum(F.when(has_weight, w * top)).alias("_wt"),
+    )
+    return sums.select("res_state", "n", "unweighted_rows", "weight_sum",
+                       safe_div(F.col("_wx"), F.col("weight_sum")).alias("weighted_mean_trust"),
+                       safe_div(F.col("_wt"), F.col("weight_sum")).alias("weighted_share_trust"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the input tables registered as views) stating
 # what several of the operators above return; the tests compare both.
@@ -426,3 +448,16 @@ SELECT b.as_of_batch, e.v201014b AS res_state,
 FROM b JOIN e ON e.batch_ts <= b.as_of_batch
 GROUP BY b.as_of_batch, e.v201014b
 """
+
+WEIGHTED_STATE_SUMMARY_SQL = f"""
+SELECT v201014b AS res_state,
+       count(*) FILTER (WHERE v200010b > 0) AS n,
+       count(*) FILTER (WHERE v200010b IS NULL OR v200010b <= 0) AS unweighted_rows,
+       sum(v200010b) FILTER (WHERE v200010b > 0) AS weight_sum,
+       sum(v200010b * v201233) FILTER (WHERE v200010b > 0) / sum(v200010b) FILTER (WHERE v200010b > 0)
+         AS weighted_mean_trust,
+       sum(v200010b * CASE WHEN v201233 IN (1, 2) THEN 1.0 ELSE 0.0 END) FILTER (WHERE v200010b > 0)
+         / sum(v200010b) FILTER (WHERE v200010b > 0) AS weighted_share_trust
+FROM survey_responses WHERE {_ELIGIBLE_WHERE}
+GROUP BY v201014b
+"""

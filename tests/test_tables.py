@@ -62,6 +62,8 @@ QUICK = [
     (jobs.profile_year_over_year, geo.PROFILE_YEAR_OVER_YEAR_SQL),
     (jobs.combine_geo_star, combine.COMBINE_GEO_STAR_SQL),
     (jobs.derive_final_metrics, combine.DERIVE_FINAL_METRICS_SQL),
+    (jobs.weighted_state_summary, survey.WEIGHTED_STATE_SUMMARY_SQL),
+    (jobs.quarantine_summary, staging.QUARANTINE_SUMMARY_SQL),
 ]
 
 # Whole-job queries, checked on the smallest scale.
