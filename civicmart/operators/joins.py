@@ -24,3 +24,18 @@ def semi_join_checked(big: DataFrame, keys: DataFrame, on: list[str],
     keys = keys.select(*on).checkpoint()
     small = keys.count() <= limit
     return big.join(F.broadcast(keys) if small else keys, on, "left_semi")
+
+
+def join_small_side(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+                    limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` to a side expected to be small, broadcasting it only after
+    counting it.
+
+    Under ``limit`` rows the small side is shipped to every task, so a key
+    holding a large share of ``big`` is never gathered in one partition;
+    beyond it the join shuffles both sides and adaptive execution splits
+    skewed partitions.
+    """
+    if small.count() <= limit:
+        small = F.broadcast(small)
+    return big.join(small, on, how)

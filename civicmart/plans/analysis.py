@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmart.functions.text import with_missing_as_text
+from civicmart.operators.joins import join_small_side
 from civicmart.operators.survey import eligible_responses
 
 RANKED_METRICS = {"rank_trust_share": "perct_trust_in_gov", "rank_gdp_per_capita": "gdp_per_capita",
@@ -51,14 +52,14 @@ def trust_economy_correlation(mart: DataFrame) -> DataFrame:
 def responses_with_state_context(survey: DataFrame, mart: DataFrame) -> DataFrame:
     """Each eligible response with its state's economic metrics from the mart.
 
-    The mart holds one row per dimension row, a bounded side; Spark's
-    size estimate (or, with adaptive execution, the measured size) decides
-    the broadcast, and the skew-join handling splits a hot state otherwise.
+    The mart holds one row per dimension row; it is counted and broadcast
+    when small, so the responses of a state holding a large share of the
+    rows are joined where they are read, without a shuffle.
     """
     resp = eligible_responses(survey).select("v200001", "res_state", "trust_in_gov")
     ctx = mart.select(F.col("geo_id").alias("res_state"), "employment_rate",
                       "gdp_per_capita_at_rpp", "median_household_income_at_rpp")
-    return resp.join(ctx, "res_state")
+    return join_small_side(resp, ctx, ["res_state"])
 
 
 def export_with_na(final: DataFrame) -> DataFrame:
