@@ -81,6 +81,14 @@ class TableStore:
         df.write.mode("errorifexists").parquet(self._next_segment(name, "base"))
         return self.read(name)
 
+    def materialize(self, name: str, query: str) -> DataFrame:
+        """Rebuild table ``name`` from a Spark SQL query over registered views.
+
+        The query is evaluated fully before the new segment is committed, so
+        a table may be rebuilt from a query that reads its own older version.
+        """
+        return self.replace(name, self.spark.sql(query))
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to an existing table (column order follows the table)."""
         if not self.exists(name):

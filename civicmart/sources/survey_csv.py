@@ -26,10 +26,41 @@ def write_survey_csv(df: DataFrame, path: str) -> None:
        .csv(path))
 
 
-def read_survey_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+MISSING_TOKENS = ("", "NA")
+
+
+def infer_csv_types(raw: DataFrame) -> T.StructType:
+    """Column types for text columns: bigint when every present value is an
+    integer, double when every present value is a decimal number, else text.
+
+    Blank and NA cells count as missing and do not decide the type.  The
+    decision is one aggregate over the data (a row of flags per column).
+    """
+    flags = []
+    for c in raw.columns:
+        v = F.col(c)
+        present = v.isNotNull() & ~v.isin(*MISSING_TOKENS)
+        flags += [F.count_if(present & ~v.rlike(r"^-?[0-9]{1,18}$")).alias(f"{c}__not_int"),
+                  F.count_if(present & ~v.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"))
+                  .alias(f"{c}__not_num")]
+    row = raw.agg(*flags).first()
+    fields = []
+    for c in raw.columns:
+        if row[f"{c}__not_int"] == 0:
+            fields.append(T.StructField(c, T.LongType()))
+        elif row[f"{c}__not_num"] == 0:
+            fields.append(T.StructField(c, T.DoubleType()))
+        else:
+            fields.append(T.StructField(c, T.StringType()))
+    return T.StructType(fields)
+
+
+def read_survey_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headered CSV files into the columns and types of ``schema``.
 
-    A column of ``schema`` absent from the header is an error.
+    A column of ``schema`` absent from the header is an error.  Without a
+    schema, every header column is kept and its type inferred
+    (``infer_csv_types``), with blank and NA cells read as null.
     """
     raw = (spark.read.option("header", True).option("multiLine", True)
            .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
@@ -37,6 +68,9 @@ def read_survey_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
            .option("nullValue", "").option("emptyValue", "")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
+    if schema is None:
+        schema = infer_csv_types(raw)
+        raw = raw.select(*[F.when(~F.col(c).isin(*MISSING_TOKENS), F.col(c)).alias(c) for c in raw.columns])
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV header lacks columns: {', '.join(missing)}")

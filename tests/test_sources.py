@@ -114,3 +114,13 @@ def test_csv_reader_binds_by_name_and_replaces_bad_bytes(spark, scratch):
     schema = spark.createDataFrame([], "v200001 long, v201999_text string").schema
     back = {r.v200001: r.v201999_text for r in read_survey_csv(spark, path, schema).collect()}
     assert back == {1: 'x"y', 2: "bad � byte", 3: None}
+
+
+def test_csv_types_inferred_with_missing_tokens(spark, scratch):
+    path = os.path.join(scratch, "infer.csv")
+    with open(path, "w", encoding="utf-8") as fh:  # made-up codes, weights and answers
+        fh.write("code,weight,answer\n-9,1.5,yes\nNA,,no\n4,2e-1,NA\n")
+    df = read_survey_csv(spark, path)
+    assert dict(df.dtypes) == {"code": "bigint", "weight": "double", "answer": "string"}
+    assert [tuple(r) for r in df.orderBy(F.col("weight").asc_nulls_last()).collect()] == \
+        [(4, 0.2, None), (-9, 1.5, "yes"), (None, None, "no")]

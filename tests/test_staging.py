@@ -114,3 +114,11 @@ def test_profile_staging_keeps_first_row_per_key(spark, scratch):
     assert stage_profile(store, "profile", pl).count() == 1
     assert staged.schema == PROFILE_STORE_SCHEMA or [f.name for f in staged.schema] == \
         [f.name for f in PROFILE_STORE_SCHEMA]
+
+
+def test_materialize_rebuilds_from_sql(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.replace("t", stored_row(spark).union(stored_row(spark, fips=2000)))
+    store.read("t").createOrReplaceTempView("t_view")
+    out = store.materialize("t", "SELECT * FROM t_view WHERE geofips = 2000")
+    assert [r.geofips for r in out.collect()] == [2000]
