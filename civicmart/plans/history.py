@@ -21,7 +21,7 @@ from civicmart.operators.combine import combine_star, derive_metrics
 from civicmart.operators.indicators import FETCH_ORDER, first_version_per_key, series_records, typed_records
 from civicmart.operators.profile import ROW_ORDER, profile_candidates
 from civicmart.operators.survey import survey_state_summary
-from civicmart.plans.mart import ATTEMPTS, FIRST_LAG
+from civicmart.plans.mart import ATTEMPTS, FIRST_LAG, run_concurrently
 from civicmart.schemas import INDICATOR_KEY, INDICATOR_STORE_SCHEMA, PROFILE_KEY, PROFILE_STORE_SCHEMA
 from civicmart.sources.tables import Sources
 
@@ -90,7 +90,8 @@ def mart_history(spark: SparkSession, sources: Sources, run_times: list[dt.datet
                               PROFILE_STORE_SCHEMA, run_times)
     # Each staged view feeds both the year choice and the facts: write it once
     # to the shared checkpoint folder, which also cuts the parse lineage.
-    gdp, rpp, profile = (df.checkpoint() for df in (gdp, rpp, profile))
+    views = run_concurrently({"gdp": gdp.checkpoint, "rpp": rpp.checkpoint, "profile": profile.checkpoint})
+    gdp, rpp, profile = views["gdp"], views["rpp"], views["profile"]
     chosen = {name: _chosen_years(spark, df, run_times, first_lag, attempts)
               for name, df in (("gdp", gdp), ("rpp", rpp), ("profile", profile))}
     # Runs where every source has a year; at most len(run_times) small rows.

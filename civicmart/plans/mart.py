@@ -50,6 +50,23 @@ def newest_staged_year(staged: DataFrame, as_of: dt.datetime, source: str) -> in
     return int(row["y"])
 
 
+def newest_staged_years(staged: dict[str, DataFrame], as_of: dt.datetime) -> dict[str, int]:
+    """Newest year in the window with any staged row, for every source in one
+    Spark job; NoVintageError names the sources without one."""
+    lo, hi = year_window(as_of)
+    probes = [df.where(F.col("timeperiod").between(lo, hi))
+              .agg(F.max("timeperiod").alias("y")).select(F.lit(name).alias("source"), "y")
+              for name, df in staged.items()]
+    union = probes[0]
+    for probe in probes[1:]:
+        union = union.unionByName(probe)
+    years = {r["source"]: r["y"] for r in union.collect()}
+    missing = sorted(name for name in staged if years.get(name) is None)
+    if missing:
+        raise NoVintageError(f"{', '.join(missing)}: no staged year between {lo} and {hi}")
+    return {name: int(years[name]) for name in staged}
+
+
 def stage_sources(store: TableStore, sources: Sources, as_of: dt.datetime) -> dict[str, DataFrame]:
     """Stage GDP, RPP and profile rows of payloads fetched at or before as_of.
 
@@ -85,7 +102,7 @@ def build_trust_mart(store: TableStore, sources: Sources, as_of: dt.datetime = D
     done = run_concurrently({"staged": lambda: stage_sources(store, sources, as_of),
                              "summary": lambda: stage_survey(store, sources)})
     staged, summary = done["staged"], done["summary"]
-    years = {name: newest_staged_year(df, as_of, name) for name, df in staged.items()}
+    years = newest_staged_years(staged, as_of)
     picked = {name: staged[name].where(F.col("timeperiod") == years[name]) for name in staged}
     combined = combine_star(sources.geo_dim, summary, picked["profile"], picked["gdp"], picked["rpp"])
     combined = store.replace(COMBINED_TABLE, combined)
