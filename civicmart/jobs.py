@@ -506,3 +506,9 @@ def quarantine_summary(spark, tables_dir):
     from civicmart.operators.staging import quarantine_summary as summarise
     return summarise(read_table(spark, tables_dir, "indicator_payloads"),
                      read_table(spark, tables_dir, "profile_payloads"))
+
+
+@job
+def mart_column_profile(spark, tables_dir):
+    """Nulls, distinct values, min and max of every column of the final mart."""
+    return analysis.column_profile(build_trust_mart(spark, tables_dir))

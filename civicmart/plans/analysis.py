@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmart.functions.text import with_missing_as_text
+from civicmart.functions.text import value_text, with_missing_as_text
 from civicmart.operators.joins import join_small_side
 from civicmart.operators.survey import eligible_responses
 
@@ -67,6 +67,32 @@ def export_with_na(final: DataFrame) -> DataFrame:
     return with_missing_as_text(final)
 
 
+def column_profile(table: DataFrame) -> DataFrame:
+    """Per column: type, rows, nulls, distinct values, and min and max as export text.
+
+    All columns are profiled in one aggregate pass; the one-row result is
+    then turned into one row per column.
+    """
+    fields = table.schema.fields
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for f in fields:
+        c = F.col(f.name)
+        aggs += [F.count_if(c.isNull()).alias(f"{f.name}__nulls"),
+                 F.count_distinct(c).alias(f"{f.name}__distinct"),
+                 F.min(c).alias(f"{f.name}__min"), F.max(c).alias(f"{f.name}__max")]
+    wide = table.agg(*aggs)
+    texts = wide.select("_rows", *[F.col(f"{f.name}__{k}") for f in fields for k in ("nulls", "distinct")],
+                        *[value_text(f"{f.name}__{k}", f.dataType) for f in fields for k in ("min", "max")])
+    rows = F.explode(F.array(*[F.struct(
+        F.lit(i).alias("position"), F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("type"),
+        F.col(f"{f.name}__nulls").alias("nulls"), F.col(f"{f.name}__distinct").alias("distinct_values"),
+        F.col(f"{f.name}__min").alias("min_value"), F.col(f"{f.name}__max").alias("max_value"))
+        for i, f in enumerate(fields, start=1)]))
+    return texts.select(F.col("_rows").alias("rows"), rows.alias("_c")).select(
+        "_c.position", "_c.column", "_c.type", "rows", "_c.nulls", "_c.distinct_values", "_c.min_value",
+        "_c.max_value")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the mart built as of the default run time.
 

@@ -89,3 +89,19 @@ def test_scheduled_runs_complete_with_years(spark):
     assert len(log) == 4
     assert all(r.status == "completed" and r.final_rows > 0 for r in log)
     assert all(2018 <= r.gdp_timeperiod <= 2023 for r in log)
+
+
+def test_mart_column_profile_matches_pandas(spark):
+    folder = data_dir("sf0.001")
+    mart_df = jobs.build_trust_mart(spark, folder)
+    pdf = mart_df.toPandas()
+    prof = {r.column: r for r in jobs.mart_column_profile(spark, folder).collect()}
+    assert list(prof) == mart_df.columns
+    for col in mart_df.columns:
+        r = prof[col]
+        assert r.rows == len(pdf)
+        assert r.nulls == int(pdf[col].isna().sum())
+        assert r.distinct_values == pdf[col].dropna().nunique()
+        values = pdf[col].dropna()
+        if len(values) and r.type in ("bigint", "int", "double"):
+            assert float(r.min_value) == float(values.min()) and float(r.max_value) == float(values.max())
