@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from civicmart.operators.indicators import (
     FETCH_ORDER, classify_records, first_version_per_key, series_records, typed_records,
 )
+from civicmart.operators.joins import BROADCAST_ROW_LIMIT
 from civicmart.operators.profile import ROW_ORDER, split_profile_rows, typed_profile_rows
 from civicmart.schemas import INDICATOR_KEY, INDICATOR_STORE_SCHEMA, PROFILE_KEY, PROFILE_STORE_SCHEMA
 from civicmart.sinks.store import TableStore
@@ -43,20 +44,45 @@ class BatchRejected(ValueError):
         self.key = key
 
 
+def _first_versions(candidates: DataFrame, keys: list[str], order: list[str],
+                    schema: T.StructType) -> DataFrame:
+    cols = [f.name for f in schema.fields]
+    return first_version_per_key(candidates, keys, order, cols + [c for c in order if c not in cols])
+
+
+def _unstored(first: DataFrame, stored: DataFrame, keys: list[str], schema: T.StructType,
+              broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Rows of ``first`` whose key the store lacks.
+
+    ``first`` is counted; when it is small its keys are broadcast to pick the
+    matching stored keys where the store is read, so a large store is never
+    shuffled for a small load, and the anti join then meets only those keys.
+    """
+    batch_keys = first.select(*keys)
+    if first.count() <= broadcast_limit:
+        batch_keys = F.broadcast(batch_keys)
+    hits = stored.select(*keys).join(batch_keys, keys, "left_semi")
+    fresh = first.join(hits, keys, "left_anti")
+    return fresh.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def new_keyed_rows(candidates: DataFrame, stored: DataFrame, keys: list[str],
                    order: list[str], schema: T.StructType) -> DataFrame:
     """First candidate per key, for keys the stored table does not hold."""
-    cols = [f.name for f in schema.fields]
-    first = first_version_per_key(candidates, keys, order, cols + [c for c in order if c not in cols])
-    fresh = first.join(stored.select(*keys), keys, "left_anti")
-    return fresh.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return _unstored(_first_versions(candidates, keys, order, schema), stored, keys, schema)
 
 
 def append_new_keys(store: TableStore, name: str, candidates: DataFrame, keys: list[str],
                     order: list[str], schema: T.StructType) -> None:
-    """Append the new-key rows of ``candidates`` to table ``name`` (which must exist)."""
-    fresh = new_keyed_rows(candidates, store.read(name, schema), keys, order, schema)
-    store.append(name, fresh)
+    """Append the new-key rows of ``candidates`` to table ``name`` (which must exist).
+
+    The first versions are kept for the count and the join, then released.
+    """
+    first = _first_versions(candidates, keys, order, schema).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.append(name, _unstored(first, store.read(name, schema), keys, schema))
+    finally:
+        first.unpersist()
 
 
 def append_unique(store: TableStore, name: str, batch: DataFrame, keys: list[str],
