@@ -8,7 +8,8 @@ from the checkpoint, so no delivery is counted twice or lost.
 
 ``run_daily_interviews`` counts interviews per state and UTC day.  A row
 delivered more than ``allowed_days`` after the end of its interview day is
-ignored; exact repeated rows count once.  The interview-time watermark
+ignored; exact repeated rows (same SHA-256 fingerprint of all columns) count
+once.  The interview-time watermark
 bounds the state; counts are merged into the stored table after every
 micro-batch, and days the watermark has passed are marked closed.
 """
@@ -48,8 +49,12 @@ def late_row(allowed_days: int = 3):
 def run_daily_interviews(deliveries: DataFrame, store: TableStore, checkpoint: str,
                          allowed_days: int = 3, trigger: dict | None = None):
     """Start the daily-count stream; returns the StreamingQuery."""
-    on_time = deliveries.where(~late_row(allowed_days))
-    deduped = on_time.withWatermark("interview_ts", f"{allowed_days + 1} days").dropDuplicates()
+    # Exact copies are recognised by a SHA-256 fingerprint of the whole row,
+    # so the deduplication state holds a few bytes per row, not the open text.
+    fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in deliveries.columns])), 256)
+    on_time = deliveries.where(~late_row(allowed_days)).select(STATE, "interview_ts", fingerprint.alias("_row"))
+    deduped = on_time.withWatermark("interview_ts", f"{allowed_days + 1} days") \
+        .dropDuplicates(["_row", "interview_ts"])
     counts = deduped.groupBy(F.col(STATE).alias("res_state"),
                              F.to_date("interview_ts").alias("interview_day")) \
         .agg(F.count(F.lit(1)).alias("n"))
