@@ -80,26 +80,27 @@ def survey_state_summary(survey: DataFrame) -> DataFrame:
     return summary_from_partials(trust_partials(eligible_responses(survey)))
 
 
+def row_fingerprint(df: DataFrame):
+    """SHA-256 of a row's full content (all columns, nulls included)."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+
+
 def latest_delivery_rows(survey: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each case's rows from its latest delivery, exact copies counted once.
 
-    Only ``columns`` (default: all) are returned.  The latest delivery is
-    found on a narrow projection (case id, delivery time and the requested
-    columns), so the full-width rows, open text included, are not shuffled.
-    Rows are compared in full only for the few cases with several rows in
-    their latest delivery, found with a size-checked semi join.
+    Only ``columns`` (default: all) are returned.  Exact copies are dropped
+    on (case id, delivery time, fingerprint of the whole row) with a
+    partial aggregate, so a case delivered very many times collapses on each
+    partition before the shuffle; the latest delivery per case is another
+    partial aggregate, and rows meet it on (case id, delivery time), which
+    spreads one case's deliveries over partitions.  Only the narrow
+    projection is shuffled, not the open text.
     """
     wanted = [c for c in (columns or survey.columns) if c not in (CASE_ID, "batch_ts")]
-    by_case = Window.partitionBy(CASE_ID)
-    narrow = survey.select(CASE_ID, "batch_ts", *wanted)
-    latest = (narrow.withColumn("_latest", F.max("batch_ts").over(by_case))
-              .where(F.col("batch_ts") == F.col("_latest")).drop("_latest")
-              .withColumn("_rows", F.count(F.lit(1)).over(by_case)))
-    single = latest.where(F.col("_rows") == 1).drop("_rows")
-    repeated_keys = latest.where(F.col("_rows") > 1).select(CASE_ID, "batch_ts").distinct()
-    repeated = semi_join_checked(survey, repeated_keys, [CASE_ID, "batch_ts"]).dropDuplicates() \
-        .select(CASE_ID, "batch_ts", *wanted)
-    return single.unionByName(repeated)
+    versions = survey.select(CASE_ID, "batch_ts", *wanted, row_fingerprint(survey).alias("_row")) \
+        .dropDuplicates([CASE_ID, "batch_ts", "_row"])
+    latest = survey.groupBy(CASE_ID).agg(F.max("batch_ts").alias("batch_ts"))
+    return versions.join(latest, [CASE_ID, "batch_ts"], "left_semi").drop("_row")
 
 
 def survey_state_summary_deduped(survey: DataFrame) -> DataFrame:
