@@ -51,15 +51,15 @@ def _first_versions(candidates: DataFrame, keys: list[str], order: list[str],
 
 
 def _unstored(first: DataFrame, stored: DataFrame, keys: list[str], schema: T.StructType,
-              broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Rows of ``first`` whose key the store lacks.
+              rows: int) -> DataFrame:
+    """Rows of ``first`` (``rows`` of them) whose key the store lacks.
 
-    ``first`` is counted; when it is small its keys are broadcast to pick the
-    matching stored keys where the store is read, so a large store is never
-    shuffled for a small load, and the anti join then meets only those keys.
+    When ``first`` is small its keys are broadcast to pick the matching
+    stored keys where the store is read, so a large store is never shuffled
+    for a small load, and the anti join then meets only those keys.
     """
     batch_keys = first.select(*keys)
-    if first.count() <= broadcast_limit:
+    if rows <= BROADCAST_ROW_LIMIT:
         batch_keys = F.broadcast(batch_keys)
     hits = stored.select(*keys).join(batch_keys, keys, "left_semi")
     fresh = first.join(hits, keys, "left_anti")
@@ -69,18 +69,26 @@ def _unstored(first: DataFrame, stored: DataFrame, keys: list[str], schema: T.St
 def new_keyed_rows(candidates: DataFrame, stored: DataFrame, keys: list[str],
                    order: list[str], schema: T.StructType) -> DataFrame:
     """First candidate per key, for keys the stored table does not hold."""
-    return _unstored(_first_versions(candidates, keys, order, schema), stored, keys, schema)
+    first = _first_versions(candidates, keys, order, schema)
+    return _unstored(first, stored, keys, schema, first.count())
 
 
 def append_new_keys(store: TableStore, name: str, candidates: DataFrame, keys: list[str],
-                    order: list[str], schema: T.StructType) -> None:
+                    order: list[str] | None, schema: T.StructType) -> int:
     """Append the new-key rows of ``candidates`` to table ``name`` (which must exist).
 
-    The first versions are kept for the count and the join, then released.
+    With ``order``, each key's first candidate in that order is taken; with
+    none, the candidates' keys are already unique.  The candidates are kept
+    for the count and the join, then released; a load without candidates
+    writes nothing.  Returns the number of candidates considered.
     """
-    first = _first_versions(candidates, keys, order, schema).persist(StorageLevel.MEMORY_AND_DISK)
+    first = candidates if order is None else _first_versions(candidates, keys, order, schema)
+    first = first.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.append(name, _unstored(first, store.read(name, schema), keys, schema))
+        rows = first.count()
+        if rows:
+            store.append(name, _unstored(first, store.read(name, schema), keys, schema, rows))
+        return rows
     finally:
         first.unpersist()
 
@@ -115,8 +123,8 @@ def stage_indicator_series(store: TableStore, name: str, payloads: DataFrame, se
         bad = records.where(F.col("reason").isNotNull()).select(
             "payload_id", "pos", "series", "geofips", "timeperiod",
             F.col("datavalue").alias("raw_value"), "reason")
-        append_new_keys(store, f"{name}_quarantine", bad, ["payload_id", "pos"],
-                        ["payload_id", "pos"], INDICATOR_QUARANTINE_SCHEMA)
+        append_new_keys(store, f"{name}_quarantine", bad, ["payload_id", "pos"], None,
+                        INDICATOR_QUARANTINE_SCHEMA)
         typed = typed_records(records.drop("reason"))
         append_new_keys(store, name, typed, INDICATOR_KEY, FETCH_ORDER, INDICATOR_STORE_SCHEMA)
     finally:
@@ -134,8 +142,8 @@ def stage_profile(store: TableStore, name: str, payloads: DataFrame,
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid, bad = split_profile_rows(typed)
-        append_new_keys(store, f"{name}_quarantine", bad, ["payload_id", "row_num"],
-                        ["payload_id", "row_num"], PROFILE_QUARANTINE_SCHEMA)
+        append_new_keys(store, f"{name}_quarantine", bad, ["payload_id", "row_num"], None,
+                        PROFILE_QUARANTINE_SCHEMA)
         append_new_keys(store, name, valid, PROFILE_KEY, ROW_ORDER, PROFILE_STORE_SCHEMA)
     finally:
         typed.unpersist()
