@@ -50,10 +50,11 @@ def newest_staged_year(staged: DataFrame, as_of: dt.datetime, source: str) -> in
     return int(row["y"])
 
 
-def newest_staged_years(staged: dict[str, DataFrame], as_of: dt.datetime) -> dict[str, int]:
+def newest_staged_years(staged: dict[str, DataFrame], as_of: dt.datetime, first_lag: int = FIRST_LAG,
+                        attempts: int = ATTEMPTS) -> dict[str, int]:
     """Newest year in the window with any staged row, for every source in one
     Spark job; NoVintageError names the sources without one."""
-    lo, hi = year_window(as_of)
+    lo, hi = year_window(as_of, first_lag, attempts)
     probes = [df.where(F.col("timeperiod").between(lo, hi))
               .agg(F.max("timeperiod").alias("y")).select(F.lit(name).alias("source"), "y")
               for name, df in staged.items()]
@@ -97,12 +98,17 @@ def stage_survey(store: TableStore, sources: Sources) -> DataFrame:
     return store.replace(SUMMARY_TABLE, survey_state_summary(sources.survey_responses))
 
 
-def build_trust_mart(store: TableStore, sources: Sources, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """One run of the job; returns the final table as stored."""
+def build_trust_mart(store: TableStore, sources: Sources, as_of: dt.datetime = DEFAULT_AS_OF,
+                     first_lag: int = FIRST_LAG, attempts: int = ATTEMPTS) -> DataFrame:
+    """One run of the job; returns the final table as stored.
+
+    Each source's year is searched from ``first_lag`` years before the run's
+    year back over ``attempts`` years; only missing data moves it back.
+    """
     done = run_concurrently({"staged": lambda: stage_sources(store, sources, as_of),
                              "summary": lambda: stage_survey(store, sources)})
     staged, summary = done["staged"], done["summary"]
-    years = newest_staged_years(staged, as_of)
+    years = newest_staged_years(staged, as_of, first_lag, attempts)
     picked = {name: staged[name].where(F.col("timeperiod") == years[name]) for name in staged}
     combined = combine_star(sources.geo_dim, summary, picked["profile"], picked["gdp"], picked["rpp"])
     combined = store.replace(COMBINED_TABLE, combined)

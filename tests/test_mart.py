@@ -43,3 +43,20 @@ def test_run_without_any_year_fails(spark):
     store = TableStore(spark, new_run_dir(spark, "test-no-year"))
     with pytest.raises(mart.NoVintageError):
         mart.build_trust_mart(store, sources, as_of=dt.datetime(2014, 6, 28, 23, 59, 59))
+
+
+def staged_years(spark, years):
+    return spark.createDataFrame([(y,) for y in years], "timeperiod int")
+
+
+def test_newest_year_in_window(spark):
+    as_of = dt.datetime(2024, 12, 31, 23, 59, 59)
+    staged = {"gdp": staged_years(spark, [2020, 2022, 2024])}
+    assert mart.newest_staged_years(staged, as_of) == {"gdp": 2022}
+    assert mart.newest_staged_years(staged, as_of, first_lag=0) == {"gdp": 2024}
+
+
+def test_year_outside_window_fails(spark):
+    as_of = dt.datetime(2024, 12, 31, 23, 59, 59)
+    with pytest.raises(mart.NoVintageError, match="2018 and 2023"):
+        mart.newest_staged_years({"gdp": staged_years(spark, [2017])}, as_of)
