@@ -98,9 +98,8 @@ def mart_history(spark: SparkSession, sources: Sources, run_times: list[dt.datet
     ok = chosen["gdp"].select("run_idx").join(chosen["rpp"].select("run_idx"), "run_idx") \
         .join(chosen["profile"].select("run_idx"), "run_idx")
     ok_runs = sorted(r["run_idx"] for r in ok.collect())
-    if not ok_runs:
-        return _empty_history(spark, sources)
-    run_ids = F.array(*[F.lit(i) for i in ok_runs])
+    # With no complete run the list is empty and the same plan yields no rows.
+    run_ids = F.array(*[F.lit(i) for i in ok_runs]).cast("array<int>")
     dim = sources.geo_dim.withColumn("run_idx", F.explode(run_ids))
     summary = survey_state_summary(sources.survey_responses).withColumn("run_idx", F.explode(run_ids))
     combined = combine_star(
@@ -115,10 +114,6 @@ def mart_history(spark: SparkSession, sources: Sources, run_times: list[dt.datet
     return final.select("run_as_of", *[c for c in final.columns if c not in ("run_as_of",)])
 
 
-def _empty_history(spark: SparkSession, sources: Sources) -> DataFrame:
-    return spark.createDataFrame([], "run_as_of timestamp, run_idx int, geo_id bigint")
-
-
 def mart_change_between_runs(history: DataFrame, columns: list[str] = HISTORY_COLUMNS) -> DataFrame:
     """Per run after the first and geography: the compared columns that changed."""
     w = Window.partitionBy("geo_id").orderBy("run_as_of")

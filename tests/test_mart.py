@@ -60,3 +60,12 @@ def test_year_outside_window_fails(spark):
     as_of = dt.datetime(2024, 12, 31, 23, 59, 59)
     with pytest.raises(mart.NoVintageError, match="2018 and 2023"):
         mart.newest_staged_years({"gdp": staged_years(spark, [2017])}, as_of)
+
+
+def test_history_without_complete_runs_is_empty_with_full_schema(spark):
+    from civicmart.plans.history import mart_history
+    sources = Sources.from_dir(spark, data_dir("sf0.001"))
+    early = [dt.datetime(2012, 3, 28, 23, 59, 59)]
+    empty = mart_history(spark, sources, early)
+    full = mart_history(spark, sources, [dt.datetime(2024, 3, 28, 23, 59, 59)])
+    assert empty.count() == 0 and empty.columns == full.columns and full.count() > 0
