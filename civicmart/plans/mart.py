@@ -41,15 +41,6 @@ def year_window(as_of: dt.datetime, first_lag: int = FIRST_LAG, attempts: int =
     return as_of.year - first_lag - attempts + 1, as_of.year - first_lag
 
 
-def newest_staged_year(staged: DataFrame, as_of: dt.datetime, source: str) -> int:
-    """Newest year in the window with any staged row; NoVintageError if none."""
-    lo, hi = year_window(as_of)
-    row = staged.where(F.col("timeperiod").between(lo, hi)).agg(F.max("timeperiod").alias("y")).first()
-    if row is None or row["y"] is None:
-        raise NoVintageError(f"{source}: no staged year between {lo} and {hi}")
-    return int(row["y"])
-
-
 def newest_staged_years(staged: dict[str, DataFrame], as_of: dt.datetime, first_lag: int = FIRST_LAG,
                         attempts: int = ATTEMPTS) -> dict[str, int]:
     """Newest year in the window with any staged row, for every source in one
@@ -115,10 +106,6 @@ def build_trust_mart(store: TableStore, sources: Sources, as_of: dt.datetime = D
     return store.replace(FINAL_TABLE, derive_metrics(combined))
 
 
-def read_final(store: TableStore) -> DataFrame:
-    return store.read(FINAL_TABLE)
-
-
 def staged_tables(store: TableStore) -> dict[str, DataFrame]:
     return {"gdp": store.read(GDP_TABLE, INDICATOR_STORE_SCHEMA),
             "rpp": store.read(RPP_TABLE, INDICATOR_STORE_SCHEMA),
