@@ -35,15 +35,16 @@ def log_notification(event: dict) -> None:
 
 def run_schedule(spark: SparkSession, store: TableStore, sources: Sources, run_times: list[dt.datetime],
                  retries: int = 5, retry_delay_s: float = 10.0,
-                 notify: Callable[[dict], None] = log_notification) -> DataFrame:
-    """Run the job at each run time, in order, into one store; return the run log."""
+                 notify: Callable[[dict], None] = log_notification,
+                 build: Callable[..., DataFrame] = build_trust_mart) -> DataFrame:
+    """Run the job (``build``) at each run time, in order, into one store; return the run log."""
     records = []
     for run_as_of in sorted(run_times):
         attempts, event = 0, None
         while event is None:
             attempts += 1
             try:
-                final = build_trust_mart(store, sources, run_as_of)
+                final = build(store, sources, run_as_of)
                 stats = final.agg(F.count(F.lit(1)).alias("n"), F.max("acs_timeperiod").alias("a"),
                                   F.max("gdp_timeperiod").alias("g"), F.max("rpp_timeperiod").alias("r")).first()
                 event = dict(run_as_of=run_as_of, status="completed", attempts=attempts, final_rows=stats["n"],
