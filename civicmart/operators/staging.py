@@ -19,6 +19,7 @@ from civicmart.operators.indicators import (
 )
 from civicmart.operators.joins import BROADCAST_ROW_LIMIT
 from civicmart.operators.profile import ROW_ORDER, split_profile_rows, typed_profile_rows
+from civicmart.parallel import run_concurrently
 from civicmart.schemas import INDICATOR_KEY, INDICATOR_STORE_SCHEMA, PROFILE_KEY, PROFILE_STORE_SCHEMA
 from civicmart.sinks.store import TableStore
 from civicmart.sources.payloads import INDICATOR_RECORDS_CTE, PROFILE_ROWS_CTE, flatten_profile_matrices
@@ -123,10 +124,13 @@ def stage_indicator_series(store: TableStore, name: str, payloads: DataFrame, se
         bad = records.where(F.col("reason").isNotNull()).select(
             "payload_id", "pos", "series", "geofips", "timeperiod",
             F.col("datavalue").alias("raw_value"), "reason")
-        append_new_keys(store, f"{name}_quarantine", bad, ["payload_id", "pos"], None,
-                        INDICATOR_QUARANTINE_SCHEMA)
         typed = typed_records(records.drop("reason"))
-        append_new_keys(store, name, typed, INDICATOR_KEY, FETCH_ORDER, INDICATOR_STORE_SCHEMA)
+        run_concurrently({
+            "quarantine": lambda: append_new_keys(store, f"{name}_quarantine", bad, ["payload_id", "pos"],
+                                                  None, INDICATOR_QUARANTINE_SCHEMA),
+            "staged": lambda: append_new_keys(store, name, typed, INDICATOR_KEY, FETCH_ORDER,
+                                              INDICATOR_STORE_SCHEMA),
+        })
     finally:
         records.unpersist()
     return store.read(name, INDICATOR_STORE_SCHEMA)
@@ -142,9 +146,11 @@ def stage_profile(store: TableStore, name: str, payloads: DataFrame,
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid, bad = split_profile_rows(typed)
-        append_new_keys(store, f"{name}_quarantine", bad, ["payload_id", "row_num"], None,
-                        PROFILE_QUARANTINE_SCHEMA)
-        append_new_keys(store, name, valid, PROFILE_KEY, ROW_ORDER, PROFILE_STORE_SCHEMA)
+        run_concurrently({
+            "quarantine": lambda: append_new_keys(store, f"{name}_quarantine", bad, ["payload_id", "row_num"],
+                                                  None, PROFILE_QUARANTINE_SCHEMA),
+            "staged": lambda: append_new_keys(store, name, valid, PROFILE_KEY, ROW_ORDER, PROFILE_STORE_SCHEMA),
+        })
     finally:
         typed.unpersist()
     return store.read(name, PROFILE_STORE_SCHEMA)

@@ -21,7 +21,8 @@ from civicmart.operators.combine import combine_star, derive_metrics
 from civicmart.operators.indicators import FETCH_ORDER, first_version_per_key, series_records, typed_records
 from civicmart.operators.profile import ROW_ORDER, profile_candidates
 from civicmart.operators.survey import survey_state_summary
-from civicmart.plans.mart import ATTEMPTS, FIRST_LAG, run_concurrently
+from civicmart.parallel import run_concurrently
+from civicmart.plans.mart import ATTEMPTS, FIRST_LAG
 from civicmart.schemas import INDICATOR_KEY, INDICATOR_STORE_SCHEMA, PROFILE_KEY, PROFILE_STORE_SCHEMA
 from civicmart.sources.tables import Sources
 

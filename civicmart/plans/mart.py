@@ -10,14 +10,14 @@ running it again.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.operators.combine import combine_star, derive_metrics
+from civicmart.parallel import run_concurrently
 from civicmart.operators.staging import stage_indicator_series, stage_profile
-from civicmart.operators.survey import project_survey_items, survey_state_summary
+from civicmart.operators.survey import project_survey_items, spread_rows, survey_state_summary
 from civicmart.schemas import INDICATOR_STORE_SCHEMA, PROFILE_STORE_SCHEMA
 from civicmart.sinks.store import TableStore
 from civicmart.sources.tables import Sources
@@ -76,16 +76,9 @@ def stage_sources(store: TableStore, sources: Sources, as_of: dt.datetime) -> di
     return run_concurrently(loads)
 
 
-def run_concurrently(steps: dict) -> dict:
-    """Run independent job steps on threads (each submits its own Spark jobs)."""
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = {name: pool.submit(step) for name, step in steps.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
 def stage_survey(store: TableStore, sources: Sources) -> DataFrame:
     """Replace the raw survey table and the survey summary; return the summary."""
-    store.replace(RAW_SURVEY_TABLE, project_survey_items(sources.survey_responses))
+    store.replace(RAW_SURVEY_TABLE, spread_rows(project_survey_items(sources.survey_responses)))
     return store.replace(SUMMARY_TABLE, survey_state_summary(sources.survey_responses))
 
 
