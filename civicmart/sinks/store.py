@@ -81,6 +81,13 @@ class TableStore:
         df.write.mode("errorifexists").parquet(self._next_segment(name, "base"))
         return self.read(name)
 
+    def compact(self, name: str, files: int | None = None) -> DataFrame:
+        """Rewrite the live rows of ``name`` as one base segment (optionally
+        ``files`` files), so readers list one segment instead of one per
+        earlier load.  Older segments are left in place, unread."""
+        current = self.read(name)
+        return self.replace(name, current.repartition(files) if files else current)
+
     def materialize(self, name: str, query: str) -> DataFrame:
         """Rebuild table ``name`` from a Spark SQL query over registered views.
 

@@ -122,3 +122,15 @@ def test_materialize_rebuilds_from_sql(spark, scratch):
     store.read("t").createOrReplaceTempView("t_view")
     out = store.materialize("t", "SELECT * FROM t_view WHERE geofips = 2000")
     assert [r.geofips for r in out.collect()] == [2000]
+
+
+def test_compact_keeps_rows_and_leaves_one_live_segment(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.create_if_absent("t", INDICATOR_STORE_SCHEMA, stored_row(spark))
+    for fips in (2000, 3000, 4000):
+        store.append("t", stored_row(spark, fips=fips))
+    before = sorted(store.read("t").collect())
+    assert len(store.live_paths("t")) == 4
+    store.compact("t", files=1)
+    assert len(store.live_paths("t")) == 1
+    assert sorted(store.read("t").collect()) == before
