@@ -46,3 +46,35 @@ def test_hot_state_shuffles_partial_sums_not_rows(spark):
     text = logical.toString()
     assert "partial_count" in text and "partial_sum" in text
     assert text.count("Exchange") == 1
+
+
+def test_keyed_load_filters_the_store_with_broadcast_keys(spark):
+    from civicmart.operators.indicators import FETCH_ORDER, series_records, typed_records
+    from civicmart.operators.staging import new_keyed_rows
+    from civicmart.schemas import INDICATOR_KEY, INDICATOR_STORE_SCHEMA
+    folder = data_dir("sf0.001")
+    candidates = typed_records(series_records(read_table(spark, folder, "indicator_payloads"), "gdp"))
+    fresh = new_keyed_rows(candidates, read_table(spark, folder, "gdp_store"), INDICATOR_KEY, FETCH_ORDER,
+                           INDICATOR_STORE_SCHEMA)
+    text = plan_text(fresh)
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text and "LeftAnti" in text
+
+
+def test_response_join_broadcasts_the_mart(spark):
+    from civicmart.plans.analysis import responses_with_state_context
+    folder = data_dir("sf0.001")
+    mart = jobs.build_trust_mart(spark, folder)
+    text = plan_text(responses_with_state_context(read_table(spark, folder, "survey_responses"), mart))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_latest_delivery_uses_aggregates_not_windows_over_cases(spark):
+    from civicmart.operators.survey import latest_delivery_rows
+    survey = read_table(spark, data_dir("sf0.001"), "survey_responses")
+    text = plan_text(latest_delivery_rows(survey, ["v201014b", "v201233"]))
+    assert "Window" not in text and "partial_max" in text
+
+
+def test_item_means_unpivot_into_a_partial_aggregate(spark):
+    text = plan_text(jobs.survey_item_means_by_state(spark, data_dir("sf0.001")))
+    assert "Expand" in text and "partial_count" in text
