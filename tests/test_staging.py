@@ -134,3 +134,29 @@ def test_compact_keeps_rows_and_leaves_one_live_segment(spark, scratch):
     store.compact("t", files=1)
     assert len(store.live_paths("t")) == 1
     assert sorted(store.read("t").collect()) == before
+
+
+def test_replace_takes_new_rows_and_schema(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.replace("t", stored_row(spark))
+    out = store.replace("t", spark.createDataFrame([("x", 1)], "label string, n int"))
+    assert out.columns == ["label", "n"] and [tuple(r) for r in out.collect()] == [("x", 1)]
+
+
+def test_missing_survey_column_fails_before_writing(spark, scratch):
+    from civicmart.operators.survey import project_survey_items
+    store = TableStore(spark, scratch)
+    survey = spark.createDataFrame([(1, 0)], "v200001 long, v200005 long")
+    with pytest.raises(ValueError, match="v201014b"):
+        store.replace("raw_survey", project_survey_items(survey))
+    assert not store.exists("raw_survey")
+
+
+@pytest.mark.parametrize("fetched,quarter", [(dt.datetime(2024, 3, 31, 23, 0), 1),
+                                             (dt.datetime(2024, 4, 1, 0, 30), 2),
+                                             (dt.datetime(2024, 12, 28, 0, 5), 4)])
+def test_load_quarter_follows_the_fetch_time(spark, scratch, fetched, quarter):
+    store = TableStore(spark, scratch)
+    pl = payloads(spark, [(1, "gdp", 1, "state", "STATE", 2023, fetched, 200, envelope([rec()]))])
+    staged = stage_indicator_series(store, "gdp", pl, "gdp").first()
+    assert (staged.quarter, staged.dblast_update) == (quarter, fetched)
