@@ -66,3 +66,20 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, under the shared folder."""
     return f"{shared_dir(spark)}/civicmart/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """Write ``df`` to the session's checkpoint folder and return the
+    checkpointed frame, whose lineage starts at those files.
+
+    The rows are cached while the checkpoint is written, so the plan runs
+    once rather than once for the count and again for the files.
+    """
+    from pyspark import StorageLevel
+
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint()
+    finally:
+        cached.unpersist()

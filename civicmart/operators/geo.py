@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicmart.config import shared_dir
+from civicmart.config import reliable_checkpoint
 from civicmart.functions.numeric import safe_div, trunc_to_long
 from civicmart.functions.text import strip_white_space
 from civicmart.schemas import COUNTY_DIV, STATE, STATE_OF_TRACT_DIV, TRACT_MIN_ID
@@ -54,8 +54,7 @@ def geo_ancestry_closure(geo_dim: DataFrame, max_depth: int | None = None) -> Da
             .select("geo_id", F.col("_parent").alias("ancestor_id"), (F.col("depth") + 1).alias("depth"),
                     F.concat(F.col("_path"), F.array(F.col("_parent"))).alias("_path"))
         if depth % 8 == 0:
-            shared_dir(step.sparkSession)
-            step = step.checkpoint()  # cut the lineage of deep hierarchies
+            step = reliable_checkpoint(step)  # cut the lineage of deep hierarchies
         if step.isEmpty():
             break
         found = found.unionByName(step.select("geo_id", "ancestor_id", "depth"))

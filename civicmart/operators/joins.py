@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.config import shared_dir
+from civicmart.config import reliable_checkpoint
 
 #: Rows of a key set small enough to ship to every executor (a few tens of MB).
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -20,8 +20,7 @@ def semi_join_checked(big: DataFrame, keys: DataFrame, on: list[str],
     ``limit`` rows it is broadcast, so the large side is filtered in place
     without a shuffle; otherwise both sides are shuffled on the keys.
     """
-    shared_dir(big.sparkSession)
-    keys = keys.select(*on).checkpoint()
+    keys = reliable_checkpoint(keys.select(*on))
     small = keys.count() <= limit
     return big.join(F.broadcast(keys) if small else keys, on, "left_semi")
 

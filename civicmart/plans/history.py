@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicmart.config import shared_dir
+from civicmart.config import reliable_checkpoint, shared_dir
 from civicmart.operators.combine import combine_star, derive_metrics
 from civicmart.operators.indicators import FETCH_ORDER, first_version_per_key, series_records, typed_records
 from civicmart.operators.profile import ROW_ORDER, profile_candidates
@@ -91,7 +91,8 @@ def mart_history(spark: SparkSession, sources: Sources, run_times: list[dt.datet
                               PROFILE_STORE_SCHEMA, run_times)
     # Each staged view feeds both the year choice and the facts: write it once
     # to the shared checkpoint folder, which also cuts the parse lineage.
-    views = run_concurrently({"gdp": gdp.checkpoint, "rpp": rpp.checkpoint, "profile": profile.checkpoint})
+    views = run_concurrently({name: (lambda df=df: reliable_checkpoint(df))
+                              for name, df in (("gdp", gdp), ("rpp", rpp), ("profile", profile))})
     gdp, rpp, profile = views["gdp"], views["rpp"], views["profile"]
     chosen = {name: _chosen_years(spark, df, run_times, first_lag, attempts)
               for name, df in (("gdp", gdp), ("rpp", rpp), ("profile", profile))}
