@@ -421,24 +421,26 @@ def profile_year_over_year(spark, tables_dir):
 
 
 # -- the mart ----------------------------------------------------------------
-@job
-def combine_geo_star(spark, tables_dir):
-    """Dimension left-joined to the summary and every stored year of each source, stored."""
-    t = Sources.from_dir(spark, tables_dir)
-    store = _store(spark, "combine_geo_star")
+def _combined(spark, tables_dir, store: TableStore) -> DataFrame:
     from civicmart.operators.combine import combine_star
+    t = Sources.from_dir(spark, tables_dir)
     combined = combine_star(t.geo_dim, survey.survey_state_summary(t.survey_responses),
                             t.profile_store, t.gdp_store, t.rpp_store)
     return store.replace(mart.COMBINED_TABLE, combined)
 
 
+@job
+def combine_geo_star(spark, tables_dir):
+    """Dimension left-joined to the summary and every stored year of each source, stored."""
+    return _combined(spark, tables_dir, _store(spark, "combine_geo_star"))
+
+
 @job
 def derive_final_metrics(spark, tables_dir):
     """The combined table with the five derived metrics, stored as the final table."""
     from civicmart.operators.combine import derive_metrics
-    combined = combine_geo_star(spark, tables_dir)
-    store = TableStore(spark, new_run_dir(spark, "derive_final_metrics"))
-    return store.replace(mart.FINAL_TABLE, derive_metrics(combined))
+    store = _store(spark, "derive_final_metrics")
+    return store.replace(mart.FINAL_TABLE, derive_metrics(_combined(spark, tables_dir, store)))
 
 
 @job
