@@ -295,7 +295,8 @@ def append_unique_indicator_batch(spark, tables_dir):
 def upsert_latest_indicator_values(spark, tables_dir):
     """GDP store merged with every fetched record, newest value per key, written as the new table."""
     store = _store(spark, "upsert_latest_indicator_values")
-    merged = indicators.upsert_latest_values(read_table(spark, tables_dir, "gdp_store"),
+    store.create_if_absent(mart.GDP_TABLE, INDICATOR_STORE_SCHEMA, read_table(spark, tables_dir, "gdp_store"))
+    merged = indicators.upsert_latest_values(store.read(mart.GDP_TABLE, INDICATOR_STORE_SCHEMA),
                                              read_table(spark, tables_dir, "indicator_payloads"))
     return store.replace(mart.GDP_TABLE, merged)
 
