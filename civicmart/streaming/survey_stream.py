@@ -25,6 +25,7 @@ from civicmart.sinks.store import TableStore
 
 SUMMARY_TABLE = "survey_summary"
 DAILY_TABLE = "daily_interviews"
+CLOSED_DAILY_FOLDER = "daily_interviews_closed"
 
 
 def run_state_summary(deliveries: DataFrame, store: TableStore, checkpoint: str,
@@ -46,17 +47,42 @@ def late_row(allowed_days: int = 3):
     return F.col("batch_ts") > day_end + F.expr(f"INTERVAL {allowed_days} DAYS")
 
 
-def run_daily_interviews(deliveries: DataFrame, store: TableStore, checkpoint: str,
-                         allowed_days: int = 3, trigger: dict | None = None):
-    """Start the daily-count stream; returns the StreamingQuery."""
+class StreamGroup:
+    """Streaming queries started together over one source."""
+
+    def __init__(self, *queries):
+        self.queries = queries
+
+    def awaitTermination(self) -> None:
+        for query in self.queries:
+            query.awaitTermination()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
+def _on_time_rows(deliveries: DataFrame, allowed_days: int) -> DataFrame:
     # Exact copies are recognised by a SHA-256 fingerprint of the whole row,
     # so the deduplication state holds a few bytes per row, not the open text.
     fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in deliveries.columns])), 256)
     on_time = deliveries.where(~late_row(allowed_days)).select(STATE, "interview_ts", fingerprint.alias("_row"))
-    deduped = on_time.withWatermark("interview_ts", f"{allowed_days + 1} days") \
+    return on_time.withWatermark("interview_ts", f"{allowed_days + 1} days") \
         .dropDuplicates(["_row", "interview_ts"])
-    counts = deduped.groupBy(F.col(STATE).alias("res_state"),
-                             F.to_date("interview_ts").alias("interview_day")) \
+
+
+def run_daily_interviews(deliveries: DataFrame, store: TableStore, checkpoint: str,
+                         allowed_days: int = 3, trigger: dict | None = None) -> StreamGroup:
+    """Start the daily-count streams; returns both queries as a group.
+
+    ``daily_interviews`` holds the current count of every day, merged after
+    each micro-batch.  ``daily_interviews_closed`` (a Parquet folder written
+    by Spark's exactly-once file sink) receives each day once, when the
+    watermark has passed its end and no accepted row can still arrive.
+    """
+    trigger = trigger or {"availableNow": True}
+    counts = _on_time_rows(deliveries, allowed_days).groupBy(
+        F.col(STATE).alias("res_state"), F.to_date("interview_ts").alias("interview_day")) \
         .agg(F.count(F.lit(1)).alias("n"))
     schema = "res_state bigint, interview_day date, n bigint"
     if not store.exists(DAILY_TABLE):
@@ -69,6 +95,15 @@ def run_daily_interviews(deliveries: DataFrame, store: TableStore, checkpoint: s
                             & (current["interview_day"] == batch["interview_day"]), "left_anti")
         store.replace(DAILY_TABLE, kept.unionByName(batch.select("res_state", "interview_day", "n")))
 
-    writer = (counts.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(merge))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    current = (counts.writeStream.outputMode("update")
+               .option("checkpointLocation", f"{checkpoint}/current").foreachBatch(merge)
+               .trigger(**trigger).start())
+    closed_counts = _on_time_rows(deliveries, allowed_days).groupBy(
+        F.col(STATE).alias("res_state"), F.window("interview_ts", "1 day").alias("_day")) \
+        .agg(F.count(F.lit(1)).alias("n")) \
+        .select("res_state", F.to_date(F.col("_day.start")).alias("interview_day"), "n")
+    closed = (closed_counts.writeStream.outputMode("append").format("parquet")
+              .option("path", store.table_dir(CLOSED_DAILY_FOLDER))
+              .option("checkpointLocation", f"{checkpoint}/closed")
+              .trigger(**trigger).start())
+    return StreamGroup(current, closed)

@@ -22,7 +22,7 @@ DAY = dt.datetime(2020, 9, 1)
 def survey_rows():
     rows = []
     for i in range(40):
-        interview = DAY + dt.timedelta(days=i % 5, hours=3)
+        interview = DAY + dt.timedelta(days=i % 12, hours=3)
         batch = interview.replace(hour=0) + dt.timedelta(days=1, hours=2)
         rows.append((i, 1 + i % 3, 0, 5 if i % 4 else -9, 1 + i % 5, interview, batch))
     # a late delivery (six days after its interview day) and an exact copy
@@ -87,3 +87,17 @@ def test_stream_staging_equals_batch_staging(spark, scratch):
                                    spark.createDataFrame(rows, IND_SCHEMA), "gdp")
     assert sorted(store.read("gdp").collect()) == sorted(batch.collect())
     assert store.read("gdp").where(F.col("geofips") == 1000).first().datavalue == 10.0
+
+
+def test_closed_days_are_emitted_once_with_final_counts(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "tables"))
+    rows = survey_rows()
+    run_twice(spark, scratch, rows, SURVEY_SCHEMA, "batch_ts",
+              lambda s: survey_stream.run_daily_interviews(s, store, os.path.join(scratch, "ckpt")))
+    current = {(r.res_state, r.interview_day): r.n for r in store.read(survey_stream.DAILY_TABLE).collect()}
+    closed = spark.read.parquet(store.table_dir(survey_stream.CLOSED_DAILY_FOLDER)).collect()
+    keys = [(r.res_state, r.interview_day) for r in closed]
+    assert len(keys) == len(set(keys)) and keys  # each closed day once
+    assert all(current[(r.res_state, r.interview_day)] == r.n for r in closed)
+    newest = max(d for _, d in current)
+    assert all((newest - d).days >= 4 for _, d in keys)  # only days the watermark has passed
