@@ -36,12 +36,15 @@ def job(fn):
         return fn(spark, tables_dir)
     return run
 
+
+#: Moment of the point-in-time view of economic values (end of June 2023, UTC).
 POINT_IN_TIME = dt.datetime(2023, 6, 30, 23, 59, 59)
+#: First and last year of the quarterly runs replayed by the history and vintage jobs.
 SCHEDULE_YEARS = (2021, 2024)
 
 
-def _store(spark: SparkSession, job: str) -> TableStore:
-    return TableStore(spark, new_run_dir(spark, job))
+def _store(spark: SparkSession, name: str) -> TableStore:
+    return TableStore(spark, new_run_dir(spark, name))
 
 
 def _survey(spark, tables_dir):
