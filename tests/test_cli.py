@@ -18,3 +18,15 @@ def test_run_writes_parquet(spark, scratch):
     out = os.path.join(scratch, "summary")
     main(["run", "survey_state_summary", data_dir("sf0.001"), "--out", out, "--master", "local[2]"])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_mart_runs_into_a_persistent_store(spark, scratch, capsys):
+    store = os.path.join(scratch, "store")
+    for _ in range(2):  # a second run over the same store changes nothing
+        main(["mart", data_dir("sf0.001"), "--store", store, "--as-of", "2024-12-31T23:59:59",
+              "--master", "local[2]"])
+    out = capsys.readouterr().out
+    assert out.count("final table: 693 rows") == 2
+    from civicmart.sinks.store import TableStore
+    staged = TableStore(spark, store).read("gdp_staged")
+    assert staged.groupBy("geofips", "timeperiod").count().where("count > 1").count() == 0
