@@ -33,7 +33,8 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _segments(self, name: str) -> list[tuple[int, str, str]]:
+    def _segment_names(self, name: str) -> list[tuple[int, str, str]]:
+        """All segment folders of a table (committed or not), oldest first: one listing."""
         path = self._Path(self.table_dir(name))
         if not self._fs.exists(path):
             return []
@@ -41,26 +42,30 @@ class TableStore:
         for status in self._fs.listStatus(path):
             seg = status.getPath().getName()
             m = _SEGMENT.match(seg)
-            if m and self._fs.exists(self._Path(f"{self.table_dir(name)}/{seg}/_SUCCESS")):
+            if m:
                 found.append((int(m.group(1)), m.group(2), f"{self.table_dir(name)}/{seg}"))
         return sorted(found)
 
+    def _committed(self, segment_path: str) -> bool:
+        return self._fs.exists(self._Path(f"{segment_path}/_SUCCESS"))
+
     def _next_segment(self, name: str, kind: str) -> str:
-        path = self._Path(self.table_dir(name))
-        highest = 0
-        if self._fs.exists(path):
-            for status in self._fs.listStatus(path):
-                m = _SEGMENT.match(status.getPath().getName())
-                if m:
-                    highest = max(highest, int(m.group(1)))
+        segments = self._segment_names(name)
+        highest = segments[-1][0] if segments else 0
         return f"{self.table_dir(name)}/seg-{highest + 1:08d}-{kind}"
 
     def live_paths(self, name: str) -> list[str]:
-        segments = self._segments(name)
-        bases = [i for i, (_, kind, _) in enumerate(segments) if kind == "base"]
-        if not bases:
-            return []
-        return [p for _, _, p in segments[bases[-1]:]]
+        """The newest committed base and the committed appends after it.
+
+        Commit markers are checked from the newest segment backwards only as
+        far as that base, so a table with a long history costs one listing.
+        """
+        segments = self._segment_names(name)
+        for i in range(len(segments) - 1, -1, -1):
+            _, kind, path = segments[i]
+            if kind == "base" and self._committed(path):
+                return [path] + [p for _, k, p in segments[i + 1:] if k == "append" and self._committed(p)]
+        return []
 
     # -- reads ------------------------------------------------------------
     def exists(self, name: str) -> bool:
