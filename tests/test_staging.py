@@ -160,3 +160,12 @@ def test_load_quarter_follows_the_fetch_time(spark, scratch, fetched, quarter):
     pl = payloads(spark, [(1, "gdp", 1, "state", "STATE", 2023, fetched, 200, envelope([rec()]))])
     staged = stage_indicator_series(store, "gdp", pl, "gdp").first()
     assert (staged.quarter, staged.dblast_update) == (quarter, fetched)
+
+
+def test_stopped_replace_keeps_previous_table_and_its_appends(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.replace("t", stored_row(spark))
+    # a replace that stopped before Spark committed it leaves a folder without _SUCCESS
+    os.makedirs(os.path.join(scratch, "t", "seg-00000002-base"))
+    store.append("t", stored_row(spark, fips=2000))
+    assert sorted(r.geofips for r in store.read("t").collect()) == [1000, 2000]
