@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 INPUT_TABLES = (
@@ -13,8 +14,13 @@ INPUT_TABLES = (
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One input table, ``{base_dir}/{name}.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """One input table: ``{base_dir}/{name}.parquet`` (a file or folder), else a
+    Parquet folder ``{base_dir}/{name}``."""
+    base = base_dir.rstrip("/")
+    try:
+        return spark.read.parquet(f"{base}/{name}.parquet")
+    except AnalysisException:
+        return spark.read.parquet(f"{base}/{name}")
 
 
 @dataclass(frozen=True)

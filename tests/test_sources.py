@@ -124,3 +124,11 @@ def test_csv_types_inferred_with_missing_tokens(spark, scratch):
     assert dict(df.dtypes) == {"code": "bigint", "weight": "double", "answer": "string"}
     assert [tuple(r) for r in df.orderBy(F.col("weight").asc_nulls_last()).collect()] == \
         [(4, 0.2, None), (-9, 1.5, "yes"), (None, None, "no")]
+
+
+def test_tables_read_from_file_or_plain_folder(spark, scratch):
+    from civicmart.sources.tables import read_table
+    spark.createDataFrame([(1,)], "geo_id long").write.parquet(os.path.join(scratch, "geo_dim"))
+    spark.createDataFrame([(2,)], "geo_id long").write.parquet(os.path.join(scratch, "gdp_store.parquet"))
+    assert read_table(spark, scratch, "geo_dim").first().geo_id == 1
+    assert read_table(spark, scratch, "gdp_store").first().geo_id == 2
