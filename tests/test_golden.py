@@ -1,6 +1,5 @@
 """Golden rows: small hand-made inputs with known results (values invented)."""
 
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F

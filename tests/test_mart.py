@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from civicmart.config import new_run_dir
 from civicmart.plans import mart

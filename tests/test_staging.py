@@ -5,7 +5,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from civicmart.operators.staging import BatchRejected, append_unique, stage_indicator_series, stage_profile
 from civicmart.schemas import INDICATOR_KEY, INDICATOR_STORE_SCHEMA, PROFILE_STORE_SCHEMA

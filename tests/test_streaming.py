@@ -2,7 +2,6 @@
 restart from the checkpoint in between."""
 
 import datetime as dt
-import json
 import os
 
 from pyspark.sql import functions as F
