@@ -25,7 +25,7 @@ CUTS, MAX_CONDITIONS, MAX_RULES = 32, 3, 8
 #: A rule must be right about this share of the held-out documents that it rejects.
 PRECISION = 0.99
 #: Documents of average quality that each cover is thought to hold besides its own, so that small covers do not look pure.
-SUPPORT = 20
+SUPPORT = 4
 
 
 def _let(value: Column, body) -> Column:
