@@ -33,7 +33,7 @@ BLOCK = 1024
 BUCKETS = 1 << 18
 BITMAP_BITS = 512
 #: Bytes of text that one task shingles at a time.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 1 << 20
 
 
 def shingles(texts: pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.ndarray]:
