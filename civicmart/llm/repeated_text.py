@@ -7,15 +7,18 @@ with the least hash. So only places with equal anchors are compared:
 1. Neighbouring strings with one anchor form a run. Runs are sorted by anchor and content
    over the cluster. A run whose content occurs earlier is a copy as a whole. A run is
    disputed if its anchor also stands in other surroundings.
-2. Disputed runs bring their bytes. Their strings are sorted as suffixes, deep-shallow, in
-   chunks of bounded size, and equal ones lie side by side.
-3. An anchor may have more runs than a chunk holds. What is first in such a chunk is
-   compared once more by digest, so no group has to fit into one task.
+2. Disputed runs bring their bytes. A string has most of what surrounds its anchor on one
+   side, so its run is dealt by the anchor and the nearest bytes on that side, which keeps
+   common phrases in different surroundings apart. Strings of one group are sorted as
+   suffixes, deep-shallow, and equal ones lie side by side.
+3. A group may be larger than a chunk of bounded size, or go on in another task. What is
+   first in such a chunk is compared once more by digest, so no group has to fit anywhere.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +39,11 @@ CHUNK_RUNS = 200_000
 
 
 def _runs(length: int):
-    """Runs of strings with one anchor, per text: ``anchor``, ``content``, ``start``, ``count``, ``loops``."""
+    """Runs of strings with one anchor, per text: ``anchor``, ``content``, ``start``, ``count``, ``place``.
+
+    ``place`` is where the anchor lies from the run's start, or -1 if each string holds several
+    equal ones. Only in the latter case can a string occur twice within its run.
+    """
     width = length - ANCHOR + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,36 +61,46 @@ def _runs(length: int):
             high = sliding_minimum((grams & ~np.uint64(127)) | (np.uint64(127) - place), width)
             anchor = low >> np.uint64(7)
             tie = (low & np.uint64(127)) != np.uint64(127) - (high & np.uint64(127))
-            text = np.searchsorted(ends, np.arange(len(anchor)), side="right")
-            inside = np.arange(len(anchor)) + length <= ends[text]
-            change = np.ones(len(anchor), bool)
-            change[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]) | (inside[1:] != inside[:-1])
-            first = np.flatnonzero(change)
+            here = np.arange(len(anchor))
+            where = here + (((low & np.uint64(127)).astype(np.int64) - here) & 127)  # the anchor, if there is no tie
+            text = np.searchsorted(ends, here, side="right")
+            inside = here + length <= ends[text]
+            first = np.flatnonzero(_changes(anchor, text, inside, tie, np.where(tie, 0, where)))
             count = np.diff(np.append(first, len(anchor)))
-            loops = np.logical_or.reduceat(tie, first) | (count > width)  # a string may then occur twice within the run
-            keep = inside[first]
-            first, count, loops = first[keep], count[keep], loops[keep]
+            first, count = first[inside[first]], count[inside[first]]
             content = hashes.of(first, first + count - 1 + length)
-            where = pa.array(text[first])
+            rows = pa.array(text[first])
             yield pa.RecordBatch.from_arrays([
-                table["doc_id"].combine_chunks().take(where), table["version"].combine_chunks().take(where),
-                pa.array(anchor[first].astype(np.int64)), pa.array(content.view(np.int64)),
-                pa.array(first - (ends - sizes)[text[first]]), pa.array(count, pa.int32()), pa.array(loops),
-            ], names=["doc_id", "version", "anchor", "content", "start", "count", "loops"])
+                table["doc_id"].combine_chunks().take(rows), table["version"].combine_chunks().take(rows),
+                pa.array(anchor[first].astype(np.int64)), pa.array(content.view(np.int64)), pa.array(first - (ends - sizes)[text[first]]),
+                pa.array(count, pa.int32()), pa.array(np.where(tie[first], -1, where[first] - first), pa.int32()),
+            ], names=["doc_id", "version", "anchor", "content", "start", "count", "place"])
 
     return run
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], size, limit: int) -> Iterator[pa.Table]:
-    held, total = [], 0
+def _chunks(batches: Iterator[pa.RecordBatch], keys: list[str], size, limit: int) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Sorted rows in chunks of about ``limit``, cut between groups of equal ``keys`` where that is possible.
+
+    Also yields the number of each row's group, and whether the group may go on in another chunk or task.
+    """
+    def chunk(open_end: bool) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        group = np.cumsum(_changes(*(table[k].to_numpy() for k in keys))) - 1
+        return table, group, (group == 0) & open_start | (group == group[-1]) & open_end
+
+    held, open_start = [], True
     for batch in batches:
-        held.append(batch)
-        total += size(batch)
-        if total >= limit:
-            yield pa.Table.from_batches(held).combine_chunks()
-            held, total = [], 0
+        held.append(pa.Table.from_batches([batch]))
+        if sum(map(size, held)) >= limit:
+            table = pa.concat_tables(held).combine_chunks()
+            last = int(np.flatnonzero(_changes(*(table[k].to_numpy() for k in keys)))[-1])
+            held = [table.slice(last)] if last else []
+            table = table.slice(0, last) if last else table
+            yield chunk(open_end=not last)
+            open_start = not last
     if held:
-        yield pa.Table.from_batches(held).combine_chunks()
+        table = pa.concat_tables(held).combine_chunks()
+        yield chunk(open_end=True)
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
@@ -93,39 +110,47 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
     return out
 
 
-def _at_edge(anchor: np.ndarray) -> np.ndarray:
-    """Rows whose anchor may go on in a neighbouring chunk."""
-    return (anchor == anchor[0]) | (anchor == anchor[-1])
-
-
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of sorted runs, those that are copies of an earlier one and those that are disputed."""
-    for chunk in _chunks(batches, len, CHUNK_RUNS):
+    for chunk, group, goes_on in _chunks(batches, ["anchor"], len, CHUNK_RUNS):
         anchor, content, start = (chunk[c].to_numpy() for c in ("anchor", "content", "start"))
         doc = chunk["doc_id"].combine_chunks().dictionary_encode().indices.to_numpy()
         new = _changes(anchor, content)
         first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
         copy = (doc != doc[first]) | (start != start[first])
-        group = np.cumsum(_changes(anchor)) - 1
         contents = np.bincount(group, weights=new)[group]
-        disputed = ~copy & ((contents > 1) | chunk["loops"].to_numpy() | _at_edge(anchor))
+        disputed = ~copy & ((contents > 1) | (chunk["place"].to_numpy() < 0) | goes_on)
         keep = np.flatnonzero(copy | disputed)
         if len(keep):
-            out = chunk.select(["doc_id", "version", "anchor", "start", "count"]).take(keep).append_column("copy", pa.array(copy[keep]))
+            out = chunk.select(["doc_id", "version", "anchor", "start", "count", "place"]).take(keep).append_column("copy", pa.array(copy[keep]))
             yield from out.to_batches()
 
 
 def _slices(length: int):
+    """The bytes of disputed runs, divided by the side of the anchor on which most of a string lies."""
+    side = (length - ANCHOR) // 2
+
+    def parts(text: bytes, run: dict) -> Iterator[tuple]:
+        start, count, anchor = run["start"], run["count"], run["start"] + run["place"]
+        if run["place"] < 0:
+            yield run["anchor"], -1, start, count, text[start:start + count - 1 + length]
+            return
+        left = min(count, max(0, anchor - side - start))  # strings that hold ``side`` bytes before the anchor
+        if left:
+            yield run["anchor"], 2 * crc32(text[anchor - side:anchor]), start, left, text[start:start + left - 1 + length]
+        if left < count:
+            yield run["anchor"], 2 * crc32(text[anchor + ANCHOR:anchor + ANCHOR + side]) + 1, start + left, count - left, text[start + left:start + count - 1 + length]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for row in range(len(whole)):
                 batch = whole.slice(row, 1)
-                text, runs = batch["text"][0].as_py(), batch["runs"].flatten()
-                start, count = runs.field("start"), runs.field("count")
-                parts = [text[a:a + n - 1 + length] for a, n in zip(start.to_pylist(), count.to_pylist(), strict=True)]
-                here = pa.array(np.zeros(len(parts), np.int64))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(here), batch["version"].take(here), runs.field("anchor"), start, count, pa.array(parts, pa.binary())],
-                                                 names=["doc_id", "version", "anchor", "start", "count", "bytes"])
+                text = batch["text"][0].as_py()
+                columns = list(zip(*(x for r in batch["runs"][0].as_py() for x in parts(text, r)), strict=True))
+                here = pa.array(np.zeros(len(columns[0]), np.int64))
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(here), batch["version"].take(here), *map(pa.array, columns, kinds)],
+                                                 names=["doc_id", "version", "anchor", "side", "start", "count", "bytes"])
 
     return run
 
@@ -133,7 +158,11 @@ def _slices(length: int):
 def _sorted_strings(length: int):
     """Of disputed runs, the strings that occur earlier (``digest`` null) and those a neighbouring chunk may have earlier."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, lambda b: b["bytes"].nbytes, CHUNK_BYTES):
+        for chunk, group, goes_on in _chunks(batches, ["anchor", "side"], lambda t: t["bytes"].nbytes, CHUNK_BYTES):
+            compared = (np.bincount(group)[group] > 1) | (chunk["side"].to_numpy() < 0) | goes_on
+            if not compared.any():
+                continue
+            chunk, goes_on = chunk.filter(pa.array(compared)).combine_chunks(), goes_on[compared]
             buffer = np.frombuffer(b"".join(chunk["bytes"].to_pylist()), np.uint8)
             count, start = chunk["count"].to_numpy().astype(np.int64), chunk["start"].to_numpy()
             base = np.cumsum(count - 1 + length) - (count - 1 + length)
@@ -148,7 +177,7 @@ def _sorted_strings(length: int):
             first = order[np.maximum.accumulate(np.where(_changes(group), np.arange(len(group)), 0))]
             repeated = np.zeros(len(order), bool)
             repeated[order] = (doc[order] != doc[first]) | (at[order] != at[first])
-            unsure = ~repeated & _at_edge(chunk["anchor"].to_numpy())[run_of]
+            unsure = ~repeated & goes_on[run_of]
             # neighbouring strings of one run that are all repeated leave as one row
             head = _changes(run_of, repeated) | unsure
             heads = np.flatnonzero(head)
@@ -208,15 +237,15 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), text.alias("text"))
     order = ["anchor", "content", "doc_id", "start"]
     judged = staged(
-        rows.mapInArrow(_runs(length), f"doc_id {kind}, version long, anchor long, content long, start long, count int, loops boolean")
+        rows.mapInArrow(_runs(length), f"doc_id {kind}, version long, anchor long, content long, start long, count int, place int")
         .repartitionByRange(*order).sortWithinPartitions(*order)
-        .mapInArrow(_judge, f"doc_id {kind}, version long, anchor long, start long, count int, copy boolean"), "runs")
+        .mapInArrow(_judge, f"doc_id {kind}, version long, anchor long, start long, count int, place int, copy boolean"), "runs")
 
     key = ["doc_id", "version"]
-    disputed = judged.where("not copy").groupBy(*key).agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs"))
+    disputed = judged.where("not copy").groupBy(*key).agg(F.collect_list(F.struct("anchor", "start", "count", "place")).alias("runs"))
     slices = staged(rows.join(disputed, key).select(*key, "text", "runs").dropDuplicates(key)
-                    .mapInArrow(_slices(length), f"doc_id {kind}, version long, anchor long, start long, count int, bytes binary"), "disputed-runs")
-    strings = staged(slices.repartitionByRange("anchor", "doc_id", "start").sortWithinPartitions("anchor", "doc_id", "start")
+                    .mapInArrow(_slices(length), f"doc_id {kind}, version long, anchor long, side long, start long, count int, bytes binary"), "disputed-runs")
+    strings = staged(slices.repartitionByRange("anchor", "side", "doc_id", "start").sortWithinPartitions("anchor", "side", "doc_id", "start")
                      .mapInArrow(_sorted_strings(length), f"doc_id {kind}, version long, start long, count int, digest binary"), "strings")
     unsure = strings.where("digest is not null")
     earliest = unsure.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("earliest"), F.count("*").alias("n")).where("n > 1")
