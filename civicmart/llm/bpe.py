@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from civicmart.llm.tokens import ChunkEncoder
 
 #: Characters in a leaf; texts up to this length are encoded in one piece.
-LEAF = 32_768
+LEAF = 65_536
 #: Characters on either side of a join that the first window takes.
 WINDOW = 32
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from civicmart.config import new_run_dir
@@ -30,7 +32,7 @@ def batches_by_bytes(batches: Iterator[pa.RecordBatch], column: str, limit: int)
     size = 0
     for batch in batches:
         start = 0
-        lengths = pa.compute.fill_null(pa.compute.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         for row, length in enumerate(lengths):
             if size and size + length > limit:
                 held.append(batch.slice(start, row - start))
@@ -40,3 +42,34 @@ def batches_by_bytes(batches: Iterator[pa.RecordBatch], column: str, limit: int)
         held.append(batch.slice(start))
     if held:
         yield pa.Table.from_batches(held)
+
+
+def sorted_chunks(batches: Iterator[pa.RecordBatch], keys: list[str], size, limit: int) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Sorted rows in chunks of about ``limit``, cut between groups of equal ``keys`` where that is possible.
+
+    Also yields the number of each row's group, and whether the group may go on in another chunk or task.
+    """
+    def chunk(open_end: bool) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        group = np.cumsum(changes(*(table[k].to_numpy() for k in keys))) - 1
+        return table, group, (group == 0) & open_start | (group == group[-1]) & open_end
+
+    held, open_start = [], True
+    for batch in batches:
+        held.append(pa.Table.from_batches([batch]))
+        if sum(map(size, held)) >= limit:
+            table = pa.concat_tables(held).combinesorted_chunks()
+            last = int(np.flatnonzero(changes(*(table[k].to_numpy() for k in keys)))[-1])
+            held = [table.slice(last)] if last else []
+            table = table.slice(0, last) if last else table
+            yield chunk(open_end=not last)
+            open_start = not last
+    if held:
+        table = pa.concat_tables(held).combinesorted_chunks()
+        yield chunk(open_end=True)
+
+
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before, in sorted columns."""
+    out = np.ones(len(columns[0]), bool)
+    out[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return out

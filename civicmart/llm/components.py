@@ -19,10 +19,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("root", F.col("node"))
     while not links.isEmpty():
         parents = staged(links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent")), "parents")
-        labels = staged(_moved(labels, parents, "root"), "labels")
+        labels = _moved(labels, parents, "root")
         links = _moved(_moved(links, parents, "a"), parents, "b")
         links = staged(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
-    return labels
+    return staged(labels, "labels")
 
 
 def _moved(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:

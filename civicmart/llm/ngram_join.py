@@ -7,10 +7,12 @@ incidence matrix with its transpose. Only parts of that product are computed:
 2. Two sets of the required similarity share one of their rarest n-grams. How many of
    those count follows from the set's size. Each such n-gram held by several classes is
    a column; its classes are dealt into blocks of bounded size.
-3. Bounds from the sizes and from parity bitmaps discard the classes of a pair of blocks
-   that cannot be similar enough to any other one there.
-4. The rest bring their whole sets, and the overlaps of a pair of blocks are counted by
-   multiplying them. A spanning forest of the links leaves the task, not every link.
+3. Bounds from the sizes, and from how many n-grams two sets have in each region of the
+   hash space, discard pairs that cannot be similar enough. What is left of a pair of
+   blocks falls into clusters. Copies meet in many columns, but in equal clusters, and
+   each of those is kept once.
+4. The members of a cluster bring their whole sets, and their overlaps are counted by
+   multiplying the incidence matrix. A spanning forest of the links leaves the task.
 """
 
 from __future__ import annotations
@@ -18,12 +20,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.llm.common import batches_by_bytes, staged
+from civicmart.llm.common import batches_by_bytes, changes, sorted_chunks, staged
 from civicmart.llm.components import connected_components
 from civicmart.llm.hashing import SubstringHashes, mix
 
@@ -31,7 +32,10 @@ from civicmart.llm.hashing import SubstringHashes, mix
 BLOCK = 1024
 #: Buckets of the frequency sketch that orders n-grams; a bound on what is broadcast.
 BUCKETS = 1 << 18
-BITMAP_BITS = 512
+#: Regions of the hash space in which the n-grams of a set are counted.
+REGIONS = 256
+#: Rows that are compared at a time; a pair of blocks stays together.
+ROWS = 20_000
 #: Bytes of text that one task shingles at a time.
 TEXT_BYTES = 1 << 20
 
@@ -81,7 +85,7 @@ def _frequent(docs: DataFrame, n: int) -> np.ndarray:
 
     The order of n-grams that follows from it decides how fast the join is, never its result.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for table in batches_by_bytes(batches, "text", TEXT_BYTES):
             total += np.bincount((shingles(table["text"], n)[1] >> np.uint64(46)).astype(np.int64), minlength=BUCKETS)
@@ -96,7 +100,7 @@ def _frequent(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, n: int, percent: int, frequent) -> DataFrame:
-    """Per document: ``size``, ``node`` (a digest of its set), ``prefix`` (its rarest n-grams) and ``bitmap``."""
+    """Per document: ``size``, ``node`` (a digest of its set), ``prefix`` (its rarest n-grams) and ``regions``."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,87 +112,91 @@ def _profiles(docs: DataFrame, n: int, percent: int, frequent) -> DataFrame:
             rank = np.arange(len(rows)) - (np.cumsum(size) - size)[rows]
             keep = rank < (size - -(-percent * size // 100) + 1)[rows]
             prefix, lengths = value[order][keep].view(np.int64), np.bincount(rows[keep], minlength=count)
-            bitmap = []
-            for start in range(0, count, 4096):
-                part = (rows >= start) & (rows < start + 4096)
-                bits = np.bincount((rows[part] - start) * BITMAP_BITS + (value[part] & np.uint64(BITMAP_BITS - 1)).astype(np.int64), minlength=min(4096, count - start) * BITMAP_BITS)
-                bitmap += map(bytes, np.packbits((bits & 1).astype(np.uint8).reshape(-1, BITMAP_BITS), axis=1))
+            regions = np.bincount(rows * REGIONS + (value & np.uint64(REGIONS - 1)).astype(np.int64), minlength=count * REGIONS)
+            regions = regions.astype(np.uint8).reshape(count, REGIONS)  # modulo 256
             yield pa.RecordBatch.from_arrays([
                 table["doc_id"].combine_chunks(), pa.array(size), digests(rows, value, count),
-                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(prefix)), pa.array(bitmap, pa.binary()),
-            ], names=["doc_id", "size", "node", "prefix", "bitmap"])
+                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(prefix)), pa.array(map(bytes, regions), pa.binary()),
+            ], names=["doc_id", "size", "node", "prefix", "regions"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, size long, node binary, prefix array<long>, bitmap binary")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, size long, node binary, prefix array<long>, regions binary")
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-    """Rows of equal ``gram``, ``low`` and ``high``, from batches sorted by them."""
-    held = None
-    for batch in batches:
-        frame = batch.to_pandas()
-        if held is not None:
-            frame = pd.concat([held, frame], ignore_index=True)
-        keys = frame[["gram", "low", "high"]].to_numpy()
-        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-        for a, b in zip([0, *cuts], cuts, strict=False):
-            if b - a > 1:
-                yield frame.iloc[a:b]
-        held = frame.iloc[cuts[-1] if len(cuts) else 0:]
-    if held is not None and len(held) > 1:
-        yield held
-
-
-def _plausible(percent: int):
-    """Keeps the rows of each pair of blocks that the bounds allow to have a partner there."""
-    ones = np.array([bin(x).count("1") for x in range(256)], np.uint8)
-
+def _clusters(percent: int):
+    """Clusters of classes that the bounds allow to be similar, for each pair of blocks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches):
-            size = group["size"].to_numpy()
-            bits = np.frombuffer(b"".join(group["bitmap"]), np.uint8).reshape(len(group), -1)
-            keep = np.zeros(len(group), bool)
-            for k in range(len(group)):
-                near = np.flatnonzero((100 * np.minimum(size, size[k]) >= percent * np.maximum(size, size[k])) & (np.arange(len(group)) != k))
-                differ = ones[bits[near] ^ bits[k]].sum(axis=1, dtype=np.int64)  # at most what one set has and the other lacks
-                keep[k] = ((100 + percent) * differ <= (100 - percent) * (size[near] + size[k])).any()
-            if keep.any():
-                yield pa.RecordBatch.from_pandas(group.loc[keep, ["gram", "low", "high", "node", "doc_id"]], preserve_index=False)
+        for chunk, group, _ in sorted_chunks(batches, ["gram", "low", "high"], len, ROWS):
+            size = chunk["size"].to_numpy()
+            counts = np.frombuffer(b"".join(chunk["regions"].to_pylist()), np.uint8).reshape(len(chunk), REGIONS)
+            cluster, links = np.arange(len(chunk)), []
+            for apart in range(1, int(np.bincount(group).max())):
+                a = np.flatnonzero(group[apart:] == group[:-apart])
+                a = a[100 * np.minimum(size[a], size[a + apart]) >= percent * np.maximum(size[a], size[a + apart])]
+                differ = counts[a] - counts[a + apart]  # modulo 256
+                differ = np.minimum(differ, -differ).sum(axis=1, dtype=np.int64)  # at most what one set has and the other lacks
+                a = a[(100 + percent) * differ <= (100 - percent) * (size[a] + size[a + apart])]
+                if len(a):
+                    links.append(np.stack([a, a + apart]))
+            if not links:
+                continue
+            a, b = np.concatenate(links, axis=1)
+            while (cluster[a] != cluster[b]).any():
+                least = np.minimum(cluster[a], cluster[b])
+                np.minimum.at(cluster, a, least)
+                np.minimum.at(cluster, b, least)
+            nodes = np.frombuffer(b"".join(chunk["node"].to_pylist()), np.uint64).reshape(-1, 2)[:, 0]
+            name = np.zeros(len(chunk), np.uint64)  # equal clusters get equal names
+            np.add.at(name, cluster, mix(nodes))
+            keep = np.unique(np.concatenate([a, b]))
+            yield from (chunk.select(["node", "doc_id"]).take(keep).append_column("cluster", pa.array(name[cluster[keep]].view(np.int64)))
+                        .combine_chunks().to_batches())
 
     return run
 
 
+def _forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between sets that are similar enough: a tree for each connected group."""
+    size = np.array([len(s) for s in sets])
+    _, column = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), size)
+    shared = np.bincount(column) > 1  # n-grams of one row add to no overlap
+    column = np.where(shared, np.cumsum(shared) - 1, -1)[column]
+    overlap = np.zeros((len(sets), len(sets)))
+    width = min(4096, int(shared.sum()))
+    for start in range(0, int(shared.sum()), 4096):  # blocks of columns, so memory is bounded
+        here = (column >= start) & (column < start + width)
+        part = np.zeros((len(sets), width), np.float32)
+        part[row[here], column[here] - start] = 1
+        overlap += part @ part.T
+    overlap = overlap.astype(np.int64)
+    linked = 100 * overlap >= percent * (size[:, None] + size - overlap)
+    seen, edges = np.zeros(len(sets), bool), []
+    for root in range(len(sets)):
+        todo = [] if seen[root] else [root]
+        seen[root] = True
+        while todo:
+            at = todo.pop()
+            new = np.flatnonzero(linked[at] & ~seen)
+            seen[new] = True
+            edges += [(at, k) for k in new]
+            todo += list(new)
+    return edges
+
+
 def _links(percent: int):
-    """Multiplies each pair of blocks and yields a spanning forest of the links found."""
+    """Links within each cluster, from rows sorted by it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches):
-            sets = [np.asarray(s, np.int64) for s in group["shingles"]]
-            size = np.array([len(s) for s in sets])
-            grams, column = np.unique(np.concatenate(sets), return_inverse=True)
-            row = np.repeat(np.arange(len(sets)), size)
-            shared = np.bincount(column) > 1  # n-grams of one row add to no overlap
-            column = np.where(shared, np.cumsum(shared) - 1, -1)[column]
-            overlap = np.zeros((len(sets), len(sets)))
-            for start in range(0, int(shared.sum()), 4096):  # blocks of columns, so memory is bounded
-                here = (column >= start) & (column < start + 4096)
-                part = np.zeros((len(sets), 4096), np.float32)
-                part[row[here], column[here] - start] = 1
-                overlap += part @ part.T
-            overlap = overlap.astype(np.int64)
-            linked = 100 * overlap >= percent * (size[:, None] + size - overlap)
-            seen, nodes, edges = np.zeros(len(sets), bool), list(group["node"]), []
-            for root in range(len(sets)):
-                if seen[root]:
-                    continue
-                seen[root], todo = True, [root]
-                while todo:
-                    at = todo.pop()
-                    new = np.flatnonzero(linked[at] & ~seen)
-                    seen[new] = True
-                    edges += [(nodes[at], nodes[k]) for k in new]
-                    todo += list(new)
+        for chunk, group, _ in sorted_chunks(batches, ["cluster"], lambda t: t["shingles"].nbytes, TEXT_BYTES):
+            flat = chunk["shingles"].combine_chunks()
+            ends, values, nodes = flat.offsets.to_numpy(), flat.values.to_numpy(), chunk["node"].to_pylist()
+            starts = np.flatnonzero(changes(group))
+            edges = []
+            for a, b in zip(starts, np.append(starts[1:], len(group)), strict=True):
+                if b - a > 1:
+                    edges += [(nodes[a + x], nodes[a + y]) for x, y in _forest([values[ends[k]:ends[k + 1]] for k in range(a, b)], percent)]
             if edges:
-                a, b = zip(*edges, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], names=["a", "b"])
+                x, y = zip(*edges, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()), pa.array(y, pa.binary())], names=["a", "b"])
 
     return run
 
@@ -212,11 +220,11 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     dealt = (postings.join(columns, "gram").withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("gram", "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-             .join(members.select("node", "doc_id", "size", "bitmap"), "node"))
+             .join(members.select("node", "doc_id", "size", "regions"), "node"))
     keys = ["gram", "low", "high"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    plausible = staged(dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
-        _plausible(percent), f"gram long, low int, high int, node binary, doc_id {kind}"), "ngram-plausible")
+    clusters = staged(dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
+        _clusters(percent), f"node binary, doc_id {kind}, cluster long").dropDuplicates(["cluster", "node"]), "ngram-clusters")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in batches_by_bytes(batches, "text", TEXT_BYTES):
@@ -224,9 +232,9 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
             ends = np.append(0, np.cumsum(np.bincount(rows, minlength=len(table))))
             yield pa.RecordBatch.from_arrays([digests(rows, value, len(table)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(value.view(np.int64)))], names=["node", "shingles"])
 
-    wanted = docs.select("doc_id", "text").join(plausible.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = docs.select("doc_id", "text").join(clusters.select("doc_id").distinct(), "doc_id", "left_semi")
     candidates = wanted.mapInArrow(sets, "node binary, shingles array<long>").dropDuplicates(["node"])
-    links = (plausible.drop("doc_id").join(candidates, "node").repartition(*keys).sortWithinPartitions(*keys)
+    links = (clusters.drop("doc_id").join(candidates, "node").repartition("cluster").sortWithinPartitions("cluster")
              .mapInArrow(_links(percent), "a binary, b binary"))
     roots = connected_components(links)
     grouped = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

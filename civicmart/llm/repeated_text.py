@@ -22,10 +22,11 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.llm.common import batches_by_bytes, staged
+from civicmart.llm.common import batches_by_bytes, changes, sorted_chunks, staged
 from civicmart.llm.hashing import BASES, SubstringHashes, sliding_minimum
 from civicmart.llm.suffix_sort import sort_suffixes
 
@@ -48,10 +49,10 @@ def _runs(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in batches_by_bytes(batches, "text", TEXT_BYTES):
-            table = table.filter(pa.compute.greater_equal(pa.compute.binary_length(table["text"]), length))
+            table = table.filter(pc.greater_equal(pc.binary_length(table["text"]), length))
             if not len(table):
                 continue
-            sizes = pa.compute.binary_length(table["text"]).to_numpy()
+            sizes = pc.binary_length(table["text"]).to_numpy()
             buffer = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8)
             ends = np.cumsum(sizes, dtype=np.int64)
             hashes = SubstringHashes(buffer)
@@ -65,13 +66,13 @@ def _runs(length: int):
             where = here + (((low & np.uint64(127)).astype(np.int64) - here) & 127)  # the anchor, if there is no tie
             text = np.searchsorted(ends, here, side="right")
             inside = here + length <= ends[text]
-            first = np.flatnonzero(_changes(anchor, text, inside, tie, np.where(tie, 0, where)))
+            first = np.flatnonzero(changes(anchor, text, inside, tie, np.where(tie, 0, where)))
             count = np.diff(np.append(first, len(anchor)))
             first, count = first[inside[first]], count[inside[first]]
             content = hashes.of(first, first + count - 1 + length)
             rows = pa.array(text[first])
             yield pa.RecordBatch.from_arrays([
-                table["doc_id"].combine_chunks().take(rows), table["version"].combine_chunks().take(rows),
+                table["doc_id"].combinesorted_chunks().take(rows), table["version"].combinesorted_chunks().take(rows),
                 pa.array(anchor[first].astype(np.int64)), pa.array(content.view(np.int64)), pa.array(first - (ends - sizes)[text[first]]),
                 pa.array(count, pa.int32()), pa.array(np.where(tie[first], -1, where[first] - first), pa.int32()),
             ], names=["doc_id", "version", "anchor", "content", "start", "count", "place"])
@@ -79,43 +80,12 @@ def _runs(length: int):
     return run
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], keys: list[str], size, limit: int) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
-    """Sorted rows in chunks of about ``limit``, cut between groups of equal ``keys`` where that is possible.
-
-    Also yields the number of each row's group, and whether the group may go on in another chunk or task.
-    """
-    def chunk(open_end: bool) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-        group = np.cumsum(_changes(*(table[k].to_numpy() for k in keys))) - 1
-        return table, group, (group == 0) & open_start | (group == group[-1]) & open_end
-
-    held, open_start = [], True
-    for batch in batches:
-        held.append(pa.Table.from_batches([batch]))
-        if sum(map(size, held)) >= limit:
-            table = pa.concat_tables(held).combine_chunks()
-            last = int(np.flatnonzero(_changes(*(table[k].to_numpy() for k in keys)))[-1])
-            held = [table.slice(last)] if last else []
-            table = table.slice(0, last) if last else table
-            yield chunk(open_end=not last)
-            open_start = not last
-    if held:
-        table = pa.concat_tables(held).combine_chunks()
-        yield chunk(open_end=True)
-
-
-def _changes(*columns: np.ndarray) -> np.ndarray:
-    """Where a row differs from the one before, in sorted columns."""
-    out = np.ones(len(columns[0]), bool)
-    out[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
-    return out
-
-
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of sorted runs, those that are copies of an earlier one and those that are disputed."""
-    for chunk, group, goes_on in _chunks(batches, ["anchor"], len, CHUNK_RUNS):
+    for chunk, group, goes_on in sorted_chunks(batches, ["anchor"], len, CHUNK_RUNS):
         anchor, content, start = (chunk[c].to_numpy() for c in ("anchor", "content", "start"))
-        doc = chunk["doc_id"].combine_chunks().dictionary_encode().indices.to_numpy()
-        new = _changes(anchor, content)
+        doc = chunk["doc_id"].combinesorted_chunks().dictionary_encode().indices.to_numpy()
+        new = changes(anchor, content)
         first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
         copy = (doc != doc[first]) | (start != start[first])
         contents = np.bincount(group, weights=new)[group]
@@ -158,28 +128,28 @@ def _slices(length: int):
 def _sorted_strings(length: int):
     """Of disputed runs, the strings that occur earlier (``digest`` null) and those a neighbouring chunk may have earlier."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, group, goes_on in _chunks(batches, ["anchor", "side"], lambda t: t["bytes"].nbytes, CHUNK_BYTES):
+        for chunk, group, goes_on in sorted_chunks(batches, ["anchor", "side"], lambda t: t["bytes"].nbytes, CHUNK_BYTES):
             compared = (np.bincount(group)[group] > 1) | (chunk["side"].to_numpy() < 0) | goes_on
             if not compared.any():
                 continue
-            chunk, goes_on = chunk.filter(pa.array(compared)).combine_chunks(), goes_on[compared]
+            chunk, goes_on = chunk.filter(pa.array(compared)).combinesorted_chunks(), goes_on[compared]
             buffer = np.frombuffer(b"".join(chunk["bytes"].to_pylist()), np.uint8)
             count, start = chunk["count"].to_numpy().astype(np.int64), chunk["start"].to_numpy()
             base = np.cumsum(count - 1 + length) - (count - 1 + length)
             run_of = np.repeat(np.arange(len(count)), count)
             within = np.arange(len(run_of)) - np.repeat(np.cumsum(count) - count, count)
             order, group = sort_suffixes(buffer, base[run_of] + within, length)
-            docs = chunk["doc_id"].combine_chunks().dictionary_encode()
+            docs = chunk["doc_id"].combinesorted_chunks().dictionary_encode()
             rank = np.argsort(np.argsort(docs.dictionary.to_numpy(zero_copy_only=False)))[docs.indices.to_numpy()]  # of the ids, in their own order
             doc, at = rank[run_of], start[run_of] + within
             by = np.lexsort((at[order], doc[order], group))
             order, group = order[by], group[by]
-            first = order[np.maximum.accumulate(np.where(_changes(group), np.arange(len(group)), 0))]
+            first = order[np.maximum.accumulate(np.where(changes(group), np.arange(len(group)), 0))]
             repeated = np.zeros(len(order), bool)
             repeated[order] = (doc[order] != doc[first]) | (at[order] != at[first])
             unsure = ~repeated & goes_on[run_of]
             # neighbouring strings of one run that are all repeated leave as one row
-            head = _changes(run_of, repeated) | unsure
+            head = changes(run_of, repeated) | unsure
             heads = np.flatnonzero(head)
             sizes = np.diff(np.append(heads, len(head)))
             keep = (repeated | unsure)[heads]
@@ -189,9 +159,9 @@ def _sorted_strings(length: int):
             begin = base[run_of[heads]] + within[heads]
             digests = [SubstringHashes(buffer, b).of(begin, begin + length) for b in BASES]
             digest = pa.array(map(bytes, np.stack(digests, axis=1)), pa.binary())
-            digest = pa.compute.if_else(pa.array(unsure[heads]), digest, pa.scalar(None, pa.binary()))
+            digest = pc.if_else(pa.array(unsure[heads]), digest, pa.scalar(None, pa.binary()))
             rows = pa.array(run_of[heads])
-            yield pa.RecordBatch.from_arrays([chunk["doc_id"].combine_chunks().take(rows), chunk["version"].combine_chunks().take(rows),
+            yield pa.RecordBatch.from_arrays([chunk["doc_id"].combinesorted_chunks().take(rows), chunk["version"].combinesorted_chunks().take(rows),
                                               pa.array(at[heads]), pa.array(sizes, pa.int32()), digest], names=["doc_id", "version", "start", "count", "digest"])
 
     return run
