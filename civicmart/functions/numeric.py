@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-DIGITS_TEXT = r"^[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DIGITS_TEXT = r"^[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def ratio_half_up(numerator: Column, denominator: Column, places: int = 2,
@@ -19,10 +19,10 @@ def ratio_half_up(numerator: Column, denominator: Column, places: int = 2,
     just below a tie up onto it.  Null when the denominator is 0 or null.
     """
     unit = 10 ** places
-    num = numerator.cast("decimal(38,0)")
-    den = denominator.cast("decimal(38,0)")
-    # floor((2 * unit * n + d) / (2 * d)) is round-half-up of unit * n / d.
-    scaled = F.floor((num * F.lit(2 * unit) + den) / (den * F.lit(2)))
+    num = numerator.cast("decimal(28,0)")
+    den = F.nullif(denominator.cast("decimal(28,0)"), F.lit(0))
+    # (2 * unit * n + d) div (2 * d) is round-half-up of unit * n / d.
+    scaled = F.call_function("div", num * F.lit(2 * unit) + den, den * F.lit(2))
     value = scaled.cast("decimal(38,0)") / F.lit(unit)
     return F.when(den != 0, value.cast(f"decimal({precision},{places})"))
 
@@ -40,10 +40,10 @@ def round_half_even_scaled(value: Column, places: int = 2) -> Column:
 
 
 def trunc_to_long(value: Column) -> Column:
-    """Drop the fraction toward zero; NaN and infinity become null."""
+    """Drop the fraction toward zero; NaN and what no long can hold become null."""
     v = value.cast("double")
-    finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(9.2e18))
-    return F.when(finite, v.cast("long"))
+    in_range = ~F.isnan(v) & (v >= F.lit(-2.0 ** 63)) & (v < F.lit(2.0 ** 63))
+    return F.when(in_range, v.cast("long"))
 
 
 def integer_text_to(value: Column, type_name: str = "int") -> Column:

@@ -18,7 +18,7 @@ from civicmart.config import new_run_dir
 from civicmart.operators import geo, indicators, payloads, profile, survey
 from civicmart.operators.staging import BatchRejected, append_unique, stage_indicator_series, stage_profile
 from civicmart.plans import analysis, history, mart
-from civicmart.schemas import INDICATOR_KEY, INDICATOR_STORE_SCHEMA
+from civicmart.schemas import INDICATOR_KEY, INDICATOR_STORE_SCHEMA, PROFILE_VARIABLES
 from civicmart.sinks.store import TableStore
 from civicmart.sources.payloads import flatten_indicator_envelopes as _flatten_envelopes
 from civicmart.sources.payloads import flatten_profile_matrices as _flatten_matrices
@@ -194,6 +194,12 @@ def quarantine_bad_profile_cells(spark, tables_dir):
 
 
 @job
+def select_profile_variables(spark, tables_dir):
+    """Seven variables of the yearly state profiles of 2018 to 2023, a row per place and variable."""
+    return payloads.select_profile_variables(
+        read_table(spark, tables_dir, "profile_payloads"), "acs1", "profile", "state", 2018, 2023, list(PROFILE_VARIABLES) + ["NAME"])
+
+
 def select_indicator_slice(spark, tables_dir):
     """Payloads of one series, table, line, level and year range."""
     return payloads.select_indicator_slice(read_table(spark, tables_dir, "indicator_payloads"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.functions.numeric import round_half_even_scaled, safe_div, trunc_to_long
+from civicmart.operators.joins import BROADCAST_ROW_LIMIT
 from civicmart.schemas import PROFILE_COUNTS
 
 COMBINED_MEASURES = [
@@ -39,11 +40,19 @@ def combine_star(geo_dim: DataFrame, summary: DataFrame, profile: DataFrame,
     ``extra_keys`` (such as a run id present on the dimension and on every
     fact) are added to each join condition.
 
-    The facts are reduced (per state, per place-year) before the joins, and
-    the dimension is the preserved side, so Spark broadcasts whichever fact
-    side its size estimate allows and shuffles the rest.
+    The facts are reduced (per state, per place-year) before the joins.  The
+    dimension is the preserved side, which Spark cannot broadcast, so facts
+    of places it lacks are dropped first where they are read: its keys are
+    counted and, when few, broadcast for that.
     """
     keys = list(extra_keys or [])
+    few = geo_dim.count() <= BROADCAST_ROW_LIMIT
+
+    def known(facts: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
+        places = geo_dim.select(*keys, F.col(dim_key).alias(fact_key)).distinct()
+        return facts.join(F.broadcast(places) if few else places, [*keys, fact_key], "left_semi")
+
+    profile, gdp, rpp = known(profile, "geo_id", "geo_id"), known(gdp, "geofips", "geo_fips"), known(rpp, "geofips", "geo_fips")
     s = summary.select(*keys, F.col("res_state").alias("_s_geo"), "avg_trust_in_gov",
                        "perct_trust_in_gov", F.col("timeperiod").alias("anes_timeperiod"))
     p = profile.select(*keys, F.col("geo_id").alias("_p_geo"), *PROFILE_COUNTS,

@@ -31,35 +31,25 @@ def geo_dim_integrity(geo_dim: DataFrame) -> DataFrame:
     return flagged.select("geo_id", "geo_fips", problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
-def geo_ancestry_closure(geo_dim: DataFrame, max_depth: int | None = None) -> DataFrame:
+def geo_ancestry_closure(geo_dim: DataFrame) -> DataFrame:
     """Every (geo_id, ancestor_id, depth) reached by following parent links.
 
     A walk stops at a null parent, at a parent missing from the dimension
-    (which is still reached) or before a geo_id would repeat.  Each step is a
-    join with the dimension's parent links; the loop runs once per level of
-    the hierarchy, not per row.
+    (which is still reached) or before a geo_id would repeat.  Each round
+    joins the pairs found so far with themselves and so doubles the depth
+    reached, until no new pair appears; a hierarchy may be of any depth.
     """
-    links = geo_dim.select(F.col("geo_id").alias("_node"), F.col("parent_geo_id").alias("_parent"))
-    known = geo_dim.select(F.col("geo_id").alias("_node")).distinct()
-    frontier = geo_dim.where(F.col("parent_geo_id").isNotNull()
-                             & (F.col("parent_geo_id") != F.col("geo_id"))).select(
-        "geo_id", F.col("parent_geo_id").alias("ancestor_id"), F.lit(1).alias("depth"),
-        F.array(F.col("geo_id"), F.col("parent_geo_id")).alias("_path"))
-    found = frontier.select("geo_id", "ancestor_id", "depth")
-    limit = max_depth if max_depth is not None else 64
-    for depth in range(2, limit + 1):
-        step = frontier.join(known, frontier["ancestor_id"] == known["_node"], "left_semi") \
-            .join(links, F.col("ancestor_id") == F.col("_node")) \
-            .where(F.col("_parent").isNotNull() & ~F.array_contains(F.col("_path"), F.col("_parent"))) \
-            .select("geo_id", F.col("_parent").alias("ancestor_id"), (F.col("depth") + 1).alias("depth"),
-                    F.concat(F.col("_path"), F.array(F.col("_parent"))).alias("_path"))
-        if depth % 8 == 0:
-            step = reliable_checkpoint(step)  # cut the lineage of deep hierarchies
-        if step.isEmpty():
-            break
-        found = found.unionByName(step.select("geo_id", "ancestor_id", "depth"))
-        frontier = step
-    return found.withColumn("depth", F.col("depth").cast("int"))
+    pairs = reliable_checkpoint(
+        geo_dim.where(F.col("parent_geo_id") != F.col("geo_id"))
+        .select("geo_id", F.col("parent_geo_id").alias("ancestor_id"), F.lit(1).alias("depth")).distinct())
+    count = 0
+    while (found := pairs.count()) > count:
+        count = found
+        above = pairs.select(F.col("geo_id").alias("ancestor_id"), F.col("ancestor_id").alias("_above"), F.col("depth").alias("_more"))
+        longer = pairs.join(above, "ancestor_id").where(F.col("geo_id") != F.col("_above")) \
+            .select("geo_id", F.col("_above").alias("ancestor_id"), (F.col("depth") + F.col("_more")).alias("depth"))
+        pairs = reliable_checkpoint(pairs.unionByName(longer).groupBy("geo_id", "ancestor_id").agg(F.min("depth").alias("depth")))
+    return pairs
 
 
 def unmatched_fact_keys(geo_dim: DataFrame, survey: DataFrame, profile: DataFrame,

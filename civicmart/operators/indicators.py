@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicmart.functions.instants import instant
 from civicmart.functions.numeric import DIGITS_TEXT, INTEGER_TEXT, decimal_text_to_double, safe_div
 from civicmart.functions.text import strip_white_space
 from civicmart.schemas import INDICATOR_STORE_SCHEMA
@@ -68,7 +69,7 @@ def series_records(payloads: DataFrame, series: str, line_code: int = 1,
     """Flattened text records of one series and line, fetched at or before as_of."""
     chosen = payloads.where((F.col("series") == series) & (F.col("line_code") == line_code))
     if as_of is not None:
-        chosen = chosen.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp"))
+        chosen = chosen.where(F.col("fetched_at") <= instant(as_of))
     return flatten_indicator_envelopes(chosen)
 
 
@@ -121,7 +122,7 @@ def indicator_vintage_revisions(payloads: DataFrame) -> DataFrame:
 def indicator_value_as_of(payloads: DataFrame, as_of) -> DataFrame:
     """Values known at ``as_of``: the newest valid line-1 record per series and key."""
     chosen = payloads.where((F.col("line_code") == 1)
-                            & (F.col("fetched_at") <= F.lit(as_of).cast("timestamp")))
+                            & (F.col("fetched_at") <= instant(as_of)))
     typed = typed_records(flatten_indicator_envelopes(chosen))
     latest = first_version_per_key(
         typed, ["series", "geofips", "timeperiod"], FETCH_ORDER,

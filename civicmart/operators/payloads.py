@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicmart.sources.payloads import INDICATOR_RECORDS_CTE, PROFILE_ROWS_CTE, parse_indicator_envelope, profile_body_state
+from civicmart.functions.instants import instant, utc
+from civicmart.sources.payloads import (INDICATOR_RECORDS_CTE, PROFILE_ROWS_CTE, flatten_profile_matrices, parse_indicator_envelope,
+                                        parse_profile_matrix, profile_body_state)
 
 
 def select_indicator_slice(payloads: DataFrame, series: str, table_code: str, line_code: int,
@@ -22,12 +24,27 @@ def select_indicator_slice(payloads: DataFrame, series: str, table_code: str, li
         & F.col("request_year").between(first_year, last_year))
 
 
+def select_profile_variables(payloads: DataFrame, dataset: str, table_code: str, geo_level: str,
+                             first_year: int, last_year: int, variables: list[str]) -> DataFrame:
+    """Chosen variables of one profile dataset, level and year range, a row per place and variable.
+
+    A variable is found by its name in each body's header; one that a header lacks gives no row there.
+    """
+    chosen = payloads.where((F.col("dataset") == dataset) & (F.col("table_code") == table_code)
+                            & (F.col("geo_level") == geo_level) & F.col("request_year").between(first_year, last_year))
+    names = F.array_intersect("header", F.array(*map(F.lit, variables)))
+    rows = flatten_profile_matrices(chosen, keep_cells=True)
+    return rows.select("payload_id", "row_num", F.explode(names).alias("variable"), "request_year", "fetched_at", "header", "cells").select(
+        "payload_id", "row_num", "variable", "request_year", "fetched_at",
+        F.try_element_at("cells", F.array_position("header", F.col("variable")).cast("int")).alias("value"))
+
+
 def payload_fetch_audit(indicator_payloads: DataFrame, profile_payloads: DataFrame) -> DataFrame:
     """Per source, series, level and requested year: fetches with data, without
     data, failed, and the number of records received."""
     ind = parse_indicator_envelope(indicator_payloads).select(
         F.lit("indicator").alias("source"), "series", "geo_level", "request_year", "http_status",
-        "body_state", F.size("envelope.BEAAPI.Results.Data").alias("_n"))
+        "body_state", F.size("records").alias("_n"))
     prof = profile_body_state(profile_payloads).select(
         F.lit("profile").alias("source"), F.col("dataset").alias("series"), "geo_level", "request_year",
         "http_status", "body_state", (F.size("matrix") - 1).alias("_n"))
@@ -44,24 +61,18 @@ def payload_fetch_audit(indicator_payloads: DataFrame, profile_payloads: DataFra
     )
 
 
-_RECORDS_AS_MAPS = T.StructType([T.StructField("BEAAPI", T.StructType([T.StructField("Results", T.StructType([
-    T.StructField("Data", T.ArrayType(T.MapType(T.StringType(), T.StringType())))]))]))])
-
-
 def payload_duplicate_records(indicator_payloads: DataFrame, profile_payloads: DataFrame) -> DataFrame:
     """Payloads whose body repeats a record, with record and repeat counts.
 
     Indicator records are compared as sorted field lists (field order
     ignored); profile rows as arrays of cells.
     """
-    recs = F.from_json("body", _RECORDS_AS_MAPS)["BEAAPI"]["Results"]["Data"]
-    canon = F.transform(recs, lambda m: F.array_sort(F.map_entries(m)))
-    ind = indicator_payloads.select(
+    canon = F.transform("records", lambda r: F.array_sort(F.map_entries(F.from_json(r, "map<string,string>"))))
+    ind = parse_indicator_envelope(indicator_payloads.select("payload_id", "body")).select(
         F.lit("indicator").alias("source"), "payload_id",
-        F.size(canon).alias("records"), F.size(F.array_distinct(canon)).alias("_distinct"))
-    matrix = F.from_json("body", T.ArrayType(T.ArrayType(T.StringType())))
-    rows = F.slice(matrix, 2, F.greatest(F.size(matrix) - 1, F.lit(1)))
-    prof = profile_payloads.where(F.col("http_status") == 200).select(
+        F.size("records").alias("records"), F.size(F.array_distinct(canon)).alias("_distinct"))
+    rows = F.slice("matrix", 2, F.greatest(F.size("matrix") - 1, F.lit(1)))
+    prof = parse_profile_matrix(profile_payloads).select(
         F.lit("profile").alias("source"), "payload_id",
         F.size(rows).alias("records"), F.size(F.array_distinct(rows)).alias("_distinct"))
     both = ind.unionByName(prof).where(F.col("records") > 0)
@@ -75,7 +86,7 @@ def _chosen_year_per_run(spark: SparkSession, available: DataFrame, run_times: l
     """available(year, first_seen) -> one row per run time with the chosen year."""
     run_times = sorted(run_times)
     n = len(run_times)
-    cutoffs = F.array(*[F.lit(t).cast("timestamp") for t in run_times])
+    cutoffs = F.array(*[instant(t) for t in run_times])
     his = F.array(*[F.lit(t.year - first_lag) for t in run_times])
     from_run = F.size(F.filter(cutoffs, lambda c: c < F.col("first_seen")))
     per_run = available.select("year", from_run.alias("_from")).where(F.col("_from") < n) \
@@ -83,7 +94,7 @@ def _chosen_year_per_run(spark: SparkSession, available: DataFrame, run_times: l
     hi = F.element_at(his, F.col("run_idx") + 1)
     chosen = per_run.where((F.col("year") <= hi) & (F.col("year") > hi - attempts)) \
         .groupBy("run_idx").agg(F.max("year").cast("int").alias("chosen_year"))
-    runs = spark.createDataFrame([(i, t) for i, t in enumerate(run_times)], "run_idx int, as_of timestamp")
+    runs = spark.createDataFrame([(i, utc(t)) for i, t in enumerate(run_times)], "run_idx int, as_of timestamp")
     return runs.join(chosen, "run_idx", "left").select("as_of", "chosen_year")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicmart.functions.instants import instant
 from civicmart.functions.numeric import INTEGER_TEXT, DIGITS_TEXT, round_half_even_scaled, safe_div
 from civicmart.schemas import PROFILE_STORE_SCHEMA, PROFILE_VARIABLES, TRACT_MIN_ID, COUNTY_DIV
 from civicmart.sources.payloads import PROFILE_COUNT_CELLS, PROFILE_GEO_CELL_NAMES, PROFILE_ROWS_CTE, flatten_profile_matrices
@@ -73,7 +74,7 @@ def typed_profile_rows(rows: DataFrame) -> DataFrame:
 def profile_candidates(payloads: DataFrame, as_of=None) -> tuple[DataFrame, DataFrame]:
     """Valid typed rows and the quarantined ones, from payloads fetched at or before as_of."""
     if as_of is not None:
-        payloads = payloads.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp"))
+        payloads = payloads.where(F.col("fetched_at") <= instant(as_of))
     return split_profile_rows(typed_profile_rows(flatten_profile_matrices(payloads)))
 
 

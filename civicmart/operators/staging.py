@@ -9,11 +9,15 @@ refused before anything is written.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicmart.functions.instants import instant
 from civicmart.operators.indicators import (
     FETCH_ORDER, classify_records, first_version_per_key, series_records, typed_records,
 )
@@ -98,17 +102,22 @@ def append_unique(store: TableStore, name: str, batch: DataFrame, keys: list[str
                   schema: T.StructType) -> None:
     """Append ``batch`` all or nothing; raise BatchRejected naming one offending key."""
     batch = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    null_key = batch.where(F.greatest(*[F.col(k).isNull() for k in keys])).select(*keys).limit(1).collect()
-    if null_key:
-        raise BatchRejected("null key", null_key[0].asDict())
-    repeated = batch.groupBy(*keys).count().where(F.col("count") > 1).select(*keys).limit(1).collect()
-    if repeated:
-        raise BatchRejected("key repeated in batch", repeated[0].asDict())
-    stored = batch.select(*keys).join(store.read(name, schema).select(*keys), keys, "left_semi") \
-        .limit(1).collect()
-    if stored:
-        raise BatchRejected("key already stored", stored[0].asDict())
-    store.append(name, batch)
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        incomplete = reduce(or_, [F.col(k).isNull() for k in keys])
+        null_key = batch.where(incomplete).select(*keys).limit(1).collect()
+        if null_key:
+            raise BatchRejected("null key", null_key[0].asDict())
+        repeated = batch.groupBy(*keys).count().where(F.col("count") > 1).select(*keys).limit(1).collect()
+        if repeated:
+            raise BatchRejected("key repeated in batch", repeated[0].asDict())
+        stored = batch.select(*keys).join(store.read(name, schema).select(*keys), keys, "left_semi") \
+            .limit(1).collect()
+        if stored:
+            raise BatchRejected("key already stored", stored[0].asDict())
+        store.append(name, batch)
+    finally:
+        batch.unpersist()
 
 
 def stage_indicator_series(store: TableStore, name: str, payloads: DataFrame, series: str,
@@ -159,7 +168,7 @@ def stage_profile(store: TableStore, name: str, payloads: DataFrame,
 def _up_to(payloads: DataFrame, as_of) -> DataFrame:
     if as_of is None:
         return payloads
-    return payloads.where(F.col("fetched_at") <= F.lit(as_of).cast("timestamp"))
+    return payloads.where(F.col("fetched_at") <= instant(as_of))
 
 
 def quarantine_summary(indicator_payloads: DataFrame, profile_payloads: DataFrame) -> DataFrame:

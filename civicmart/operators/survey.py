@@ -81,8 +81,8 @@ def survey_state_summary(survey: DataFrame) -> DataFrame:
 
 
 def row_fingerprint(df: DataFrame):
-    """SHA-256 of a row's full content (all columns, nulls included)."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    """SHA-256 of a row's full content (all columns, nulls included, times to the microsecond)."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
 
 
 def latest_delivery_rows(survey: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -236,7 +236,7 @@ def weekly_trust_by_state(survey: DataFrame) -> DataFrame:
 
 def open_text_answer_profile(survey: DataFrame) -> DataFrame:
     """Non-empty open answers per state code and their trimmed length in code points."""
-    trimmed = F.regexp_replace(F.col(OPEN_TEXT), r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    trimmed = F.regexp_replace(F.col(OPEN_TEXT), r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
     answers = survey.select(F.col(STATE).alias("res_state"), trimmed.alias("t")) \
         .where(F.col("t").isNotNull() & (F.length("t") > 0))
     return answers.groupBy("res_state").agg(

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicmart.config import reliable_checkpoint, shared_dir
+from civicmart.functions.instants import instant
 from civicmart.operators.combine import combine_star, derive_metrics
 from civicmart.operators.indicators import FETCH_ORDER, first_version_per_key, series_records, typed_records
 from civicmart.operators.profile import ROW_ORDER, profile_candidates
@@ -39,7 +40,7 @@ def quarterly_run_times(first_year: int, last_year: int, months=(3, 6, 9, 12), d
 
 def _first_visible_run(ts: Column, run_times: list[dt.datetime]) -> Column:
     """Index of the first run whose cut-off is at or after ``ts`` (len(runs) if none)."""
-    cutoffs = F.array(*[F.lit(t).cast("timestamp") for t in run_times])
+    cutoffs = F.array(*[instant(t) for t in run_times])
     return F.size(F.filter(cutoffs, lambda c: c < ts))
 
 
@@ -111,7 +112,7 @@ def mart_history(spark: SparkSession, sources: Sources, run_times: list[dt.datet
         _facts_per_run(rpp, chosen["rpp"]),
         extra_keys=["run_idx"],
     )
-    cutoffs = F.array(*[F.lit(t).cast("timestamp") for t in run_times])
+    cutoffs = F.array(*[instant(t) for t in run_times])
     final = derive_metrics(combined).withColumn("run_as_of", F.element_at(cutoffs, F.col("run_idx") + 1))
     return final.select("run_as_of", *[c for c in final.columns if c not in ("run_as_of",)])
 

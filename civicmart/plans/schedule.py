@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicmart.functions.instants import utc
 from civicmart.plans.history import quarterly_run_times
 from civicmart.plans.mart import NoVintageError, build_trust_mart
 from civicmart.sinks.store import TableStore
@@ -62,7 +63,8 @@ def run_schedule(spark: SparkSession, store: TableStore, sources: Sources, run_t
                     time.sleep(retry_delay_s)
         notify(event)
         records.append(event)
-    return spark.createDataFrame([tuple(r[c.split()[0]] for c in RUN_LOG_SCHEMA.split(", ")) for r in records],
+    return spark.createDataFrame([tuple(r[c.split()[0]] for c in RUN_LOG_SCHEMA.split(", ")) for r in
+                                  ({**r, "run_as_of": utc(r["run_as_of"])} for r in records)],
                                  RUN_LOG_SCHEMA)
 
 

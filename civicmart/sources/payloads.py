@@ -15,19 +15,10 @@ from pyspark.sql import types as T
 
 from civicmart.schemas import INDICATOR_FIELDS, PROFILE_GEO_CELLS, PROFILE_VARIABLES
 
-_CORRUPT = "_corrupt_record"
-
 INDICATOR_RECORD = T.StructType([T.StructField(f, T.StringType()) for f in INDICATOR_FIELDS])
-INDICATOR_ENVELOPE = T.StructType([
-    T.StructField("BEAAPI", T.StructType([
-        T.StructField("Results", T.StructType([
-            T.StructField("Data", T.ArrayType(INDICATOR_RECORD)),
-            T.StructField("Error", T.StringType()),
-        ])),
-    ])),
-    T.StructField(_CORRUPT, T.StringType()),
-])
-PROFILE_MATRIX = T.ArrayType(T.ArrayType(T.StringType()))
+#: The records stay JSON text, so that an odd one does not spoil the others.
+INDICATOR_ENVELOPE = "struct<BEAAPI:struct<Results:struct<Data:array<string>>>>"
+PROFILE_MATRIX = "array<array<string>>"
 
 # Output names of the profile cells, bound by header name.
 PROFILE_CELL_NAMES = {"NAME": "name", "DP03_0003E": "labor", "DP03_0006E": "armed",
@@ -52,21 +43,37 @@ def spread_payloads(payloads: DataFrame) -> DataFrame:
     return payloads
 
 
+def strict_json(body: Column, kind: str) -> Column:
+    """``body`` read as one JSON value of type ``kind``; null if it is anything else.
+
+    Read as the only element of an array, a text with something after the value,
+    which the parser would otherwise overlook, is no longer valid.
+    """
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
+def is_json(body: Column) -> Column:
+    """Whether ``body`` is exactly one JSON value."""
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(values) == 1, F.lit(False))
+
+
 def parse_indicator_envelope(payloads: DataFrame) -> DataFrame:
-    """Add ``envelope`` (parsed body) and ``body_state`` to each payload row.
+    """Add ``records`` (the elements of Data as JSON text) and ``body_state``.
 
     body_state is 'null' (no body), 'not_json' (truncated or not JSON),
     'no_data' (valid JSON without a Data array, such as an error envelope),
     'empty' (Data is an empty array) or 'data'.
     """
-    parsed = F.from_json("body", INDICATOR_ENVELOPE, {"columnNameOfCorruptRecord": _CORRUPT})
-    data = F.col("envelope.BEAAPI.Results.Data")
+    records = F.col("records")
     state = (F.when(F.col("body").isNull(), "null")
-             .when(F.col(f"envelope.{_CORRUPT}").isNotNull(), "not_json")
-             .when(data.isNull(), "no_data")
-             .when(F.size(data) == 0, "empty")
-             .otherwise("data"))
-    return payloads.withColumn("envelope", parsed).withColumn("body_state", state)
+             .when(F.size(records) > 0, "data")
+             .when(F.size(records) == 0, "empty")
+             .when(is_json(F.col("body")), "no_data")
+             .otherwise("not_json"))
+    return payloads.withColumn("records", strict_json(F.col("body"), INDICATOR_ENVELOPE)["BEAAPI"]["Results"]["Data"]) \
+        .withColumn("body_state", state)
 
 
 def flatten_indicator_envelopes(payloads: DataFrame) -> DataFrame:
@@ -77,9 +84,9 @@ def flatten_indicator_envelopes(payloads: DataFrame) -> DataFrame:
     matched with exact case; a missing or JSON-null field is null.
     """
     keep = [c for c in PAYLOAD_KEYS if c in payloads.columns]
-    parsed = parse_indicator_envelope(spread_payloads(payloads.select(*keep, "body")))
-    exploded = parsed.where(F.col("body_state") == "data").select(
-        *keep, F.posexplode("envelope.BEAAPI.Results.Data").alias("pos", "rec"))
+    data = strict_json(F.col("body"), INDICATOR_ENVELOPE)["BEAAPI"]["Results"]["Data"]
+    exploded = spread_payloads(payloads.select(*keep, "body")).select(*keep, F.posexplode(data).alias("pos", "json")) \
+        .select(*keep, "pos", F.from_json("json", INDICATOR_RECORD).alias("rec"))
     return exploded.select(
         *keep, F.col("pos").cast("int").alias("pos"),
         *[F.col(f"rec.{f}").alias(f.lower()) for f in INDICATOR_FIELDS])
@@ -94,7 +101,7 @@ def indicator_body_report(payloads: DataFrame) -> DataFrame:
 
 def parse_profile_matrix(payloads: DataFrame) -> DataFrame:
     """Add ``matrix`` (array of arrays of strings, null if the body is not one)."""
-    return payloads.withColumn("matrix", F.from_json("body", PROFILE_MATRIX))
+    return payloads.withColumn("matrix", strict_json(F.col("body"), PROFILE_MATRIX))
 
 
 def _cell(header: Column, row: Column, name: str) -> Column:
@@ -102,12 +109,13 @@ def _cell(header: Column, row: Column, name: str) -> Column:
     return F.when(idx > 0, F.try_element_at(row, idx.cast("int")))
 
 
-def flatten_profile_matrices(payloads: DataFrame) -> DataFrame:
+def flatten_profile_matrices(payloads: DataFrame, keep_cells: bool = False) -> DataFrame:
     """One row per data row of each status-200 profile body, cells as text.
 
     Cells are bound by header name; ``row_num`` is the 1-based position after
     the header.  ``header`` (the header array) is kept so that callers can
-    tell a cell absent from the header from a JSON-null cell.
+    tell a cell absent from the header from a JSON-null cell.  With
+    ``keep_cells`` the row's cells are kept as the array ``cells`` too.
     """
     keep = [c for c in ("payload_id", "dataset", "geo_level", "geo_scope", "request_year",
                         "fetched_at", "http_status") if c in payloads.columns]
@@ -121,7 +129,8 @@ def flatten_profile_matrices(payloads: DataFrame) -> DataFrame:
         .alias("row_idx", "row"))
     header, row = F.col("header"), F.col("row")
     cells = [_cell(header, row, src).alias(dst) for src, dst in PROFILE_CELL_NAMES.items()]
-    return rows.select(*keep, (F.col("row_idx") + 1).cast("int").alias("row_num"), "header", *cells)
+    return rows.select(*keep, (F.col("row_idx") + 1).cast("int").alias("row_num"), "header", *cells,
+                       *([row.alias("cells")] if keep_cells else []))
 
 
 PROFILE_COUNT_CELLS = {cell: PROFILE_CELL_NAMES[cell] for cell in PROFILE_VARIABLES}
@@ -134,9 +143,9 @@ def profile_body_state(payloads: DataFrame) -> DataFrame:
     parsed = parse_profile_matrix(payloads)
     state = (F.when(F.col("http_status") != 200, "status")
              .when(F.col("body").isNull(), "null")
-             .when(F.col("matrix").isNull(), "not_json")
-             .when(F.size("matrix") <= 1, "no_data")
-             .otherwise("data"))
+             .when(F.size("matrix") > 1, "data")
+             .when(F.col("matrix").isNotNull() | is_json(F.col("body")), "no_data")
+             .otherwise("not_json"))
     return parsed.withColumn("body_state", state)
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from civicmart.functions.numeric import INTEGER_TEXT
+
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -40,8 +42,8 @@ def infer_csv_types(raw: DataFrame) -> T.StructType:
     for c in raw.columns:
         v = F.col(c)
         present = v.isNotNull() & ~v.isin(*MISSING_TOKENS)
-        flags += [F.count_if(present & ~v.rlike(r"^-?[0-9]{1,18}$")).alias(f"{c}__not_int"),
-                  F.count_if(present & ~v.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"))
+        flags += [F.count_if(present & (~v.rlike(INTEGER_TEXT) | v.try_cast("long").isNull())).alias(f"{c}__not_int"),
+                  F.count_if(present & ~v.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"))
                   .alias(f"{c}__not_num")]
     row = raw.agg(*flags).first()
     fields = []
@@ -58,7 +60,8 @@ def infer_csv_types(raw: DataFrame) -> T.StructType:
 def read_survey_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headered CSV files into the columns and types of ``schema``.
 
-    A column of ``schema`` absent from the header is an error.  Without a
+    Names match without regard to case.  A column of ``schema`` absent from
+    the header, or there more than once, is an error.  Without a
     schema, every header column is kept and its type inferred
     (``infer_csv_types``), with blank and NA cells read as null.
     """
@@ -71,9 +74,10 @@ def read_survey_csv(spark: SparkSession, path: str, schema: T.StructType | None
     if schema is None:
         schema = infer_csv_types(raw)
         raw = raw.select(*[F.when(~F.col(c).isin(*MISSING_TOKENS), F.col(c)).alias(c) for c in raw.columns])
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    found = {c.lower(): c for c in raw.columns}  # the reader renames columns whose names collide
+    missing = [f.name for f in schema.fields if f.name.lower() not in found]
     if missing:
-        raise ValueError(f"CSV header lacks columns: {', '.join(missing)}")
+        raise ValueError(f"CSV header lacks these columns, or repeats them: {', '.join(missing)}")
 
     def typed(field: T.StructField):
         cell = F.when(F.col(field.name) != "", F.col(field.name))
@@ -83,4 +87,5 @@ def read_survey_csv(spark: SparkSession, path: str, schema: T.StructType | None
             return F.to_timestamp(cell, TIMESTAMP_TEXT).alias(field.name)
         return cell.cast(field.dataType).alias(field.name)
 
+    raw = raw.select(*[F.col(found[f.name.lower()]).alias(f.name) for f in schema.fields])
     return raw.select(*[typed(f) for f in schema.fields])

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.operators.survey import eligible_responses, summary_from_partials, trust_partials
+from civicmart.operators.survey import row_fingerprint, eligible_responses, summary_from_partials, trust_partials
 from civicmart.schemas import STATE
 from civicmart.sinks.store import TableStore
 
@@ -65,8 +65,7 @@ class StreamGroup:
 def _on_time_rows(deliveries: DataFrame, allowed_days: int) -> DataFrame:
     # Exact copies are recognised by a SHA-256 fingerprint of the whole row,
     # so the deduplication state holds a few bytes per row, not the open text.
-    fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in deliveries.columns])), 256)
-    on_time = deliveries.where(~late_row(allowed_days)).select(STATE, "interview_ts", fingerprint.alias("_row"))
+    on_time = deliveries.where(~late_row(allowed_days)).select(STATE, "interview_ts", row_fingerprint(deliveries).alias("_row"))
     return on_time.withWatermark("interview_ts", f"{allowed_days + 1} days") \
         .dropDuplicates(["_row", "interview_ts"])
 
