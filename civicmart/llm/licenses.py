@@ -58,7 +58,8 @@ def recognise_licenses(docs: DataFrame, known: dict[str, str] = SENTENCES, rules
     codes = {name: f"{k:04d};" for k, name in enumerate(known)}
     table = F.broadcast(spark.createDataFrame([(text, codes[name]) for name, text in known.items()], "sentence string, code string"))
     longest = max(map(len, known.values()))
-    found = (docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(sentences(F.col("text"))).alias("place", "sentence"))
+    found = (docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+             .select("doc_id", "row", F.posexplode(sentences(F.col("text"))).alias("place", "sentence"))
              .where(F.length("sentence").between(1, longest)).join(table, "sentence"))
     ordered = found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(F.struct("place", "code"))).alias("found"))
     gap = "transform(found, (x, i) -> concat(if(i > 0 and x.place > found[i - 1].place + 1, '|', ''), x.code))"

@@ -184,8 +184,9 @@ def _without(length: int):
                     spans.append([])
                 kept.append(text)
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([*batch.drop_columns(["text", "runs"]).columns, pa.array(kept, pa.binary()), pa.array(spans, kind)],
-                                             names=[*batch.drop_columns(["text", "runs"]).schema.names, "kept", "removed"])
+            yield pa.RecordBatch.from_arrays([*batch.drop_columns(["text", "runs"]).columns, pa.array([k.decode(errors="ignore") for k in kept], pa.string()),
+                                              pa.array(kept, pa.binary()), pa.array(spans, kind)],
+                                             names=[*batch.drop_columns(["text", "runs"]).schema.names, "text", "kept", "removed"])
 
     return run
 
@@ -195,8 +196,8 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     Earlier means in a document with a smaller ``doc_id``, or before it in the same one;
     strings are judged on the input and never cross documents. Returns each row of ``docs``
-    without ``text`` but with ``kept`` (the remaining UTF-8 bytes) and ``removed`` (the
-    (start, end) byte spans cut out). A null text counts as empty. Rows that repeat a
+    with ``kept`` (the remaining UTF-8 bytes), ``text`` (the whole characters among them) and
+    ``removed`` (the (start, end) byte spans cut out). A null text counts as empty. Rows that repeat a
     ``doc_id`` count as one document, so equal ones keep the same bytes. ``length`` is
     above 32 and at most 150.
     """
@@ -227,5 +228,5 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     others = [c for c in docs.columns if c not in ("text", "kept", "removed")]
     whole = (docs.select("doc_id", F.xxhash64("text").alias("version"), text.alias("text"), F.struct(*others).alias("row"))
              .join(repeated, key, "left").select("row", "text", "runs"))
-    schema = whole.select("row", F.lit(b"").alias("kept"), F.lit(None).cast("array<struct<start:long,end:long>>").alias("removed")).schema
-    return whole.mapInArrow(_without(length), schema).select("row.*", "kept", "removed")
+    schema = whole.select("row", F.lit("").alias("text"), F.lit(b"").alias("kept"), F.lit(None).cast("array<struct<start:long,end:long>>").alias("removed")).schema
+    return whole.mapInArrow(_without(length), schema).select("row.*", "text", "kept", "removed")

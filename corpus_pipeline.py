@@ -35,9 +35,7 @@ def fresh_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A character of which a cut leaves only some bytes is dropped.
     """
     cut = repeated_text.without_repeats(docs)
-    text = F.when(F.size("removed") == 0, F.decode("kept", F.lit("UTF-8"))).otherwise(
-        F.replace(F.call_function("make_valid_utf8", F.col("kept").cast("string")), F.lit("�"), F.lit("")))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).where("text <> ''").select(docs.columns)
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).where("text <> ''").select(docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
