@@ -8,11 +8,11 @@ incidence matrix with its transpose. Only parts of that product are computed:
    those count follows from the set's size. Each such n-gram held by several classes is
    a column; its classes are dealt into blocks of bounded size.
 3. Bounds from the sizes, and from how many n-grams two sets have in each region of the
-   hash space, discard pairs that cannot be similar enough. What is left of a pair of
-   blocks falls into clusters. Copies meet in many columns, but in equal clusters, and
-   each of those is kept once.
-4. The members of a cluster bring their whole sets, and their overlaps are counted by
-   multiplying the incidence matrix. A spanning forest of the links leaves the task.
+   hash space, discard pairs that cannot be similar enough. The remaining pairs connect
+   classes to clusters; copies meet in many columns, but each has one cluster.
+4. The members of a cluster bring their whole sets, again in blocks of bounded size, and
+   the overlaps of a pair of blocks are counted by multiplying their incidence matrices.
+   A spanning forest of the links leaves the task, not every link.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from civicmart.llm.components import connected_components
 from civicmart.llm.hashing import SubstringHashes, mix
 
 #: Rows of one block of the product.
-BLOCK = 1024
+BLOCK = 512
 #: Buckets of the frequency sketch that orders n-grams; a bound on what is broadcast.
 BUCKETS = 1 << 18
 #: Regions of the hash space in which the n-grams of a set are counted.
@@ -37,7 +37,7 @@ REGIONS = 256
 #: Rows that are compared at a time; a pair of blocks stays together.
 ROWS = 20_000
 #: Bytes of text that one task shingles at a time.
-TEXT_BYTES = 1 << 20
+TEXT_BYTES = 1 << 19
 
 
 def shingles(texts: pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,8 +122,8 @@ def _profiles(docs: DataFrame, n: int, percent: int, frequent) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, size long, node binary, prefix array<long>, regions binary")
 
 
-def _clusters(percent: int):
-    """Clusters of classes that the bounds allow to be similar, for each pair of blocks."""
+def _possible(percent: int):
+    """Classes that the bounds allow to be similar, as a forest for each pair of blocks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, group, _ in sorted_chunks(batches, ["gram", "low", "high"], len, ROWS):
             size = chunk["size"].to_numpy()
@@ -144,12 +144,9 @@ def _clusters(percent: int):
                 least = np.minimum(cluster[a], cluster[b])
                 np.minimum.at(cluster, a, least)
                 np.minimum.at(cluster, b, least)
-            nodes = np.frombuffer(b"".join(chunk["node"].to_pylist()), np.uint64).reshape(-1, 2)[:, 0]
-            name = np.zeros(len(chunk), np.uint64)  # equal clusters get equal names
-            np.add.at(name, cluster, mix(nodes))
-            keep = np.unique(np.concatenate([a, b]))
-            yield from (chunk.select(["node", "doc_id"]).take(keep).append_column("cluster", pa.array(name[cluster[keep]].view(np.int64)))
-                        .combine_chunks().to_batches())
+            member = np.flatnonzero(cluster != np.arange(len(chunk)))
+            nodes = chunk["node"].combine_chunks()
+            yield pa.RecordBatch.from_arrays([nodes.take(pa.array(cluster[member])), nodes.take(pa.array(member))], names=["a", "b"])
 
     return run
 
@@ -184,9 +181,9 @@ def _forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def _links(percent: int):
-    """Links within each cluster, from rows sorted by it."""
+    """Links within each pair of blocks of a cluster, from rows sorted by them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, group, _ in sorted_chunks(batches, ["cluster"], lambda t: t["shingles"].nbytes, TEXT_BYTES):
+        for chunk, group, _ in sorted_chunks(batches, ["cluster", "low", "high"], lambda t: t["shingles"].nbytes, TEXT_BYTES):
             flat = chunk["shingles"].combine_chunks()
             ends, values, nodes = flat.offsets.to_numpy(), flat.values.to_numpy(), chunk["node"].to_pylist()
             starts = np.flatnonzero(changes(group))
@@ -201,6 +198,17 @@ def _links(percent: int):
     return run
 
 
+def _in_blocks(rows: DataFrame, group: str) -> DataFrame:
+    """Deal the nodes of each ``group`` into blocks, and every block to all pairs (``low``, ``high``) it is part of.
+
+    Groups of one node are left out.
+    """
+    sizes = rows.groupBy(group).count().where("count > 1").select(group, F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    return (rows.join(sizes, group).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select(group, "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+
+
 def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose n-gram sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -214,17 +222,11 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     classes = staged(profiles.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size")), "ngram-classes")
     members = profiles.join(classes.select("node", "doc_id"), ["node", "doc_id"], "left_semi").dropDuplicates(["node"])
 
-    postings = members.select("node", F.explode("prefix").alias("gram"))
-    columns = postings.groupBy("gram").count().where("count > 1").withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = (postings.join(columns, "gram").withColumn("block", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("gram", "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-             .join(members.select("node", "doc_id", "size", "regions"), "node"))
     keys = ["gram", "low", "high"]
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    clusters = staged(dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
-        _clusters(percent), f"node binary, doc_id {kind}, cluster long").dropDuplicates(["cluster", "node"]), "ngram-clusters")
+    postings = _in_blocks(members.select("node", F.explode("prefix").alias("gram")), "gram")
+    possible = connected_components(
+        postings.join(members.select("node", "size", "regions"), "node").repartition(*keys).sortWithinPartitions(*keys)
+        .mapInArrow(_possible(percent), "a binary, b binary"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in batches_by_bytes(batches, "text", TEXT_BYTES):
@@ -232,9 +234,11 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
             ends = np.append(0, np.cumsum(np.bincount(rows, minlength=len(table))))
             yield pa.RecordBatch.from_arrays([digests(rows, value, len(table)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(value.view(np.int64)))], names=["node", "shingles"])
 
-    wanted = docs.select("doc_id", "text").join(clusters.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = docs.select("doc_id", "text").join(classes.join(possible, "node", "left_semi").select("doc_id").distinct(), "doc_id", "left_semi")
     candidates = wanted.mapInArrow(sets, "node binary, shingles array<long>").dropDuplicates(["node"])
-    links = (clusters.drop("doc_id").join(candidates, "node").repartition("cluster").sortWithinPartitions("cluster")
+    keys = ["cluster", "low", "high"]
+    clusters = _in_blocks(possible.select("node", F.xxhash64("root").alias("cluster")), "cluster")
+    links = (clusters.join(candidates, "node").repartition(*keys).sortWithinPartitions(*keys)
              .mapInArrow(_links(percent), "a binary, b binary"))
     roots = connected_components(links)
     grouped = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -33,7 +33,7 @@ from civicmart.llm.suffix_sort import sort_suffixes
 #: Bytes in an anchor; strings shorter than this are never removed.
 ANCHOR = 32
 #: Bytes of text that a task hashes, and of disputed runs that it sorts, at a time.
-TEXT_BYTES = 1 << 20
+TEXT_BYTES = 1 << 19
 CHUNK_BYTES = 1 << 20
 #: Runs that are looked through at a time.
 CHUNK_RUNS = 200_000
