@@ -16,8 +16,8 @@ BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 #: Ends each document in a packed sequence.
 END_ID = 1
 URL_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block"))
-#: E-mail addresses, IPv4 addresses and phone numbers.
-PERSONAL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}|\b(?:\d{1,3}\.){3}\d{1,3}\b|\+?\d[\d ()-]{7,}\d"
+#: E-mail addresses, IPv4 addresses and phone numbers. An address is tried only from its first character, so long words cost no more than others.
+PERSONAL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}|\b(?:\d{1,3}\.){3}\d{1,3}\b|\+?\d[\d ()-]{7,}\d"
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -34,12 +34,10 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_counts_after_redaction(spark: SparkSession, tables: str) -> DataFrame:
     """Token counts of every document before and after its personal data is masked."""
-    matches = F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))
-    gaps = F.transform(F.split("text", PERSONAL), F.length)
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int,replacement:string>>").alias("edits"))
-    edits = F.aggregate(F.arrays_zip(gaps.alias("gap"), F.transform(matches, F.length).alias("length")), begin, lambda a, x: F.when(x["length"].isNull(), a).otherwise(F.struct(
-        (a["at"] + x["gap"] + x["length"]).alias("at"),
-        F.array_append(a["edits"], F.struct((a["at"] + x["gap"]).alias("start"), x["length"].alias("length"), F.lit("[masked]").alias("replacement"))).alias("edits"))), lambda a: a["edits"])
+    masked = F.transform(F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)), F.length)
+    skipped = F.transform(F.split("text", PERSONAL), F.length)
+    edits = F.zip_with(skipped, masked, lambda skip, length: F.struct(skip.alias("skip"), length.alias("length"), F.lit("[masked]").alias("replacement")))
+    edits = F.filter(edits, lambda edit: edit["length"].isNotNull())  # what follows the last match is no edit
     return recount.recount(read_table(spark, tables, "documents"), edits, tokenizer_path(BYTE_TOKENIZER)).drop("text")
 
 

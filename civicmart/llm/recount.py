@@ -17,30 +17,30 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.llm.tokens import ChunkEncoder
+from civicmart.llm.common import changes
+from civicmart.llm.tokens import BYTE_LEVEL, ChunkEncoder
 
 #: How the byte-level tokenizer splits a text. No match looks behind its start or more than two characters past its end.
-PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+PRE_TOKEN = regex.compile(BYTE_LEVEL)
 LOOKAHEAD = 2
 #: Remembered pre-tokens of one worker.
 MEMORY = 300_000
 
 
-class PreTokenCounter:
-    """How many tokens each pre-token has."""
+class PreTokenCounter(dict):
+    """How many tokens each pre-token has. Strings of special tokens are ordinary text here."""
 
     def __init__(self, path: str):
-        self._tokenizer = ChunkEncoder.load(path).tokenizer
-        self._tokenizer.encode_special_tokens = True  # their strings are ordinary text here
-        self._counts: dict[str, int] = {}
+        self._encode = ChunkEncoder.load(path).encode_plain
+
+    def __missing__(self, pre_token: str) -> int:
+        self[pre_token] = size = len(self._encode(pre_token))
+        return size
 
     def __call__(self, pre_tokens: list[str]) -> list[int]:
-        if len(self._counts) > MEMORY:
-            self._counts.clear()
-        new = list(set(pre_tokens) - self._counts.keys())
-        for pre_token, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self._counts[pre_token] = len(encoding.ids)
-        return list(map(self._counts.__getitem__, pre_tokens))
+        if len(self) > MEMORY:
+            self.clear()
+        return list(map(self.__getitem__, pre_tokens))
 
 
 class CountTree:
@@ -77,58 +77,80 @@ class CountTree:
                 node += 1
         return node - self.width, start
 
-    def replace(self, first: int, last: int, characters: int, tokens: int) -> None:
-        """Let leaf ``first`` stand for the leaves ``first`` to ``last``; update the sums above them."""
-        low, high = first + self.width, last + self.width
-        self.nodes[low:high + 1] = 0
-        self.nodes[low] = characters, tokens
-        while low > 1:
-            low, high = low // 2, high // 2
-            self.nodes[low:high + 1] = self.nodes[2 * low:2 * high + 2].reshape(-1, 2, 2).sum(axis=1)
+    def replace(self, regions: list[tuple[int, int, int, int]]) -> None:
+        """For each (first leaf, last leaf, characters, tokens), let the first leaf stand for all; update the sums above them."""
+        touched = []
+        for first, last, characters, tokens in regions:
+            low, high = first + self.width, last + self.width + 1
+            self.nodes[low:high] = 0
+            self.nodes[low] = characters, tokens
+            touched.extend(range(low, high))
+        above = np.array(touched, np.int64)
+        while len(above) and above[-1] > 1:
+            above = above // 2
+            above = above[changes(above)]
+            self.nodes[above] = self.nodes[2 * above] + self.nodes[2 * above + 1]
 
 
 def build_tree(text: str, count: PreTokenCounter) -> CountTree:
     pre_tokens = PRE_TOKEN.findall(text)
-    return CountTree(np.array([[len(p) for p in pre_tokens], count(pre_tokens)], np.int64).T.reshape(-1, 2))
+    leaves = np.empty((len(pre_tokens), 2), np.int64)
+    leaves[:, 0] = np.fromiter(map(len, pre_tokens), np.int64, len(pre_tokens))
+    leaves[:, 1] = count(pre_tokens)
+    return CountTree(leaves)
 
 
-def apply_edit(text: str, tree: CountTree, start: int, length: int, replacement: str, count: PreTokenCounter) -> tuple[str, int]:
-    """Replace ``text[start:start + length]`` and bring ``tree`` up to date.
+def apply_edits(text: str, tree: CountTree, edits: list[tuple[int, int, str]], count: PreTokenCounter) -> tuple[str, int]:
+    """Make all ``edits`` (start, length, replacement; ordered, apart) and bring ``tree`` up to date.
 
-    Returns the new text and how many of its characters were encoded again.
+    Returns the new text and how many of its characters were split and counted again.
+    The time grows with the text and with the edited regions, not with their product.
     """
-    edited = text[:start] + replacement + text[start + length:]
-    if not text:
-        tree.__init__(build_tree(edited, count).nodes[-1:] * 0 + [[len(edited), build_tree(edited, count).tokens]])
-        return edited, len(edited)
-    shift = len(edited) - len(text)
-    first, low = tree.leaf_at(max(0, min(start - LOOKAHEAD, len(text) - 1)))
-    last, high = tree.leaf_at(min(start + length, len(text) - 1))
-    high += int(tree.nodes[tree.width + last, 0])  # the end of the leaf, in the old text
-    found, position = [], low
-    while position < len(edited):
-        if position - shift >= high:
-            if position - shift == high:  # both texts split here, so they agree from here on
+    parts, begins, ends, at, size = [], [], [], 0, 0
+    for start, length, replacement in edits:
+        parts += text[at:start], replacement
+        begins.append(size + start - at)
+        size = begins[-1] + len(replacement)
+        ends.append(size)
+        at = start + length
+    edited = "".join([*parts, text[at:]])
+
+    regions: list[list] = []  # first and last leaf, and the pre-tokens that take their place
+    position = shift = done = 0  # in the new text; how far it lies from the old text's; edits met
+    while done < len(edits):
+        first, low = tree.leaf_at(max(0, min(edits[done][0] - LOOKAHEAD, len(text) - 1)))
+        if not regions or first > regions[-1][1] + 1:
+            regions.append([first, first, []])
+            position = low + shift
+        region, met = regions[-1], done + 1
+        while True:
+            while met < len(edits) and (begins[met] < position or position == len(edited)):
+                met += 1
+            shift = ends[met - 1] - edits[met - 1][0] - edits[met - 1][1]
+            if position - shift >= len(text):
+                region[1] = tree.leaf_at(max(0, len(text) - 1))[0]
                 break
-            last, at = tree.leaf_at(position - shift - 1)
-            high = at + int(tree.nodes[tree.width + last, 0])
-            continue
-        match = PRE_TOKEN.match(edited, position)
-        found.append(match.group())
-        position = match.end()
-    else:
-        last = tree.leaf_at(len(text) - 1)[0]
-    tree.replace(first, last, position - low, sum(count(found)))
-    return edited, position - low
+            if position >= ends[met - 1]:
+                leaf, start = tree.leaf_at(position - shift)
+                if start == position - shift and leaf > region[0]:  # both texts split here, so they agree up to the next edit
+                    region[1] = leaf - 1
+                    break
+            region[2].append(PRE_TOKEN.match(edited, position).group())
+            position += len(region[2][-1])
+        done = met
+    counted = [(first, last, sum(map(len, pre_tokens)), sum(count(pre_tokens))) for first, last, pre_tokens in regions]
+    tree.replace(counted)
+    return edited, sum(characters for _, _, characters, _ in counted)
 
 
 def recount(docs: DataFrame, edits: Column, path: str) -> DataFrame:
     """Apply ``edits`` to every document and count its tokens before and after.
 
-    ``edits`` is an array of (start, length, replacement) in characters of the text,
-    ordered and without overlaps; null means none. Returns ``doc_id``, ``tokens_before``,
-    ``tokens_after``, ``n_edits``, ``n_chars`` (of the edited text), ``chars_encoded_again``
-    and the edited ``text``. A null text counts as empty. Repeated rows each give a row.
+    ``edits`` is an array of (skip, length, replacement), in characters of the text: leave
+    ``skip`` characters alone after the edit before, then replace the next ``length``. Null
+    means none. Returns ``doc_id``, ``tokens_before``, ``tokens_after``, ``n_edits``,
+    ``n_chars`` (of the edited text), ``chars_encoded_again`` and the edited ``text``.
+    A null text counts as empty. Repeated rows each give a row.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -136,14 +158,14 @@ def recount(docs: DataFrame, edits: Column, path: str) -> DataFrame:
         count = PreTokenCounter(path)
         for batch in batches:
             out = []
-            for key, text, changes in zip(batch["doc_id"], batch["text"], batch["edits"], strict=True):
+            for key, text, relative in zip(batch["doc_id"], batch["text"], batch["edits"], strict=True):
                 tree = build_tree(text, count)
-                before, again = tree.tokens, 0
-                changes = [] if changes is None else list(changes)
-                for change in reversed(changes):  # from the end, so the earlier positions stay right
-                    text, more = apply_edit(text, tree, change["start"], change["length"], change["replacement"], count)
-                    again += more
-                out.append((key, before, tree.tokens, len(changes), len(text), again, text))
+                before, at, absolute = tree.tokens, 0, []
+                for edit in () if relative is None else relative:
+                    absolute.append((at + edit["skip"], edit["length"], edit["replacement"]))
+                    at += edit["skip"] + edit["length"]
+                text, again = apply_edits(text, tree, absolute, count)
+                out.append((key, before, tree.tokens, len(absolute), len(text), again, text))
             yield pd.DataFrame(out, columns=["doc_id", "tokens_before", "tokens_after", "n_edits", "n_chars", "chars_encoded_again", "text"])
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), edits.alias("edits")).mapInPandas(

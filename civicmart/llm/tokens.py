@@ -84,6 +84,16 @@ class ChunkEncoder:
         ends = np.flatnonzero(ids == self._mark)
         return (ids[a:b].tobytes() for a, b in zip([0, *(ends[:-1] + 1)], ends, strict=True))
 
+    def encode_plain(self, text: str) -> list[int]:
+        """Ids of a short text in which the strings of special tokens have no special meaning."""
+        if self._ranks:
+            return self._ranks.encode_ordinary(text)
+        self.tokenizer.encode_special_tokens = True
+        try:
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        finally:
+            self.tokenizer.encode_special_tokens = False
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null counts as empty."""
         if self._ranks:

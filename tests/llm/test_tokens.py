@@ -65,20 +65,23 @@ def test_recounts_equal_counts_of_the_edited_text(spark):
     rnd, rows = random.Random(6), []
     for key, text in enumerate(texts()):
         edits, at = [], 0
-        while text and at < len(text) and rnd.random() < 0.8:
-            start = rnd.randint(at, len(text))
-            length = rnd.randint(0, min(5, len(text) - start))
-            edits.append((start, length, "".join(rnd.choices(PARTS, k=rnd.randint(0, 3)))))
-            at = start + length + 1
+        while rnd.random() < 0.9:
+            skip = rnd.randint(0, min(rnd.choice([0, 3, 90]), len(text or "") - at))
+            length = rnd.randint(0, min(5, len(text or "") - at - skip))
+            edits.append((skip, length, "".join(rnd.choices(PARTS, k=rnd.randint(0, 3)))))
+            at += skip + length
         rows.append((key, text, edits or None))
-    docs = spark.createDataFrame(rows, f"{SCHEMA}, changes array<struct<start:int,length:int,replacement:string>>")
+    docs = spark.createDataFrame(rows, f"{SCHEMA}, changes array<struct<skip:int,length:int,replacement:string>>")
     tokenizer = reference("byte_bpe_50k.json", special=True)
     for row in recount.recount(docs, F.col("changes"), tokenizer_path("byte_bpe_50k.json")).collect():
         _, text, edits = rows[row.doc_id]
         text = text or ""
         assert row.tokens_before == len(tokenizer.encode(text, add_special_tokens=False).ids)
-        for start, length, replacement in reversed(edits or []):
-            text = text[:start] + replacement + text[start + length:]
+        at, edited = 0, ""
+        for skip, length, replacement in edits or []:
+            edited += text[at:at + skip] + replacement
+            at += skip + length
+        text = edited + text[at:]
         assert (row.text, row.tokens_after) == (text, len(tokenizer.encode(text, add_special_tokens=False).ids))
 
 
@@ -86,4 +89,4 @@ def test_empty_tables(spark):
     docs, path = spark.createDataFrame([], SCHEMA), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     assert bpe.encode_texts(docs, path).count() == 0
     assert packing.pack(packing.tokenized(docs, path, 1)).count() == 0
-    assert recount.recount(docs, F.lit(None).cast("array<struct<start:int,length:int,replacement:string>>"), path).count() == 0
+    assert recount.recount(docs, F.lit(None).cast("array<struct<skip:int,length:int,replacement:string>>"), path).count() == 0
