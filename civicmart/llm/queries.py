@@ -38,6 +38,7 @@ def token_counts_after_redaction(spark: SparkSession, tables: str) -> DataFrame:
     skipped = F.transform(F.split("text", PERSONAL), F.length)
     edits = F.zip_with(skipped, masked, lambda skip, length: F.struct(skip.alias("skip"), length.alias("length"), F.lit("[masked]").alias("replacement")))
     edits = F.filter(edits, lambda edit: edit["length"].isNotNull())  # what follows the last match is no edit
+    edits = F.when(F.col("text").rlike(PERSONAL), edits)  # most texts need only this one pass
     return recount.recount(read_table(spark, tables, "documents"), edits, tokenizer_path(BYTE_TOKENIZER)).drop("text")
 
 
