@@ -68,6 +68,34 @@ def sorted_chunks(batches: Iterator[pa.RecordBatch], keys: list[str], size, limi
         yield chunk(open_end=True)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], size, limit: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Sorted rows in chunks of about ``limit``, with the number of each row's group of equal ``keys``.
+
+    A group is never cut: one above the limit makes a larger chunk.
+    """
+    def chunk(parts: list[pa.Table]) -> tuple[pa.Table, np.ndarray]:
+        table = pa.concat_tables(parts).combine_chunks()
+        return table, np.cumsum(changes(*(table[k].to_numpy() for k in keys))) - 1
+
+    held, total, open_key = [], 0, None
+    for batch in batches:
+        if not len(batch):
+            continue
+        table = pa.Table.from_batches([batch])
+        last = int(np.flatnonzero(changes(*(table[k].to_numpy() for k in keys)))[-1])
+        key = [table[k][last].as_py() for k in keys]
+        if total + size(table) >= limit and key != open_key:
+            closed = [*held, table.slice(0, last)] if last else held
+            if closed:
+                yield chunk(closed)
+            held, total, table = [], 0, table.slice(last)
+        held.append(table)
+        total += size(table)
+        open_key = key
+    if held:
+        yield chunk(held)
+
+
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Where a row differs from the one before, in sorted columns."""
     out = np.ones(len(columns[0]), bool)

@@ -24,12 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.llm.common import batches_by_bytes, changes, sorted_chunks, staged
+from civicmart.llm.common import batches_by_bytes, changes, staged, whole_groups
 from civicmart.llm.components import connected_components
 from civicmart.llm.hashing import SubstringHashes, mix
 
-#: Rows of one block of the product.
-BLOCK = 512
+#: Rows of one block of the product, and bytes that they bring.
+BLOCK, BLOCK_BYTES = 512, 1 << 24
 #: Buckets of the frequency sketch that orders n-grams; a bound on what is broadcast.
 BUCKETS = 1 << 18
 #: Regions of the hash space in which the n-grams of a set are counted.
@@ -125,7 +125,7 @@ def _profiles(docs: DataFrame, n: int, percent: int, frequent) -> DataFrame:
 def _possible(percent: int):
     """Classes that the bounds allow to be similar, as a forest for each pair of blocks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, group, _ in sorted_chunks(batches, ["gram", "low", "high"], len, ROWS):
+        for chunk, group in whole_groups(batches, ["gram", "low", "high"], len, ROWS):
             size = chunk["size"].to_numpy()
             counts = np.frombuffer(b"".join(chunk["regions"].to_pylist()), np.uint8).reshape(len(chunk), REGIONS)
             cluster, links = np.arange(len(chunk)), []
@@ -183,7 +183,7 @@ def _forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 def _links(percent: int):
     """Links within each pair of blocks of a cluster, from rows sorted by them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, group, _ in sorted_chunks(batches, ["cluster", "low", "high"], lambda t: t["shingles"].nbytes, TEXT_BYTES):
+        for chunk, group in whole_groups(batches, ["cluster", "low", "high"], lambda t: t["shingles"].nbytes, TEXT_BYTES):
             flat = chunk["shingles"].combine_chunks()
             ends, values, nodes = flat.offsets.to_numpy(), flat.values.to_numpy(), chunk["node"].to_pylist()
             starts = np.flatnonzero(changes(group))
@@ -201,9 +201,10 @@ def _links(percent: int):
 def _in_blocks(rows: DataFrame, group: str) -> DataFrame:
     """Deal the nodes of each ``group`` into blocks, and every block to all pairs (``low``, ``high``) it is part of.
 
-    Groups of one node are left out.
+    ``bytes`` is what a node brings to each of its pairs. Groups of one node are left out.
     """
-    sizes = rows.groupBy(group).count().where("count > 1").select(group, F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    sizes = (rows.groupBy(group).agg(F.count("*").alias("count"), F.sum("bytes").alias("bytes")).where("count > 1")
+             .select(group, F.ceil(F.greatest(F.col("count") / BLOCK, F.col("bytes") / BLOCK_BYTES)).cast("int").alias("blocks")))
     return (rows.join(sizes, group).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select(group, "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
@@ -223,7 +224,7 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     members = profiles.join(classes.select("node", "doc_id"), ["node", "doc_id"], "left_semi").dropDuplicates(["node"])
 
     keys = ["gram", "low", "high"]
-    postings = _in_blocks(members.select("node", F.explode("prefix").alias("gram")), "gram")
+    postings = _in_blocks(members.select("node", F.lit(REGIONS).alias("bytes"), F.explode("prefix").alias("gram")), "gram")
     possible = connected_components(
         postings.join(members.select("node", "size", "regions"), "node").repartition(*keys).sortWithinPartitions(*keys)
         .mapInArrow(_possible(percent), "a binary, b binary"))
@@ -237,7 +238,8 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     wanted = docs.select("doc_id", "text").join(classes.join(possible, "node", "left_semi").select("doc_id").distinct(), "doc_id", "left_semi")
     candidates = wanted.mapInArrow(sets, "node binary, shingles array<long>").dropDuplicates(["node"])
     keys = ["cluster", "low", "high"]
-    clusters = _in_blocks(possible.select("node", F.xxhash64("root").alias("cluster")), "cluster")
+    lengths = classes.select("node", (8 * F.col("size")).alias("bytes"))
+    clusters = _in_blocks(possible.join(lengths, "node").select("node", "bytes", F.xxhash64("root").alias("cluster")), "cluster")
     links = (clusters.join(candidates, "node").repartition(*keys).sortWithinPartitions(*keys)
              .mapInArrow(_links(percent), "a binary, b binary"))
     roots = connected_components(links)

@@ -56,6 +56,23 @@ def test_groups_equal_brute_force(spark, monkeypatch):
         assert got == brute_force(rows, n, percent)
 
 
+def test_links_do_not_depend_on_how_rows_arrive(spark, monkeypatch):
+    """Clusters that exceed a batch and every limit in bytes are still compared as a whole."""
+    monkeypatch.setattr(ngram_join, "TEXT_BYTES", 64)
+    monkeypatch.setattr(ngram_join, "ROWS", 4)
+    rows = made_up_rows()[:60]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "5")
+    try:
+        for size in (ngram_join.BLOCK_BYTES, 4096):  # one block, and several by their bytes
+            monkeypatch.setattr(ngram_join, "BLOCK_BYTES", size)
+            assert sorted(map(tuple, ngram_join.jaccard_groups(docs, 3, 90).collect())) == brute_force(rows, 3, 90)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_empty_table(spark):
     assert ngram_join.jaccard_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
