@@ -7,6 +7,9 @@ identifiers, the more specific first. Everything is built from DataFrame functio
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ SENTENCES = {
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "as-is": "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement",
     "apache-name": "licensed under the apache license version 2 0",
+    "apache-header": "licensed under the apache license version 2 0 the license",
     "apache-terms": "you may not use this file except in compliance with the license",
     "gpl3-name": "this work is licensed under the gnu general public license version 3",
     "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
@@ -33,17 +37,34 @@ SENTENCES = {
 #: Licences by the sentences that must follow each other. The first rule that matches at a place wins.
 RULES = (
     ("MIT", ("mit-grant", "mit-notice", "as-is")), ("MIT", ("mit-grant", "mit-notice")), ("MIT", ("mit-name",)), ("MIT", ("mit-named",)),
-    ("Apache-2.0", ("apache-name", "apache-terms")), ("Apache-2.0", ("apache-name",)),
+    ("Apache-2.0", ("apache-header", "apache-terms")), ("Apache-2.0", ("apache-header",)), ("Apache-2.0", ("apache-name", "apache-terms")), ("Apache-2.0", ("apache-name",)),
     ("GPL-3.0-or-later", ("gpl-free",)), ("GPL-2.0-or-later", ("gpl2-free",)), ("GPL-3.0-only", ("gpl3-name",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")), ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("CC-BY-NC-4.0", ("cc-by-nc",)), ("CC-BY-SA-4.0", ("cc-by-sa",)), ("CC-BY-4.0", ("cc-by",)),
 )
 
 
-def sentences(text: Column) -> Column:
-    """The normalised sentences of a text. List numbers at their start do not count."""
-    parts = F.split(text, r"(?<=[.!?;:])\s+|\n+")
-    return F.transform(parts, lambda s: F.trim(F.regexp_replace(F.regexp_replace(F.lower(s), r"^\s*(?:\(?[0-9a-z]\)|[0-9]+\.)\s+", ""), r"[^\p{L}\p{N}]+", " ")))
+#: A list number where a sentence may start, with what stands before it on its line.
+LIST_NUMBER = r"(?:\A|(?<=[.:;!?])\s|\n[^\p{L}\p{N}\n]*\n)[^\p{L}\p{N}(]*+(?:\(?[0-9a-z]\)|[0-9]{1,2}\.)\s+"
+
+
+def normalised(sentence: str) -> str:
+    """Lower case, words and numbers only, as ``sentences`` returns them."""
+    return re.sub(r"[\W_]+", " ", sentence.lower()).strip()
+
+
+def sentences(text: Column, known: Iterable[str]) -> Column:
+    """The normalised sentences of a text. List numbers at their start do not count.
+
+    A line end, colon or semicolon may end a sentence or lie within one: where a sentence
+    of ``known`` (normalised) fits, it is taken whole, else the text up to there. A full
+    stop and an empty line always end it.
+    """
+    ended = F.regexp_replace(F.regexp_replace(F.lower(text), LIST_NUMBER, "\n\n"), r"(?<=[.!?])\s+", "\n\n")
+    lines = F.regexp_replace(F.regexp_replace(ended, r"(?<=[:;])[^\S\n]+", "\n"), r"[^\p{L}\p{N}\n]+", " ")
+    whole = "|".join(s.replace(" ", r"(?: ?\n ?| )") for s in sorted(known, key=len, reverse=True) if s)
+    parts = F.regexp_extract_all(lines, F.lit(rf"(?:{whole})(?= ?(?:\n|\z))|[\p{{L}}\p{{N}}][^\n]*" if whole else r"[\p{L}\p{N}][^\n]*"), F.lit(0))
+    return F.transform(parts, lambda s: F.trim(F.regexp_replace(s, r"\s+", " ")))
 
 
 def recognise_licenses(docs: DataFrame, known: dict[str, str] = SENTENCES, rules: tuple = RULES) -> DataFrame:
@@ -55,11 +76,12 @@ def recognise_licenses(docs: DataFrame, known: dict[str, str] = SENTENCES, rules
     repeated rows each counts.
     """
     spark = docs.sparkSession
+    known = {name: normalised(text) for name, text in known.items()}
     codes = {name: f"{k:04d};" for k, name in enumerate(known)}
     table = F.broadcast(spark.createDataFrame([(text, codes[name]) for name, text in known.items()], "sentence string, code string"))
     longest = max(map(len, known.values()))
     found = (docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-             .select("doc_id", "row", F.posexplode(sentences(F.col("text"))).alias("place", "sentence"))
+             .select("doc_id", "row", F.posexplode(sentences(F.col("text"), known.values())).alias("place", "sentence"))
              .where(F.length("sentence").between(1, longest)).join(table, "sentence"))
     ordered = found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(F.struct("place", "code"))).alias("found"))
     gap = "transform(found, (x, i) -> concat(if(i > 0 and x.place > found[i - 1].place + 1, '|', ''), x.code))"
