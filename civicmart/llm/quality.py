@@ -51,23 +51,24 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) < 6, 0).otherwise(_let(words, count))
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
+def text_statistics(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Counts over the whole text of every document, and the features made of them.
 
     Words are runs of anything but ASCII white space. A null text has none, and every
-    count is then 0. Returns ``doc_id`` and the columns, a row per row of ``docs``.
+    count is then 0. Returns ``doc_id``, the ``carried`` columns and the counts, a row per row
+    of ``docs``.
     """
     trimmed = F.btrim(F.coalesce("text", F.lit("")), F.lit(SPACES))
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
-    base = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE)).alias("words"))
+    base = docs.select("doc_id", *carried, F.coalesce("text", F.lit("")).alias("text"), F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE)).alias("words"))
     counts = base.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        "doc_id", *carried, F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
         F.size(F.array_distinct("words")).alias("distinct_words"), F.size(lines).alias("n_lines"))
     words = F.greatest("n_words", F.lit(1))
-    return counts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", (F.col("word_chars") / words).alias(FEATURES[0]),
+    return counts.select("doc_id", *carried, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", (F.col("word_chars") / words).alias(FEATURES[0]),
                          (F.col("n_symbols") / words).alias(FEATURES[1]), (F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))).alias(FEATURES[2]),
                          (F.col("n_repeat_words") / words).alias(FEATURES[3]), (F.col("distinct_words") / words).alias(FEATURES[4]))
 
@@ -166,14 +167,14 @@ def learn_rules(labelled: DataFrame) -> list[Rule]:
     return rules
 
 
-def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judged(docs: DataFrame, labels: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Statistics and verdict for every document.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 is bad). Adds ``base_failed`` (under ten words,
     or over a fifth of them in repeated windows), ``verdict`` (which rule rejects, or ``keep``)
     and ``kept``, to what ``text_statistics`` returns.
     """
-    statistics = staged(text_statistics(docs), "text-statistics")
+    statistics = staged(text_statistics(docs, carried), "text-statistics")
     rules = learn_rules(statistics.join(labels.select("doc_id", (1 - F.col("quality")).alias("bad")), "doc_id"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return statistics.withColumns({"base_failed": failed, "verdict": verdict(rules)}).withColumn("kept", ~F.col("base_failed") & (F.col("verdict") == "keep"))

@@ -19,14 +19,16 @@ from civicmart.sources.tables import read_table
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the learned quality rules keep."""
-    judged = quality.judged(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(judged.where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    rows = docs.withColumn("document", F.struct(*docs.columns))  # each row goes with its own verdict, as a doc_id may be null or repeated
+    return quality.judged(rows, read_table(spark, sf_dir, "labels"), ("document",)).where("kept").select("document.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group with similar five-word shingles."""
-    groups = ngram_join.jaccard_groups(docs, n=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """The first document of each group with similar five-word shingles: one row, also where a doc_id is null or repeated."""
+    rows = staged(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")  # written, so that the numbers stay
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0).cast(docs.schema["doc_id"].dataType)).alias("doc_id"), "row")
+    groups = ngram_join.jaccard_groups(rows.select(key.alias("doc_id"), "text"), n=5, percent=80)
+    return rows.join(groups.where("doc_id = component_id").select("doc_id.row"), "row", "left_semi").select(docs.columns)
 
 
 def fresh_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
