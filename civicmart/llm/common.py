@@ -7,10 +7,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicmart.config import new_run_dir
 
+#: 64-bit blocks of the largest Bloom filter: 8 MB of bits. More keys only raise the share of false positives.
+MAX_BLOCKS = 1 << 20
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the session's shared folder and read it back.
@@ -18,11 +22,62 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     What follows starts from those files, so a lost executor costs no more than
     the tasks it ran, and a frame used twice is computed once.
     """
-    path = new_run_dir(df.sparkSession, name)
+    return _written(df, new_run_dir(df.sparkSession, name))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Workspace:
+    """A folder for the tables that a computation writes on its way; it goes when the computation ends.
+
+    By then, what the computation returns must have been written elsewhere.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._folder, self._tables = spark, new_run_dir(spark, name), 0
+
+    def staged(self, df: DataFrame, name: str) -> DataFrame:
+        self._tables += 1
+        return _written(df, f"{self._folder}/{self._tables}-{name}")
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        context = self._spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self._folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def bloom_probe(key: Column, blocks: int) -> tuple[Column, Column]:
+    """A key's block in a blocked Bloom filter, and its four bits there."""
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(key, F.lit(k)), F.lit(64)).cast("int")) for k in range(4)]
+    return F.pmod(F.xxhash64(key), F.lit(blocks)), bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2]).bitwiseOR(bits[3])
+
+
+def bloom_filter(keys: DataFrame, column: str, count: int) -> tuple[DataFrame, int]:
+    """The filter of about ``count`` keys, of bounded size and so safe to broadcast, and its number of blocks."""
+    blocks = min(MAX_BLOCKS, 1 << max(4, (count // 4).bit_length()))
+    block, bits = bloom_probe(F.col(column), blocks)
+    return keys.select(block.alias("block"), bits.alias("bits")).groupBy("block").agg(F.bit_or("bits").alias("filled")), blocks
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose ``column`` occurs in ``keys``, a written table.
+
+    A Bloom filter drops most others where they are read, so that only what is
+    wanted, and a few false positives, moves to the exact join.
+    """
+    bloom, blocks = bloom_filter(keys, column, keys.count())
+    block, bits = bloom_probe(F.col(column), blocks)
+    near = (rows.select(F.struct("*").alias("row"), block.alias("block"), bits.alias("bits"))
+            .join(F.broadcast(bloom), "block").where(F.col("filled").bitwiseAND(F.col("bits")) == F.col("bits")).select("row.*"))
+    return near.join(keys.select(column), column, "left_semi").select(*rows.columns)
+
+
 def batches_by_bytes(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.Table]:
     """Regroup record batches so that ``column`` holds about ``limit`` bytes at a time.
 

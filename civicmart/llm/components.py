@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.llm.common import staged
+from civicmart.llm.common import Workspace, staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,14 +15,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     what remains are kept. At least half of a component's nodes go per round, or all but
     the neighbours of one hub, so there are few rounds. Null ends are ignored.
     """
-    links = staged(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
-    labels = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("root", F.col("node"))
-    while not links.isEmpty():
-        parents = staged(links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent")), "parents")
-        labels = _moved(labels, parents, "root")
-        links = _moved(_moved(links, parents, "a"), parents, "b")
-        links = staged(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
-    return staged(labels, "labels")
+    def narrowed(links: DataFrame) -> DataFrame:
+        return links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    with Workspace(links.sparkSession, "components") as work:
+        links = work.staged(narrowed(links), "links")
+        labels = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("root", F.col("node"))
+        while not links.isEmpty():
+            parents = work.staged(links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent")), "parents")
+            labels = _moved(labels, parents, "root")
+            links = work.staged(narrowed(_moved(_moved(links, parents, "a"), parents, "b")), "links")
+        return staged(labels, "labels")
 
 
 def _moved(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:

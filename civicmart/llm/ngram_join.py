@@ -5,8 +5,11 @@ incidence matrix with its transpose. Only parts of that product are computed:
 
 1. Documents with equal sets become one class, so copies cost nothing further.
 2. Two sets of the required similarity share one of their rarest n-grams. How many of
-   those count follows from the set's size. Each such n-gram held by several classes is
-   a column; its classes are dealt into blocks of bounded size.
+   those count follows from the set's size. To order them, the sets that hold an n-gram
+   are counted over the cluster, for a fixed part of the hash space; its rarest come first.
+   Each n-gram that several classes have among their first is a column; its classes are
+   dealt into blocks of bounded size. Most documents have enough n-grams of their own and
+   take no further part.
 3. Bounds from the sizes, and from how many n-grams two sets have in each region of the
    hash space, discard pairs that cannot be similar enough. The remaining pairs connect
    classes to clusters; copies meet in many columns, but each has one cluster.
@@ -24,18 +27,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.llm.common import batches_by_bytes, changes, staged, whole_groups
+from civicmart.llm.common import Workspace, batches_by_bytes, changes, rows_with_keys, sorted_chunks, staged, whole_groups
 from civicmart.llm.components import connected_components
 from civicmart.llm.hashing import SubstringHashes, mix
 
 #: Rows of one block of the product, and bytes that they bring.
 BLOCK, BLOCK_BYTES = 512, 1 << 24
-#: Buckets of the frequency sketch that orders n-grams; a bound on what is broadcast.
-BUCKETS = 1 << 18
 #: Regions of the hash space in which the n-grams of a set are counted.
 REGIONS = 256
 #: Rows that are compared at a time; a pair of blocks stays together.
 ROWS = 20_000
+#: Rows whose n-grams are counted at a time.
+COUNTED_ROWS = 200_000
 #: Bytes of text that one task shingles at a time.
 TEXT_BYTES = 1 << 19
 
@@ -72,54 +75,91 @@ def shingles(texts: pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[new], value[new]
 
 
-def digests(rows: np.ndarray, value: np.ndarray, count: int) -> pa.Array:
+def digests(rows: np.ndarray, value: np.ndarray, count: int) -> np.ndarray:
     """A 128-bit digest of the set of each row; equal sets have equal digests."""
     out = np.zeros((count, 2), np.uint64)
     np.add.at(out[:, 0], rows, mix(value ^ np.uint64(0xA5A5A5A5A5A5A5A5)))
     np.add.at(out[:, 1], rows, mix(value * np.uint64(0xC2B2AE3D27D4EB4F) + np.uint64(1)))
-    return pa.array(map(bytes, out), pa.binary())
+    return out
 
 
-def _frequent(docs: DataFrame, n: int) -> np.ndarray:
-    """About how many documents hold the n-grams of each hash bucket.
+def _ordering(value: np.ndarray, percent: int) -> np.ndarray:
+    """Which n-grams are counted: a fixed part of the hash space, twice as large as a prefix needs."""
+    return (value >> np.uint64(48)) < np.uint64(min(1 << 16, (1 << 16) * 2 * (100 - percent) // 100))
 
-    The order of n-grams that follows from it decides how fast the join is, never its result.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
-        for table in batches_by_bytes(batches, "text", TEXT_BYTES):
-            total += np.bincount((shingles(table["text"], n)[1] >> np.uint64(46)).astype(np.int64), minlength=BUCKETS)
-        often = np.flatnonzero(total > 4 * total.mean() + 2)
-        yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(total[often])], names=["bucket", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    out = np.zeros(BUCKETS, np.int64)
-    for bucket, total in counted.collect():  # at most BUCKETS rows
-        out[bucket] = total
-    return out
 
+def _prefix_length(size: np.ndarray, percent: int) -> np.ndarray:
+    """Two similar sets share one of so many of their first n-grams, in any common order."""
+    return size - -(-percent * size // 100) + 1
 
-def _profiles(docs: DataFrame, n: int, percent: int, frequent) -> DataFrame:
-    """Per document: ``size``, ``node`` (a digest of its set), ``prefix`` (its rarest n-grams) and ``regions``."""
+
+def _profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Per document: ``size``, ``node`` (a digest of its set), ``id`` (a part of it) and ``regions``.
+
+    ``counted`` of its n-grams are ordered by their frequency, and ``first`` of those belong to its prefix.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in batches_by_bytes(batches, "text", TEXT_BYTES):
             rows, value = shingles(table["text"], n)
             count = len(table)
-            size = np.bincount(rows, minlength=count)
-            order = np.lexsort((value, frequent.value[(value >> np.uint64(46)).astype(np.int64)], rows))
-            rank = np.arange(len(rows)) - (np.cumsum(size) - size)[rows]
-            keep = rank < (size - -(-percent * size // 100) + 1)[rows]
-            prefix, lengths = value[order][keep].view(np.int64), np.bincount(rows[keep], minlength=count)
             regions = np.bincount(rows * REGIONS + (value & np.uint64(REGIONS - 1)).astype(np.int64), minlength=count * REGIONS)
             regions = regions.astype(np.uint8).reshape(count, REGIONS)  # modulo 256
+            sets, size = digests(rows, value, count), np.bincount(rows, minlength=count)
+            counted = np.bincount(rows[_ordering(value, percent)], minlength=count)
             yield pa.RecordBatch.from_arrays([
-                table["doc_id"].combine_chunks(), pa.array(size), digests(rows, value, count),
-                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(prefix)), pa.array(map(bytes, regions), pa.binary()),
-            ], names=["doc_id", "size", "node", "prefix", "regions"])
+                table["doc_id"].combine_chunks(), pa.array(size), pa.array(map(bytes, sets), pa.binary()), pa.array(sets[:, 0].copy().view(np.int64)),
+                pa.array(counted), pa.array(np.minimum(counted, _prefix_length(size, percent))), pa.array(map(bytes, regions), pa.binary()),
+            ], names=["doc_id", "size", "node", "id", "counted", "first", "regions"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, size long, node binary, id long, counted long, first long, regions binary")
+
+
+def _first_grams(n: int, percent: int):
+    """The n-grams that may be among the first of a set: the counted ones and, after those in the order, others by their hash."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in batches_by_bytes(batches, "text", TEXT_BYTES):
+            rows, value = shingles(table["text"], n)
+            ids = digests(rows, value, len(table))[:, 0].copy()
+            _, first = np.unique(ids, return_index=True)
+            new = np.isin(rows, first)  # copies side by side count once
+            rows, value = rows[new], value[new]
+            size, counted = np.bincount(rows, minlength=len(table)), _ordering(value, percent)
+            order = np.lexsort((value, ~counted, rows))
+            rank = np.arange(len(rows)) - (np.cumsum(size) - size)[rows]
+            keep = order[counted[order] | (rank < _prefix_length(size, percent)[rows])]
+            yield pa.RecordBatch.from_arrays([pa.array(value[keep].view(np.int64)), pa.array(ids[rows[keep]].view(np.int64)), pa.array(counted[keep])], names=["gram", "id", "counted"])
+
+    return run
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, size long, node binary, prefix array<long>, regions binary")
+
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From sorted rows, the n-grams that several sets have, with how many.
+
+    One that may go on in another chunk or task counts as the most frequent in each of them.
+    """
+    for chunk, group, goes_on in sorted_chunks(batches, ["gram"], len, COUNTED_ROWS):
+        new = changes(chunk["gram"].to_numpy(), chunk["id"].to_numpy())
+        holders = np.where(goes_on, np.iinfo(np.int32).max, np.bincount(group, weights=new)[group])
+        keep = pa.array(np.flatnonzero(new & (holders > 1)))
+        if len(keep):
+            yield from chunk.append_column("holders", pa.array(holders.astype(np.int32))).take(keep).to_batches()
+
+
+def _shared_prefixes(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
+    """The first n-grams of each set, rarest first, that other sets have too: ``node`` and ``gram``.
+
+    A set with enough n-grams of its own to fill its prefix has none and links with nothing.
+    """
+    order = ["gram", "id"]
+    shared = (docs.select("text").mapInArrow(_first_grams(n, percent), "gram long, id long, counted boolean")
+              .repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_holders, "gram long, id long, counted boolean, holders int")
+              .groupBy("id").agg(F.array_sort(F.collect_set(F.when(F.col("counted"), F.struct("holders", "gram")))).alias("counted_grams"),
+                                 F.collect_set(F.when(~F.col("counted"), F.col("gram"))).alias("others")))
+    own = F.col("counted") - F.size("counted_grams")
+    rarest = F.slice("counted_grams", F.lit(1), F.greatest(F.col("first") - own, F.lit(0)).cast("int"))
+    return members.join(shared, "id").select("node", F.explode(F.concat(F.transform(rarest, lambda x: x["gram"]), "others")).alias("gram"))
 
 
 def _possible(percent: int):
@@ -218,33 +258,34 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     texts and texts without words have no shingles and link with nothing. Repeated rows
     have equal sets and share a component.
     """
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs, n))
-    profiles = staged(_profiles(docs, n, percent, frequent), "ngram-profiles")
-    classes = staged(profiles.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size")), "ngram-classes")
-    members = profiles.join(classes.select("node", "doc_id"), ["node", "doc_id"], "left_semi").dropDuplicates(["node"])
-
-    keys = ["gram", "low", "high"]
-    postings = _in_blocks(members.select("node", F.lit(REGIONS).alias("bytes"), F.explode("prefix").alias("gram")), "gram")
-    possible = connected_components(
-        postings.join(members.select("node", "size", "regions"), "node").repartition(*keys).sortWithinPartitions(*keys)
-        .mapInArrow(_possible(percent), "a binary, b binary"))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in batches_by_bytes(batches, "text", TEXT_BYTES):
-            rows, value = shingles(table["text"], n)
-            ends = np.append(0, np.cumsum(np.bincount(rows, minlength=len(table))))
-            yield pa.RecordBatch.from_arrays([digests(rows, value, len(table)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(value.view(np.int64)))], names=["node", "shingles"])
-
-    wanted = docs.select("doc_id", "text").join(classes.join(possible, "node", "left_semi").select("doc_id").distinct(), "doc_id", "left_semi")
-    candidates = wanted.mapInArrow(sets, "node binary, shingles array<long>").dropDuplicates(["node"])
-    keys = ["cluster", "low", "high"]
-    lengths = classes.select("node", (8 * F.col("size")).alias("bytes"))
-    clusters = _in_blocks(possible.join(lengths, "node").select("node", "bytes", F.xxhash64("root").alias("cluster")), "cluster")
-    links = (clusters.join(candidates, "node").repartition(*keys).sortWithinPartitions(*keys)
-             .mapInArrow(_links(percent), "a binary, b binary"))
-    roots = connected_components(links)
-    grouped = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = grouped.join(smallest, "root").select("node", "component_id")
-    return (profiles.select("doc_id", "size", "node").join(named, "node", "left")
-            .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+    with Workspace(docs.sparkSession, "ngram-join") as work:
+        profiles = work.staged(_profiles(docs, n, percent), "profiles")
+        classes = work.staged(profiles.where("size > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
+                                                                             *(F.first(c).alias(c) for c in ("id", "counted", "first", "regions"))), "classes")
+        prefixes = work.staged(_shared_prefixes(docs, classes, n, percent), "prefixes")
+        keys = ["gram", "low", "high"]
+        postings = _in_blocks(prefixes.withColumn("bytes", F.lit(REGIONS)), "gram")
+        possible = connected_components(
+            postings.join(classes.select("node", "size", "regions"), "node").repartition(*keys).sortWithinPartitions(*keys)
+            .mapInArrow(_possible(percent), "a binary, b binary"))
+
+        def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for table in batches_by_bytes(batches, "text", TEXT_BYTES):
+                rows, value = shingles(table["text"], n)
+                ends = np.append(0, np.cumsum(np.bincount(rows, minlength=len(table))))
+                nodes = pa.array(map(bytes, digests(rows, value, len(table))), pa.binary())
+                yield pa.RecordBatch.from_arrays([nodes, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(value.view(np.int64)))], names=["node", "shingles"])
+
+        wanted = work.staged(classes.join(possible, "node", "left_semi").select("doc_id").distinct(), "wanted")
+        candidates = rows_with_keys(docs.select("doc_id", "text"), wanted, "doc_id").mapInArrow(sets, "node binary, shingles array<long>").dropDuplicates(["node"])
+        keys = ["cluster", "low", "high"]
+        lengths = classes.select("node", (8 * F.col("size")).alias("bytes"))
+        clusters = _in_blocks(possible.join(lengths, "node").select("node", "bytes", F.xxhash64("root").alias("cluster")), "cluster")
+        links = (clusters.join(candidates, "node").repartition(*keys).sortWithinPartitions(*keys)
+                 .mapInArrow(_links(percent), "a binary, b binary"))
+        roots = connected_components(links)
+        grouped = classes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+        named = grouped.join(smallest, "root").select("node", "component_id")
+        return staged(profiles.select("doc_id", "size", "node").join(named, "node", "left")
+                      .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")), "ngram-groups")

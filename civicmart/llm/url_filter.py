@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: 64-bit blocks of the largest filter: 8 MB of bits. A longer list only raises the share of false positives.
-MAX_BLOCKS = 1 << 20
+from civicmart.llm.common import bloom_filter, bloom_probe
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -28,12 +28,6 @@ def _folder(path: Column, depth: int) -> Column:
     return F.concat(F.substring_index(path, "/", depth), F.lit("/")) if depth else F.lit("")
 
 
-def _probe(key: Column, blocks: int) -> tuple[Column, Column]:
-    """A key's block in the filter, and its four bits there."""
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(key, F.lit(k)), F.lit(64)).cast("int")) for k in range(4)]
-    return F.pmod(F.xxhash64(key), F.lit(blocks)), bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2]).bitwiseOR(bits[3])
-
-
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """Judge every page by the longest rule that fits its url.
 
@@ -46,9 +40,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
                          (F.length("path") - F.length(F.replace(F.col("path"), F.lit("/"), F.lit("")))).alias("depth"), "host")
     count, labels, depth = rules.agg(F.count("*"), F.max("labels"), F.max("depth")).first()
     keyed = rules.withColumn("key", F.concat("host", F.when(F.col("depth") > 0, F.expr("concat(substring_index(rule_path, '/', depth), '/')")).otherwise("")))
-    blocks = min(MAX_BLOCKS, 1 << max(4, (count // 4).bit_length()))
-    block, bits = _probe(F.col("key"), blocks)
-    bloom = keyed.select(block.alias("block"), bits.alias("bits")).groupBy("block").agg(F.bit_or("bits").alias("filled"))
+    bloom, blocks = bloom_filter(keyed, "key", count)
+    block, bits = bloom_probe(F.col("key"), blocks)
 
     pages = with_host_and_path(pages)
     urls = pages.select("host", "path").distinct()
@@ -59,5 +52,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     fitting = (possible.select("host", "path", "key").join(keyed.select("key", "rule", "rule_path", "verdict"), "key")
                .where(F.startswith("path", "rule_path")))
     longest = fitting.groupBy("host", "path").agg(F.max(F.struct(F.length("rule").alias("length"), "rule", "verdict")).alias("best"))
-    return (pages.join(longest, ["host", "path"], "left")
-            .select(*[F.col(c) for c in pages.columns if c not in ("rule", "verdict")], F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict")))
+    others = [c for c in pages.columns if c not in ("rule", "verdict")]
+    return (pages.select("host", "path", F.struct(*others).alias("page")).join(longest, ["host", "path"], "left")
+            .select("page.*", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict")))
