@@ -118,13 +118,26 @@ def joined(tokenizer: Tokenizer, parts: list[str], encoded: list[Tokens]) -> Tok
     return nodes[0][1]
 
 
+def _described(tokenizer: Tokenizer, keys: pa.Array, encoded: list[bytes]) -> pa.RecordBatch:
+    """Token ids with their number, digest and text."""
+    ids = [np.frombuffer(x, "<u4").tolist() for x in encoded]
+    digests = [hashlib.sha256(" ".join(map(str, x)).encode()).hexdigest() for x in ids]
+    decoded = tokenizer.decode_batch(ids, skip_special_tokens=False)
+    return pa.record_batch([keys, pa.array(encoded, pa.binary()), pa.array(map(len, ids), pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())],
+                           names=["doc_id", "ids", "n_tokens", "ids_sha256", "decoded"])
+
+
 def encode_texts(docs: DataFrame, path: str, leaf: int = LEAF) -> DataFrame:
-    """The token ids of every whole text: ``doc_id``, ``ids`` (binary, unsigned 32-bit).
+    """The token ids of every whole text: ``doc_id``, ``ids`` (binary, unsigned 32-bit), ``n_tokens``, ``ids_sha256``, ``decoded``.
 
-    They are those of the tokenizer file at ``path`` without special tokens added. A
-    null text counts as empty and has no ids. Repeated rows each give a row.
+    They are those of the tokenizer file at ``path`` without special tokens added. The digest
+    is that of the decimal ids joined by single spaces, and ``decoded`` the text that the
+    tokenizer makes of them, special tokens included. A null text counts as empty and has no
+    ids. Repeated rows each give a row. All is done in one step, as each further one would
+    load the tokenizer into another process.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, ids binary, n_tokens long, ids_sha256 string, decoded string"
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,8 +145,7 @@ def encode_texts(docs: DataFrame, path: str, leaf: int = LEAF) -> DataFrame:
         for whole in batches:
             for start in range(0, len(whole), 256):
                 batch = whole.slice(start, 256)
-                yield pa.record_batch([batch["doc_id"], pa.array(encoder.encode(batch["text"].to_pylist()), pa.binary())],
-                                      names=["doc_id", "ids"])
+                yield _described(encoder.tokenizer, batch["doc_id"], encoder.encode(batch["text"].to_pylist()))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -144,45 +156,22 @@ def encode_texts(docs: DataFrame, path: str, leaf: int = LEAF) -> DataFrame:
     def encode_leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = ChunkEncoder.load(path).tokenizer
         for batch in batches:
-            encoded = [Tokens.encode(tokenizer, text) for text in batch["text"]]
-            yield batch.assign(ids=[t.ids for t in encoded], starts=[t.starts for t in encoded], ends=[t.ends for t in encoded])
-
-    def join_leaves(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("leaf")
-        encoded = [Tokens(*(np.asarray(x, np.int64) for x in spans)) for spans in zip(group["ids"], group["starts"], group["ends"], strict=True)]
-        ids = joined(ChunkEncoder.load(path).tokenizer, list(group["text"]), encoded).ids
-        return pd.DataFrame({"doc_id": group["doc_id"].iloc[:1], "ids": [ids.astype("<u4").tobytes()]})
+            for at in range(len(batch)):  # one at a time, as the places of its tokens take far more room than the text
+                part = batch.iloc[at:at + 1]
+                tokens = Tokens.encode(tokenizer, part["text"].iloc[0])
+                yield part.assign(ids=[tokens.ids], starts=[tokens.starts], ends=[tokens.ends])
+
+    def join_leaves(group: pa.Table) -> pa.Table:
+        group = group.sort_by("leaf")
+        encoded = [Tokens(*(column[k].values.to_numpy().astype(np.int64) for column in (group["ids"], group["starts"], group["ends"]))) for k in range(len(group))]
+        tokenizer = ChunkEncoder.load(path).tokenizer
+        ids = joined(tokenizer, group["text"].to_pylist(), encoded).ids
+        return pa.Table.from_batches([_described(tokenizer, group["doc_id"].slice(0, 1).combine_chunks(), [ids.astype("<u4").tobytes()])])
 
-    short = rows.where(F.length("text") <= leaf).mapInArrow(encode, f"doc_id {kind}, ids binary")
+    short = rows.where(F.length("text") <= leaf).mapInArrow(encode, schema)
     long = (rows.where(F.length("text") > leaf).withColumn("row", F.monotonically_increasing_id())
             .mapInPandas(cut, f"doc_id {kind}, row long, leaf int, text string")
             .repartition("row", "leaf")
-            .mapInPandas(encode_leaves, f"doc_id {kind}, row long, leaf int, text string, ids array<long>, starts array<long>, ends array<long>")
-            .groupBy("row").applyInPandas(join_leaves, f"doc_id {kind}, ids binary"))
+            .mapInPandas(encode_leaves, f"doc_id {kind}, row long, leaf int, text string, ids array<int>, starts array<int>, ends array<int>")
+            .groupBy("row").applyInArrow(join_leaves, schema))
     return short.unionByName(long)
-
-
-def with_decoded_text(encoded: DataFrame, path: str) -> DataFrame:
-    """Add ``decoded``: the text that the tokenizer makes of ``ids``, special tokens included."""
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ChunkEncoder.load(path).tokenizer
-        for whole in batches:
-            for start in range(0, len(whole), 256):
-                batch = whole.slice(start, 256)
-                ids = [np.frombuffer(x or b"", "<u4").tolist() for x in batch["ids"].to_pylist()]
-                texts = pa.array(tokenizer.decode_batch(ids, skip_special_tokens=False), pa.string())
-                yield pa.record_batch([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
-
-    return encoded.mapInArrow(decode, encoded.withColumn("decoded", F.lit("")).schema)
-
-
-def with_ids_digest(encoded: DataFrame) -> DataFrame:
-    """Add ``n_tokens`` and ``ids_sha256``, the digest of the decimal ids joined by single spaces."""
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [np.frombuffer(x or b"", "<u4").tolist() for x in batch["ids"].to_pylist()]
-            digests = [hashlib.sha256(" ".join(map(str, x)).encode()).hexdigest() for x in ids]
-            yield pa.record_batch([*batch.columns, pa.array(map(len, ids), pa.int64()), pa.array(digests, pa.string())],
-                                  names=[*batch.schema.names, "n_tokens", "ids_sha256"])
-
-    return encoded.mapInArrow(digest, encoded.withColumns({"n_tokens": F.lit(0).cast("long"), "ids_sha256": F.lit("")}).schema)

@@ -79,6 +79,5 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 
 def encoded_and_decoded(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    path = tokenizer_path(WORD_TOKENIZER)
-    encoded = bpe.with_ids_digest(bpe.with_decoded_text(bpe.encode_texts(read_table(spark, tables, "documents"), path), path))
+    encoded = bpe.encode_texts(read_table(spark, tables, "documents"), tokenizer_path(WORD_TOKENIZER))
     return encoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -33,7 +33,7 @@ def reference(name, special=False):
 def test_encoded_in_leaves_as_in_one_piece(spark, name):
     path, rows = tokenizer_path(name), list(enumerate(texts()))
     docs = spark.createDataFrame(rows + rows[5:7], SCHEMA).selectExpr("*", "1 as ids", "2 as leaf")
-    got = bpe.with_ids_digest(bpe.with_decoded_text(bpe.encode_texts(docs, path, leaf=100), path)).collect()
+    got = bpe.encode_texts(docs, path, leaf=100).collect()
     tokenizer = reference(name)
     assert len(got) == len(rows) + 2
     for row in got:
