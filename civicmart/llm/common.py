@@ -156,3 +156,17 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     out = np.ones(len(columns[0]), bool)
     out[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
     return out
+
+
+def has_numbers(column: str) -> Column:
+    """Whether an array holds numbers only: at least one, none null or infinite."""
+    number = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.coalesce((F.size(column) > 0) & number, F.lit(False))
+
+
+def padded(column: pa.ListArray, width: int) -> np.ndarray:
+    """Vectors as the rows of a matrix in double precision; shorter ones go on with zeros."""
+    lengths = pc.list_value_length(column).to_numpy(zero_copy_only=False)
+    out = np.zeros((len(column), width))
+    out[np.arange(width) < lengths[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
+    return out

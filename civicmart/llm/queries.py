@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicmart.llm import bpe, html_text, licenses, metric_search, ngram_join, packing, quality, recount, repeated_text, url_filter
+from civicmart.llm import (bpe, fill_in_middle, hash_search, html_text, licenses, metric_search, ngram_join, packing, quality, recount, repeated_text, url_filter,
+                           vector_codes)
+from civicmart.llm.common import staged
 from civicmart.llm.tokens import tokenizer_path
 from civicmart.sources.tables import read_table
 
@@ -81,3 +83,25 @@ def encoded_and_decoded(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     encoded = bpe.encode_texts(read_table(spark, tables, "documents"), tokenizer_path(WORD_TOKENIZER))
     return encoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def approximate_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """About the twenty highest inner products for every twentieth vector, among all others."""
+    vectors = read_table(spark, tables, "embeddings")
+    return hash_search.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def infilling_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with digests of the result and of the text rebuilt from it."""
+    made = fill_in_middle.rearrange(read_table(spark, tables, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored(F.col("form"), F.col("output")), 256).alias("restored_sha256"))
+
+
+def vector_code_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Short codes of all vectors, with what they lose for each vector and each label."""
+    coded, books = vector_codes.compress(read_table(spark, tables, "embeddings"))
+    coded = staged(coded.select("vec_id", "label", F.lower(F.hex("code")).alias("code"), "error"), "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(labels, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256")))
