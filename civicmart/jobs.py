@@ -157,6 +157,22 @@ def summary_as_of_each_delivery(spark, tables_dir):
 
 
 # -- payloads and staging ---------------------------------------------------
+@job
+def load_new_payloads_by_run(spark, tables_dir):
+    """What each quarterly run loads when it takes only payloads that no earlier run took."""
+    return mart.load_by_run(_store(spark, "load_new_payloads"), Sources.from_dir(spark, tables_dir), _quarterly_runs())
+
+
+@job
+def free_replaced_data(spark, tables_dir):
+    """Copies left of each replaced table after two runs of the whole job and a clean-up."""
+    store, sources = _store(spark, "free_replaced_data"), Sources.from_dir(spark, tables_dir)
+    for _ in range(2):
+        mart.build_trust_mart(store, sources)
+    mart.free_replaced_tables(store)
+    return mart.replaced_tables_report(store)
+
+
 @job
 def flatten_indicator_envelopes(spark, tables_dir):
     """Records of every economic payload; payloads without records are reported.
@@ -200,6 +216,7 @@ def select_profile_variables(spark, tables_dir):
         read_table(spark, tables_dir, "profile_payloads"), "acs1", "profile", "state", 2018, 2023, list(PROFILE_VARIABLES) + ["NAME"])
 
 
+@job
 def select_indicator_slice(spark, tables_dir):
     """Payloads of one series, table, line, level and year range."""
     return payloads.select_indicator_slice(read_table(spark, tables_dir, "indicator_payloads"),

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.operators.combine import combine_star, derive_metrics
-from civicmart.parallel import run_concurrently
+from civicmart.operators.loads import load_new_payloads, load_report
 from civicmart.operators.staging import stage_indicator_series, stage_profile
 from civicmart.operators.survey import project_survey_items, spread_rows, survey_state_summary
+from civicmart.parallel import run_concurrently
 from civicmart.schemas import INDICATOR_STORE_SCHEMA, PROFILE_STORE_SCHEMA
 from civicmart.sinks.store import TableStore
 from civicmart.sources.tables import Sources
@@ -28,8 +29,11 @@ FIRST_LAG = 1
 ATTEMPTS = 6
 
 GDP_TABLE, RPP_TABLE, PROFILE_TABLE = "gdp_staged", "rpp_staged", "profile_staged"
+STAGED_TABLES = {"gdp": GDP_TABLE, "rpp": RPP_TABLE, "profile": PROFILE_TABLE}
 RAW_SURVEY_TABLE, SUMMARY_TABLE = "raw_survey", "survey_summary"
 COMBINED_TABLE, FINAL_TABLE = "combined", "final"
+#: Tables that each run writes anew.
+REPLACED_TABLES = (RAW_SURVEY_TABLE, SUMMARY_TABLE, COMBINED_TABLE, FINAL_TABLE)
 
 
 class NoVintageError(RuntimeError):
@@ -60,20 +64,30 @@ def newest_staged_years(staged: dict[str, DataFrame], as_of: dt.datetime, first_
 
 
 def stage_sources(store: TableStore, sources: Sources, as_of: dt.datetime) -> dict[str, DataFrame]:
-    """Stage GDP, RPP and profile rows of payloads fetched at or before as_of.
+    """Stage GDP, RPP and profile rows of payloads fetched at or before as_of that no earlier run loaded.
 
     The three loads write different tables and do not depend on each other,
     so they are submitted as concurrent Spark jobs that share the cluster.
     """
-    loads = {
-        "gdp": lambda: stage_indicator_series(store, GDP_TABLE, sources.indicator_payloads, "gdp",
-                                              initial=sources.gdp_store, as_of=as_of),
-        "rpp": lambda: stage_indicator_series(store, RPP_TABLE, sources.indicator_payloads, "rpp",
-                                              initial=sources.rpp_store, as_of=as_of),
-        "profile": lambda: stage_profile(store, PROFILE_TABLE, sources.profile_payloads,
-                                         initial=sources.profile_store, as_of=as_of),
-    }
-    return run_concurrently(loads)
+    indicators = sources.indicator_payloads.where(F.col("line_code") == 1)
+
+    def series(name: str, table: str, initial: DataFrame):
+        return lambda: load_new_payloads(store, table, indicators.where(F.col("series") == name), as_of,
+                                         lambda new: stage_indicator_series(store, table, new, name, initial=initial))
+
+    return run_concurrently({
+        "gdp": series("gdp", GDP_TABLE, sources.gdp_store),
+        "rpp": series("rpp", RPP_TABLE, sources.rpp_store),
+        "profile": lambda: load_new_payloads(store, PROFILE_TABLE, sources.profile_payloads, as_of,
+                                             lambda new: stage_profile(store, PROFILE_TABLE, new, initial=sources.profile_store)),
+    })
+
+
+def load_by_run(store: TableStore, sources: Sources, run_times: list[dt.datetime]) -> DataFrame:
+    """Stage what is new at each run time, oldest first; return what each run added and rejected."""
+    for run_as_of in sorted(run_times):
+        stage_sources(store, sources, run_as_of)
+    return load_report(store, STAGED_TABLES, run_times)
 
 
 def stage_survey(store: TableStore, sources: Sources) -> DataFrame:
@@ -99,6 +113,24 @@ def build_trust_mart(store: TableStore, sources: Sources, as_of: dt.datetime = D
     return store.replace(FINAL_TABLE, derive_metrics(combined))
 
 
+def refresh_trust_mart(store: TableStore, sources: Sources, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One run of the job, after which the tables it replaced are freed."""
+    final = build_trust_mart(store, sources, as_of)
+    free_replaced_tables(store)
+    return final
+
+
+def free_replaced_tables(store: TableStore) -> int:
+    """Free what earlier runs of this store left of the tables that each run writes anew."""
+    return sum(store.free_replaced(name) for name in REPLACED_TABLES)
+
+
+def replaced_tables_report(store: TableStore) -> DataFrame:
+    """Rows of each table that runs replace, and how many copies of its data the store holds."""
+    return store.spark.createDataFrame([(name, store.read(name).count(), store.copies(name)) for name in REPLACED_TABLES],
+                                       "table_name string, rows long, copies long")
+
+
 def staged_tables(store: TableStore) -> dict[str, DataFrame]:
     return {"gdp": store.read(GDP_TABLE, INDICATOR_STORE_SCHEMA),
             "rpp": store.read(RPP_TABLE, INDICATOR_STORE_SCHEMA),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from civicmart.functions.instants import utc
 from civicmart.plans.history import quarterly_run_times
-from civicmart.plans.mart import NoVintageError, build_trust_mart
+from civicmart.plans.mart import NoVintageError, refresh_trust_mart
 from civicmart.sinks.store import TableStore
 from civicmart.sources.tables import Sources
 
@@ -37,7 +37,7 @@ def log_notification(event: dict) -> None:
 def run_schedule(spark: SparkSession, store: TableStore, sources: Sources, run_times: list[dt.datetime],
                  retries: int = 5, retry_delay_s: float = 10.0,
                  notify: Callable[[dict], None] = log_notification,
-                 build: Callable[..., DataFrame] = build_trust_mart) -> DataFrame:
+                 build: Callable[..., DataFrame] = refresh_trust_mart) -> DataFrame:
     """Run the job (``build``) at each run time, in order, into one store; return the run log."""
     records = []
     for run_as_of in sorted(run_times):

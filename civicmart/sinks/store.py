@@ -7,11 +7,19 @@ segment replaces everything before it; an ``append`` segment adds rows.
 Readers take the newest committed base and the appends after it, which makes
 replacing a table atomic from a reader's point of view.  One writer per
 table is assumed; segments are never rewritten.
+
+A replaced copy stays until ``free_replaced`` removes it.  A reader that needs a
+copy for longer takes it with ``reading``, which leaves a note in the store:
+no copy that such a note names is removed, whichever process reads it.
 """
 
 from __future__ import annotations
 
 import re
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -26,6 +34,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
+        self._written: set[str] = set()
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -50,9 +59,14 @@ class TableStore:
         return self._fs.exists(self._Path(f"{segment_path}/_SUCCESS"))
 
     def _next_segment(self, name: str, kind: str) -> str:
+        path = f"{self.table_dir(name)}/seg-{self.newest_segment(name) + 1:08d}-{kind}"
+        self._written.add(path)
+        return path
+
+    def newest_segment(self, name: str) -> int:
+        """The number of the table's last write; 0 before the first."""
         segments = self._segment_names(name)
-        highest = segments[-1][0] if segments else 0
-        return f"{self.table_dir(name)}/seg-{highest + 1:08d}-{kind}"
+        return segments[-1][0] if segments else 0
 
     def live_paths(self, name: str) -> list[str]:
         """The newest committed base and the committed appends after it.
@@ -80,7 +94,71 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+    def rows_appended(self, name: str, after: int) -> int:
+        """Rows that appends later than segment ``after`` added (a count of file footers)."""
+        live = set(self.live_paths(name))
+        paths = [path for number, kind, path in self._segment_names(name) if kind == "append" and number > after and path in live]
+        return self.spark.read.parquet(*paths).count() if paths else 0
+
+    def copies(self, name: str) -> int:
+        """How many whole copies of the table's data lie in the store, the current one included."""
+        return sum(kind == "base" and self._committed(path) for _, kind, path in self._segment_names(name))
+
+    @contextmanager
+    def reading(self, name: str) -> Iterator[DataFrame]:
+        """The table as it is now. Until the block ends, no one frees that copy.
+
+        The note is left before the copy is checked to be there, and ``free_replaced``
+        hides a copy before it looks for notes, so one of the two always gives way.
+        """
+        while True:
+            paths = self.live_paths(name)
+            if not paths:
+                raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
+            note = self._Path(f"{self.root}/_readers/{name}/{self._number(paths[0]):08d}-{uuid.uuid4().hex}")
+            self._fs.create(note).close()
+            try:
+                if self._committed(paths[0]):
+                    yield self.spark.read.parquet(*paths)
+                    return
+            finally:
+                self._fs.delete(note, False)
+
+    @staticmethod
+    def _number(path: str) -> int:
+        return int(_SEGMENT.match(path.rsplit("/", 1)[1])[1])
+
+    def _in_use(self, name: str, hours: float) -> set[int]:
+        """The copies that readers use. Notes left longer ago than ``hours`` come from readers that ended without notice."""
+        folder = self._Path(f"{self.root}/_readers/{name}")
+        if not self._fs.exists(folder):
+            return set()
+        since = (time.time() - 3600 * hours) * 1000
+        return {int(s.getPath().getName()[:8]) for s in self._fs.listStatus(folder) if s.getModificationTime() >= since}
+
     # -- writes -----------------------------------------------------------
+    def free_replaced(self, name: str, reader_hours: float = 24) -> int:
+        """Remove the copies of ``name`` that this store object wrote and has since replaced.
+
+        A copy in use stays, with the rows appended to it, for a later call. So does whatever
+        other processes wrote. Returns the number of segments removed.
+        """
+        live = self.live_paths(name)
+        freed, base = 0, 0
+        for number, kind, path in self._segment_names(name) if live else []:
+            base = number if kind == "base" else base
+            if number >= self._number(live[0]) or path not in self._written:
+                continue
+            mark, hidden = self._Path(f"{path}/_SUCCESS"), self._Path(f"{path}/_REPLACED")
+            self._fs.rename(mark, hidden)
+            if base in self._in_use(name, reader_hours):
+                self._fs.rename(hidden, mark)
+            else:
+                self._fs.delete(self._Path(path), True)
+                self._written.discard(path)
+                freed += 1
+        return freed
+
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Replace rows and schema; readers see the old or the new table."""
         df.write.mode("errorifexists").parquet(self._next_segment(name, "base"))
