@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicmart.config import new_run_dir
-from civicmart.operators import geo, indicators, payloads, profile, survey
+from civicmart.operators import answers, geo, indicators, payloads, profile, survey
 from civicmart.operators.staging import BatchRejected, append_unique, stage_indicator_series, stage_profile
-from civicmart.plans import analysis, history, mart
+from civicmart.plans import analysis, history, mart, trust
 from civicmart.schemas import INDICATOR_KEY, INDICATOR_STORE_SCHEMA, PROFILE_VARIABLES
 from civicmart.sinks.store import TableStore
 from civicmart.sources.payloads import flatten_indicator_envelopes as _flatten_envelopes
@@ -132,6 +132,21 @@ def weekly_trust_by_state(spark, tables_dir):
     return survey.weekly_trust_by_state(_survey(spark, tables_dir))
 
 
+@job
+def item_correlation_matrix(spark, tables_dir):
+    """Correlation between every two coded survey items over the responses that answer both."""
+    return answers.item_correlation_matrix(_survey(spark, tables_dir))
+
+
+@job
+def survey_answer_changes(spark, tables_dir):
+    """Coded answers that a later delivery of the same case corrected; unclear cases are set aside in a table."""
+    store = _store(spark, "survey_answer_changes")
+    versions, unclear = answers.case_versions(_survey(spark, tables_dir))
+    store.replace("unclear_cases", unclear)
+    return answers.survey_answer_changes(versions)
+
+
 @job
 def open_text_answer_profile(spark, tables_dir):
     """Non-empty open answers per state code and their trimmed length."""
@@ -163,6 +178,20 @@ def load_new_payloads_by_run(spark, tables_dir):
     return mart.load_by_run(_store(spark, "load_new_payloads"), Sources.from_dir(spark, tables_dir), _quarterly_runs())
 
 
+@job
+def national_trust_estimate(spark, tables_dir):
+    """National shares of the trust answers with standard errors, states weighted by population."""
+    return trust.national_trust_estimate(build_trust_mart(spark, tables_dir), _survey(spark, tables_dir))
+
+
+@job
+def explain_missing_mart_values(spark, tables_dir):
+    """Whether data for each gap in the mart was rejected or never arrived."""
+    store, sources = _store(spark, "explain_missing_mart_values"), Sources.from_dir(spark, tables_dir)
+    mart.build_trust_mart(store, sources)
+    return trust.explain_missing_values(store, sources, mart.DEFAULT_AS_OF)
+
+
 @job
 def free_replaced_data(spark, tables_dir):
     """Copies left of each replaced table after two runs of the whole job and a clean-up."""

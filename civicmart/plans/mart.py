@@ -162,3 +162,27 @@ def mart_sql(as_of: dt.datetime = DEFAULT_AS_OF) -> str:
 
 
 BUILD_TRUST_MART_SQL = mart_sql()
+
+
+def load_by_run_sql(run_times: list[dt.datetime]) -> str:
+    """What each run takes, adds and rejects when it loads only what no earlier one did."""
+    from civicmart.operators.staging import PROFILE_TYPED_CTE, staged_profile_sql, staged_series_sql
+    from civicmart.sources.payloads import INDICATOR_RECORDS_CTE
+
+    runs = ", ".join(f"(TIMESTAMPTZ '{t:%Y-%m-%d %H:%M:%S}+00')" for t in run_times)
+    run_of = "(SELECT min(run_as_of) FROM runs WHERE run_as_of >= {})"
+    taken = {s: f"(SELECT fetched_at FROM indicator_payloads WHERE series = '{s}' AND line_code = 1)" for s in ("gdp", "rpp")} | {"profile": "profile_payloads"}
+    stored = {"gdp": "gdp_store", "rpp": "rpp_store", "profile": "profile_store"}
+    staged = {s: staged_series_sql(s, f"{s}_store") for s in ("gdp", "rpp")} | {"profile": staged_profile_sql()}
+    rejects = {s: f"(SELECT fetched_at FROM indicator_checked WHERE series = '{s}' AND line_code = 1 AND reason IS NOT NULL)" for s in ("gdp", "rpp")}
+    rejects["profile"] = "(SELECT fetched_at FROM profile_checked WHERE reason IS NOT NULL)"
+    parts = []
+    for source in STAGED_TABLES:
+        counted = {"payloads": f"(SELECT {run_of.format('fetched_at')} AS run FROM {taken[source]})",
+                   "rows_added": f"(SELECT {run_of.format('dblast_update')} AS run FROM (SELECT * FROM ({staged[source]}) EXCEPT ALL SELECT * FROM {stored[source]}))",
+                   "rejected": f"(SELECT {run_of.format('fetched_at')} AS run FROM {rejects[source]})"}
+        parts.append(f"SELECT run_as_of, '{source}' AS source, " + ", ".join(f"(SELECT count(*) FROM {rows} WHERE run = run_as_of) AS {name}" for name, rows in counted.items()) + " FROM runs")
+    return f"WITH {PROFILE_TYPED_CTE},\n{INDICATOR_RECORDS_CTE.strip()},\nruns(run_as_of) AS (VALUES {runs})\n" + "\nUNION ALL\n".join(parts)
+
+
+LOAD_BY_RUN_SQL = load_by_run_sql([dt.datetime(year, month, 28, 23, 59, 59) for year in range(2021, 2025) for month in (3, 6, 9, 12)])
