@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from civicmart.llm.common import released
 from civicmart.llm.tokens import ChunkEncoder
 
 #: Characters in a leaf; texts up to this length are encoded in one piece.
@@ -142,7 +143,7 @@ def encode_texts(docs: DataFrame, path: str, leaf: int = LEAF) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder.load(path)
-        for whole in batches:
+        for whole in released(batches):
             for start in range(0, len(whole), 256):
                 batch = whole.slice(start, 256)
                 yield _described(encoder.tokenizer, batch["doc_id"], encoder.encode(batch["text"].to_pylist()))

@@ -78,6 +78,17 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     return near.join(keys.select(column), column, "left_semi").select(*rows.columns)
 
 
+def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches. What each took goes back to the system after it.
+
+    A worker process outlives its task, and memory that it keeps is missing to others.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def batches_by_bytes(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.Table]:
     """Regroup record batches so that ``column`` holds about ``limit`` bytes at a time.
 
@@ -85,7 +96,7 @@ def batches_by_bytes(batches: Iterator[pa.RecordBatch], column: str, limit: int)
     """
     held: list[pa.RecordBatch] = []
     size = 0
-    for batch in batches:
+    for batch in released(batches):
         start = 0
         lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         for row, length in enumerate(lengths):
@@ -109,7 +120,7 @@ def sorted_chunks(batches: Iterator[pa.RecordBatch], keys: list[str], size, limi
         return table, group, (group == 0) & open_start | (group == group[-1]) & open_end
 
     held, open_start = [], True
-    for batch in batches:
+    for batch in released(batches):
         held.append(pa.Table.from_batches([batch]))
         if sum(map(size, held)) >= limit:
             table = pa.concat_tables(held).combine_chunks()
@@ -133,7 +144,7 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], size, limit
         return table, np.cumsum(changes(*(table[k].to_numpy() for k in keys))) - 1
 
     held, total, open_key = [], 0, None
-    for batch in batches:
+    for batch in released(batches):
         if not len(batch):
             continue
         table = pa.Table.from_batches([batch])

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicmart.llm.common import released
 from civicmart.llm.tokens import ChunkEncoder
 
 #: Examples that wait for a place at one time.
@@ -46,7 +47,7 @@ def tokenized(docs: DataFrame, path: str, end_id: int) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder.load(path)
-        for whole in batches:
+        for whole in released(batches):
             for start in range(0, len(whole), 256):
                 batch = whole.slice(start, 256)
                 ids = [x + end for x in encoder.encode(batch["text"].to_pylist())]
@@ -152,7 +153,7 @@ def pack(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
             kinds = [key_type, *[pa.int64()] * 5, pa.binary()]
             return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*pieces, strict=True), kinds, strict=True)], names=names)
 
-        for batch in batches:
+        for batch in released(batches):
             key_type = batch.schema.field("doc_id").type
             for start in range(0, len(batch), WAITING):
                 part = batch.slice(start, WAITING)

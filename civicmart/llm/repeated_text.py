@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.llm.common import batches_by_bytes, changes, sorted_chunks, staged
+from civicmart.llm.common import batches_by_bytes, changes, released, sorted_chunks, staged
 from civicmart.llm.hashing import BASES, SubstringHashes, sliding_minimum
 from civicmart.llm.suffix_sort import sort_suffixes
 
@@ -112,7 +112,7 @@ def _slices(length: int):
             yield run["anchor"], 2 * crc32(text[anchor + ANCHOR:anchor + ANCHOR + side]) + 1, start + left, count - left, text[start + left:start + count - 1 + length]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
+        for whole in released(batches):
             for row in range(len(whole)):
                 batch = whole.slice(row, 1)
                 text = batch["text"][0].as_py()
@@ -169,7 +169,7 @@ def _sorted_strings(length: int):
 
 def _without(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in released(batches):
             kept, spans = [], []
             for text, runs in zip(batch["text"], batch["runs"], strict=True):
                 text = text.as_py()
