@@ -25,19 +25,22 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group with similar five-word shingles: one row, also where a doc_id is null or repeated."""
-    rows = staged(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")  # written, so that the numbers stay
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0).cast(docs.schema["doc_id"].dataType)).alias("doc_id"), "row")
-    groups = ngram_join.jaccard_groups(rows.select(key.alias("doc_id"), "text"), n=5, percent=80)
-    return rows.join(groups.where("doc_id = component_id").select("doc_id.row"), "row", "left_semi").select(docs.columns)
+    rows = staged(docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("row")), "numbered")  # written, so that the numbers stay
+    doc_id = F.col("document.doc_id")
+    key = F.struct(doc_id.isNull().alias("unnamed"), F.coalesce(doc_id, F.lit(0).cast(docs.schema["doc_id"].dataType)).alias("doc_id"), "row")
+    groups = ngram_join.jaccard_groups(rows.select(key.alias("doc_id"), "document.text"), n=5, percent=80)
+    return rows.join(groups.where("doc_id <> component_id").select("doc_id.row"), "row", "left_anti").select("document.*")
 
 
 def fresh_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 100 bytes or more that occur earlier; those left empty go.
 
-    A character of which a cut leaves only some bytes is dropped.
+    A character of which a cut leaves only some bytes is dropped. A column ``n_chars`` follows the text.
     """
-    cut = repeated_text.without_repeats(docs)
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).where("text <> ''").select(docs.columns)
+    cut = repeated_text.without_repeats(docs).where("text <> ''")
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
