@@ -19,6 +19,7 @@ from civicmart.operators import answers, geo, indicators, payloads, profile, sur
 from civicmart.operators.staging import BatchRejected, append_unique, stage_indicator_series, stage_profile
 from civicmart.plans import analysis, history, mart, trust
 from civicmart.schemas import INDICATOR_KEY, INDICATOR_STORE_SCHEMA, PROFILE_VARIABLES
+from civicmart.sinks import map_layer
 from civicmart.sinks.store import TableStore
 from civicmart.sources.payloads import flatten_indicator_envelopes as _flatten_envelopes
 from civicmart.sources.payloads import flatten_profile_matrices as _flatten_matrices
@@ -184,6 +185,14 @@ def national_trust_estimate(spark, tables_dir):
     return trust.national_trust_estimate(build_trust_mart(spark, tables_dir), _survey(spark, tables_dir))
 
 
+@job
+def export_mart_map_layer(spark, tables_dir):
+    """The final table as GeoJSON features for map applications, read back from the files."""
+    final = build_trust_mart(spark, tables_dir)
+    folder = map_layer.export_map_layer(_store(spark, "export_mart_map_layer"), final)
+    return map_layer.read_map_layer(folder, final)
+
+
 @job
 def explain_missing_mart_values(spark, tables_dir):
     """Whether data for each gap in the mart was rejected or never arrived."""

@@ -170,7 +170,7 @@ def geo_name_mismatches(geo_dim: DataFrame, payloads: DataFrame) -> DataFrame:
     records = records.where(F.col("geo_fips").isNotNull())
     dim = geo_dim.select("geo_id", "geo_fips", F.col("geo_name").alias("dim_name"))
     joined = records.join(dim, "geo_fips")
-    differs = F.lower(strip_white_space(F.col("dim_name"))) != F.lower(F.col("source_name"))
+    differs = F.upper(strip_white_space(F.col("dim_name"))) != F.upper(F.col("source_name"))  # in capitals, ß equals ss
     return joined.where(differs | F.col("source_name").isNull()).groupBy(
         "geo_id", "dim_name", "source_name").agg(F.count(F.lit(1)).alias("records"))
 

@@ -67,7 +67,11 @@ def payload_duplicate_records(indicator_payloads: DataFrame, profile_payloads: D
     Indicator records are compared as sorted field lists (field order
     ignored); profile rows as arrays of cells.
     """
-    canon = F.transform("records", lambda r: F.array_sort(F.map_entries(F.from_json(r, "map<string,string>"))))
+    def canonical(record):
+        fields = F.array_sort(F.map_entries(F.from_json(record, "map<string,string>")))
+        return F.struct(fields, F.when(~F.startswith(F.ltrim(record), F.lit("{")), record))  # what is no object compares by its text
+
+    canon = F.transform("records", canonical)
     ind = parse_indicator_envelope(indicator_payloads.select("payload_id", "body")).select(
         F.lit("indicator").alias("source"), "payload_id",
         F.size("records").alias("records"), F.size(F.array_distinct(canon)).alias("_distinct"))

@@ -119,3 +119,10 @@ SELECT s.v200001, s.v201014b AS res_state, s.v201233 AS trust_in_gov,
 FROM survey_responses s JOIN {_mart()} m ON m.geo_id = s.v201014b
 WHERE s.v200005 = 0 AND s.v201650 IN (-9, -5, 4, 5) AND s.v201233 IN (1, 2, 3, 4, 5)
 """
+
+MAP_LAYER_SQL = f"""
+SELECT geo_id, geo_name, geo_level, avg_trust_in_gov, perct_trust_in_gov, total_population, gdp_per_capita, employment_rate, gdp_at_rpp, gdp_per_capita_at_rpp,
+       median_household_income_at_rpp, CASE WHEN isfinite(centroid_lat) AND isfinite(centroid_lon) THEN centroid_lon END AS longitude,
+       CASE WHEN isfinite(centroid_lat) AND isfinite(centroid_lon) THEN centroid_lat END AS latitude
+FROM {_mart()}
+"""

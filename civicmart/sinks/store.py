@@ -18,7 +18,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -164,6 +164,24 @@ class TableStore:
         df.write.mode("errorifexists").parquet(self._next_segment(name, "base"))
         return self.read(name)
 
+    def replace_files(self, name: str, write: Callable[[str], None]) -> str:
+        """Replace a table kept in another format; ``write`` is given the folder to fill. Returns that folder once it counts."""
+        write(self._next_segment(name, "base"))
+        return self.live_paths(name)[0]
+
+    def replace_part(self, name: str, part: str, df: DataFrame) -> None:
+        """Replace one part of a table, a table of its own, and leave the others as they are."""
+        self.replace(f"{name}/{part}", df)
+
+    def read_parts(self, name: str) -> DataFrame:
+        """All parts of a table together."""
+        folder = self._Path(self.table_dir(name))
+        parts = sorted(s.getPath().getName() for s in self._fs.listStatus(folder)) if self._fs.exists(folder) else []
+        paths = [path for part in parts for path in self.live_paths(f"{name}/{part}")]
+        if not paths:
+            raise FileNotFoundError(f"table {name!r} has no part under {self.root}")
+        return self.spark.read.parquet(*paths)
+
     def compact(self, name: str, files: int | None = None) -> DataFrame:
         """Rewrite the live rows of ``name`` as one base segment (optionally
         ``files`` files), so readers list one segment instead of one per

@@ -53,6 +53,20 @@ def strict_json(body: Column, kind: str) -> Column:
     return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
 
 
+#: A field whose value is a bare number. Quotes within a text are escaped, so this never matches inside one.
+NUMBER_FIELD = r'("\w+"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}\]])'
+
+
+def envelope_records(body: Column) -> Column:
+    """The elements of Data as JSON text, null if the body has none.
+
+    Numbers are put into quotes first, which keeps their digits: the parser would turn
+    25123456.7 into 2.51234567E7 and 1.10 into 1.1.
+    """
+    quoted = F.regexp_replace(body, NUMBER_FIELD, '$1"$2"')
+    return strict_json(quoted, INDICATOR_ENVELOPE)["BEAAPI"]["Results"]["Data"]
+
+
 def is_json(body: Column) -> Column:
     """Whether ``body`` is exactly one JSON value."""
     values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
@@ -72,7 +86,7 @@ def parse_indicator_envelope(payloads: DataFrame) -> DataFrame:
              .when(F.size(records) == 0, "empty")
              .when(is_json(F.col("body")), "no_data")
              .otherwise("not_json"))
-    return payloads.withColumn("records", strict_json(F.col("body"), INDICATOR_ENVELOPE)["BEAAPI"]["Results"]["Data"]) \
+    return payloads.withColumn("records", envelope_records(F.col("body"))) \
         .withColumn("body_state", state)
 
 
@@ -84,8 +98,7 @@ def flatten_indicator_envelopes(payloads: DataFrame) -> DataFrame:
     matched with exact case; a missing or JSON-null field is null.
     """
     keep = [c for c in PAYLOAD_KEYS if c in payloads.columns]
-    data = strict_json(F.col("body"), INDICATOR_ENVELOPE)["BEAAPI"]["Results"]["Data"]
-    exploded = spread_payloads(payloads.select(*keep, "body")).select(*keep, F.posexplode(data).alias("pos", "json")) \
+    exploded = spread_payloads(payloads.select(*keep, "body")).select(*keep, F.posexplode(envelope_records(F.col("body"))).alias("pos", "json")) \
         .select(*keep, "pos", F.from_json("json", INDICATOR_RECORD).alias("rec"))
     return exploded.select(
         *keep, F.col("pos").cast("int").alias("pos"),

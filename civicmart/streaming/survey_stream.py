@@ -9,9 +9,9 @@ from the checkpoint, so no delivery is counted twice or lost.
 ``run_daily_interviews`` counts interviews per state and UTC day.  A row
 delivered more than ``allowed_days`` after the end of its interview day is
 ignored; exact repeated rows (same SHA-256 fingerprint of all columns) count
-once.  The interview-time watermark
-bounds the state; counts are merged into the stored table after every
-micro-batch, and days the watermark has passed are marked closed.
+once.  The watermark follows the delivery time, which bounds the state and which
+no wrong interview date can move.  Counts are merged into the stored table after every
+micro-batch, and days for which no counted row can arrive any more are then emitted.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from civicmart.sinks.store import TableStore
 
 SUMMARY_TABLE = "survey_summary"
 DAILY_TABLE = "daily_interviews"
-CLOSED_DAILY_FOLDER = "daily_interviews_closed"
+CLOSED_DAILY_TABLE = "daily_interviews_closed"
 
 
 def run_state_summary(deliveries: DataFrame, store: TableStore, checkpoint: str,
@@ -47,62 +47,49 @@ def late_row(allowed_days: int = 3):
     return F.col("batch_ts") > day_end + F.expr(f"INTERVAL {allowed_days} DAYS")
 
 
-class StreamGroup:
-    """Streaming queries started together over one source."""
+def daily_counts(store: TableStore) -> DataFrame:
+    """Interviews counted so far per state and day, days not yet closed included."""
+    return store.read(DAILY_TABLE).where("n > 0").select("res_state", "interview_day", "n")
 
-    def __init__(self, *queries):
-        self.queries = queries
 
-    def awaitTermination(self) -> None:
-        for query in self.queries:
-            query.awaitTermination()
-
-    def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
-
-
-def _on_time_rows(deliveries: DataFrame, allowed_days: int) -> DataFrame:
-    # Exact copies are recognised by a SHA-256 fingerprint of the whole row,
-    # so the deduplication state holds a few bytes per row, not the open text.
-    on_time = deliveries.where(~late_row(allowed_days)).select(STATE, "interview_ts", row_fingerprint(deliveries).alias("_row"))
-    return on_time.withWatermark("interview_ts", f"{allowed_days + 1} days") \
-        .dropDuplicates(["_row", "interview_ts"])
+def _emit_closed_days(store: TableStore, allowed_days: int) -> None:
+    """Append the final counts of days that a delivery has closed and that were not emitted before."""
+    current = store.read(DAILY_TABLE)
+    newest = current.agg(F.max("last_batch")).first()[0]
+    end = F.date_add("interview_day", allowed_days + 1).cast("timestamp")
+    closed = current.where((F.lit(newest) > end) & (F.col("n") > 0)).select("res_state", "interview_day", "n")
+    emitted = store.read(CLOSED_DAILY_TABLE).select("interview_day").distinct()
+    new = closed.join(emitted, "interview_day", "left_anti").select("res_state", "interview_day", "n")
+    if not new.isEmpty():
+        store.append(CLOSED_DAILY_TABLE, new)
 
 
 def run_daily_interviews(deliveries: DataFrame, store: TableStore, checkpoint: str,
-                         allowed_days: int = 3, trigger: dict | None = None) -> StreamGroup:
-    """Start the daily-count streams; returns both queries as a group.
+                         allowed_days: int = 3, trigger: dict | None = None):
+    """Start the daily counts; returns the StreamingQuery.
 
-    ``daily_interviews`` holds the current count of every day, merged after
-    each micro-batch.  ``daily_interviews_closed`` (a Parquet folder written
-    by Spark's exactly-once file sink) receives each day once, when the
-    watermark has passed its end and no accepted row can still arrive.
+    ``daily_interviews`` holds the current count of every day (see ``daily_counts``). A day is
+    closed once any row, also a late one, has been delivered more than ``allowed_days`` after its
+    end. Its counts are then final and go to ``daily_interviews_closed`` once, in one write per
+    micro-batch. A batch that is repeated after a stop finds what it already did.
     """
-    trigger = trigger or {"availableNow": True}
-    counts = _on_time_rows(deliveries, allowed_days).groupBy(
-        F.col(STATE).alias("res_state"), F.to_date("interview_ts").alias("interview_day")) \
-        .agg(F.count(F.lit(1)).alias("n"))
-    schema = "res_state bigint, interview_day date, n bigint"
-    if not store.exists(DAILY_TABLE):
-        store.create_if_absent(DAILY_TABLE, counts.sparkSession.createDataFrame([], schema).schema)
+    # Exact copies are recognised by a SHA-256 fingerprint of the whole row,
+    # so the deduplication state holds a few bytes per row, not the open text.
+    rows = deliveries.select(STATE, "interview_ts", "batch_ts", row_fingerprint(deliveries).alias("_row")) \
+        .withWatermark("batch_ts", f"{allowed_days + 1} days").dropDuplicates(["_row", "batch_ts"])
+    counts = rows.groupBy(F.col(STATE).alias("res_state"), F.to_date("interview_ts").alias("interview_day")) \
+        .agg(F.count_if(~late_row(allowed_days)).alias("n"), F.max("batch_ts").alias("last_batch"))
+    for name, extra in ((DAILY_TABLE, ", last_batch timestamp"), (CLOSED_DAILY_TABLE, "")):
+        store.create_if_absent(name, deliveries.sparkSession.createDataFrame([], f"res_state bigint, interview_day date, n bigint{extra}").schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         current = store.read(DAILY_TABLE)
         kept = current.join(batch.select("res_state", "interview_day"),
                             current["res_state"].eqNullSafe(batch["res_state"])
                             & (current["interview_day"] == batch["interview_day"]), "left_anti")
-        store.replace(DAILY_TABLE, kept.unionByName(batch.select("res_state", "interview_day", "n")))
-
-    current = (counts.writeStream.outputMode("update")
-               .option("checkpointLocation", f"{checkpoint}/current").foreachBatch(merge)
-               .trigger(**trigger).start())
-    closed_counts = _on_time_rows(deliveries, allowed_days).groupBy(
-        F.col(STATE).alias("res_state"), F.window("interview_ts", "1 day").alias("_day")) \
-        .agg(F.count(F.lit(1)).alias("n")) \
-        .select("res_state", F.to_date(F.col("_day.start")).alias("interview_day"), "n")
-    closed = (closed_counts.writeStream.outputMode("append").format("parquet")
-              .option("path", store.table_dir(CLOSED_DAILY_FOLDER))
-              .option("checkpointLocation", f"{checkpoint}/closed")
-              .trigger(**trigger).start())
-    return StreamGroup(current, closed)
+        store.replace(DAILY_TABLE, kept.unionByName(batch.select(current.columns)))
+        _emit_closed_days(store, allowed_days)
+
+    return (counts.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint).foreachBatch(merge)
+            .trigger(**(trigger or {"availableNow": True})).start())

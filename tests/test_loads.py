@@ -14,7 +14,7 @@ from civicmart.sinks.store import TableStore
 from civicmart.sources.payload_files import INDICATOR_REQUEST, MissingBody, read_payload_files
 from civicmart.sources.tables import Sources
 
-from tests.support import data_dir
+from tests.support import compare_with_sql, data_dir
 from tests.test_sources import IND_SCHEMA, envelope, rec
 
 MARCH, JUNE, SEPTEMBER = (dt.datetime(2024, m, 28, 23, 59, 59) for m in (3, 6, 9))
@@ -74,6 +74,7 @@ def test_loading_by_run_equals_one_load_of_everything(spark, scratch):
     runs = [dt.datetime(2021, 6, 28, 23, 59, 59), dt.datetime(2023, 3, 28, 23, 59, 59), dt.datetime(2024, 12, 28, 23, 59, 59)]
     got = mart.load_by_run(store, sources, runs).collect()
     assert len(got) == 9
+    compare_with_sql(spark.createDataFrame(got, "run_as_of timestamp, source string, payloads long, rows_added long, rejected long"), mart.load_by_run_sql(runs), data_dir("odd"))
     mart.load_by_run(once, sources, runs[-1:])
     for name in mart.STAGED_TABLES.values():
         assert sorted(store.read(name).collect(), key=str) == sorted(once.read(name).collect(), key=str)

@@ -44,6 +44,30 @@ def test_envelope_records_keep_text_and_position(spark):
     assert rows[2].code is None and rows[2].geofips is None  # field names match with exact case
 
 
+def test_numbers_keep_their_digits(spark):
+    """Values that come as JSON numbers, beside texts that look like fields with numbers."""
+    record = '{"GeoFips":"01000", "TimePeriod" : 2023,"GeoName":"a \\"x\\":1.10, {\\"y\\": 2}","UNIT_MULT":1.10,"CL_UNIT":":5,","DataValue":%s}'
+    values = ["25123456.7", "1.10", "12345678901234567890", "-0.5", "1e3"]
+    body = '{"BEAAPI":{"Results":{"Data":[' + ",".join(record % v for v in values) + "]}}}"
+    rows = flatten_indicator_envelopes(indicator_payloads(spark, [body, body.replace("2023", "02023")])).orderBy("pos").collect()
+    assert [r.datavalue for r in rows] == values  # a number with a leading zero is no JSON
+    assert {(r.geoname, r.unit_mult, r.cl_unit, r.timeperiod) for r in rows} == {('a "x":1.10, {"y": 2}', "1.10", ":5,", "2023")}
+
+
+def test_repeats_are_told_from_other_odd_elements(spark):
+    from civicmart.operators.payloads import payload_duplicate_records
+    bodies = ['{"BEAAPI":{"Results":{"Data":%s}}}' % data for data in ("[5,6]", "[5,5]", '[{"a":1,"b":2},{"b":2,"a":1}]', '["x",{"a":null},{}]')]
+    got = payload_duplicate_records(indicator_payloads(spark, bodies), profile_payloads(spark, [])).collect()
+    assert {(r.payload_id, r.records, r.repeats) for r in got} == {(2, 2, 1), (3, 2, 1)}
+
+
+def test_names_compare_by_case_folding(spark):
+    from civicmart.operators.indicators import geo_name_mismatches
+    geo = spark.createDataFrame([(1, 1000, "Straße "), (2, 2000, "Birch")], "geo_id long, geo_fips long, geo_name string")
+    body = envelope([rec(GeoName="STRASSE"), rec("02000", GeoName="Beech")])
+    assert [r.source_name for r in geo_name_mismatches(geo, indicator_payloads(spark, [body])).collect()] == ["Beech"]
+
+
 def test_bodies_without_records_are_reported(spark):
     bodies = [json.dumps({"BEAAPI": {"Results": {"Error": {"APIErrorCode": "101"}}}}),
               envelope([rec()])[:40], None, envelope([])]

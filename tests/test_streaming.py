@@ -66,7 +66,7 @@ def test_daily_counts_drop_late_rows_and_copies(spark, scratch):
     rows = survey_rows()
     run_twice(spark, scratch, rows, SURVEY_SCHEMA, "batch_ts",
               lambda s: survey_stream.run_daily_interviews(s, store, os.path.join(scratch, "ckpt")))
-    got = {(r.res_state, r.interview_day): r.n for r in store.read(survey_stream.DAILY_TABLE).collect()}
+    got = {(r.res_state, r.interview_day): r.n for r in survey_stream.daily_counts(store).collect()}
     expected = {}
     for r in rows[:40]:  # the late row and the exact copy do not count
         key = (r[1], r[5].date())
@@ -93,10 +93,22 @@ def test_closed_days_are_emitted_once_with_final_counts(spark, scratch):
     rows = survey_rows()
     run_twice(spark, scratch, rows, SURVEY_SCHEMA, "batch_ts",
               lambda s: survey_stream.run_daily_interviews(s, store, os.path.join(scratch, "ckpt")))
-    current = {(r.res_state, r.interview_day): r.n for r in store.read(survey_stream.DAILY_TABLE).collect()}
-    closed = spark.read.parquet(store.table_dir(survey_stream.CLOSED_DAILY_FOLDER)).collect()
+    current = {(r.res_state, r.interview_day): r.n for r in survey_stream.daily_counts(store).collect()}
+    closed = store.read(survey_stream.CLOSED_DAILY_TABLE).collect()
     keys = [(r.res_state, r.interview_day) for r in closed]
     assert len(keys) == len(set(keys)) and keys  # each closed day once
     assert all(current[(r.res_state, r.interview_day)] == r.n for r in closed)
-    newest = max(d for _, d in current)
-    assert all((newest - d).days >= 4 for _, d in keys)  # only days the watermark has passed
+    newest = max(r[6] for r in rows)
+    assert set(keys) == {key for key in current if newest > dt.datetime.combine(key[1], dt.time()) + dt.timedelta(days=4)}
+
+
+def test_an_interview_dated_in_the_future_makes_no_other_late(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "tables"))
+    rows = survey_rows()
+    future = (200, 1, 0, 5, 1, dt.datetime(2031, 1, 1), DAY + dt.timedelta(days=1))
+    run_twice(spark, scratch, [*rows, future], SURVEY_SCHEMA, "batch_ts",
+              lambda s: survey_stream.run_daily_interviews(s, store, os.path.join(scratch, "ckpt")))
+    got = {(r.res_state, r.interview_day): r.n for r in survey_stream.daily_counts(store).collect()}
+    assert got.pop((1, dt.date(2031, 1, 1))) == 1
+    assert sum(got.values()) == 40
+    assert store.read(survey_stream.CLOSED_DAILY_TABLE).where("interview_day > '2030-01-01'").isEmpty()

@@ -3,8 +3,8 @@
 import pytest
 
 from civicmart import jobs
-from civicmart.operators import combine, geo, indicators, payloads, profile, staging, survey
-from civicmart.plans import analysis, history, mart
+from civicmart.operators import answers, combine, geo, indicators, payloads, profile, staging, survey
+from civicmart.plans import analysis, history, mart, trust
 from civicmart.sources import payloads as payload_sources
 
 from tests.support import compare_with_sql, data_dir
@@ -64,6 +64,8 @@ QUICK = [
     (jobs.derive_final_metrics, combine.DERIVE_FINAL_METRICS_SQL),
     (jobs.weighted_state_summary, survey.WEIGHTED_STATE_SUMMARY_SQL),
     (jobs.quarantine_summary, staging.QUARANTINE_SUMMARY_SQL),
+    (jobs.item_correlation_matrix, answers.ITEM_CORRELATION_MATRIX_SQL),
+    (jobs.survey_answer_changes, answers.SURVEY_ANSWER_CHANGES_SQL),
 ]
 
 # Whole-job queries, checked on the smallest scale.
@@ -74,6 +76,9 @@ MART = [
     (jobs.responses_with_state_context, analysis.RESPONSES_WITH_STATE_CONTEXT_SQL),
     (jobs.mart_history_by_run, history.MART_HISTORY_BY_RUN_SQL),
     (jobs.mart_change_between_runs, history.MART_CHANGE_BETWEEN_RUNS_SQL),
+    (jobs.national_trust_estimate, trust.NATIONAL_TRUST_ESTIMATE_SQL),
+    (jobs.explain_missing_mart_values, trust.EXPLAIN_MISSING_VALUES_SQL),
+    (jobs.export_mart_map_layer, analysis.MAP_LAYER_SQL),
 ]
 
 
