@@ -175,9 +175,9 @@ def has_numbers(column: str) -> Column:
     return F.coalesce((F.size(column) > 0) & number, F.lit(False))
 
 
-def padded(column: pa.ListArray, width: int) -> np.ndarray:
-    """Vectors as the rows of a matrix in double precision; shorter ones go on with zeros."""
+def padded(column: pa.ListArray, width: int, kind: type = float) -> np.ndarray:
+    """Vectors as the rows of a matrix, in double precision unless ``kind`` says otherwise; shorter ones go on with zeros."""
     lengths = pc.list_value_length(column).to_numpy(zero_copy_only=False)
-    out = np.zeros((len(column), width))
+    out = np.zeros((len(column), width), kind)
     out[np.arange(width) < lengths[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
     return out

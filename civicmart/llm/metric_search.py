@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from civicmart.llm.common import staged
+from civicmart.llm.common import has_numbers, padded, staged
 
 #: Vectors in a leaf page, and in one tree.
 PAGE, TREE = 128, 16_384
@@ -96,27 +96,30 @@ def search(tree: Node, own: int, query: np.ndarray, k: int, best: list[tuple[int
 def whole_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id`` and ``vector``: each component ``x`` as floor(1024 x).
 
-    Rows with a null or non-finite component, or no vector, are left out. Of rows that
-    repeat a ``vec_id`` the smallest vector counts.
+    Rows with a null or non-finite component, or no vector, are left out.
     """
     value = F.transform("embedding", lambda x: x.cast("double"))
-    finite = F.forall(value, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
-    return (embeddings.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0)).where(finite)
-            .groupBy("vec_id").agg(F.min(F.transform(value, lambda x: F.floor(x * 1024))).alias("vector")))
+    return embeddings.where(F.col("vec_id").isNotNull() & has_numbers("embedding")).select("vec_id", F.transform(value, lambda x: F.floor(x * 1024)).alias("vector"))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """For each row of ``queries`` the ``k`` rows of ``vectors`` with the highest inner product.
 
-    Both have ``vec_id`` and ``vector`` (whole numbers, equally many). A query never finds its
-    own ``vec_id``; ties go to the smaller one. Returns ``query_id``, ``rank`` from 1, ``vec_id``
-    and ``score``; fewer than ``k`` rows where there are no more vectors.
+    Both have ``vec_id`` and ``vector`` (whole numbers; a shorter vector goes on with zeros). A
+    query never finds its own ``vec_id``; ties go to the smaller one. Of queries that repeat a
+    ``vec_id`` the smallest vector counts, while each repeated row of ``vectors`` can be found.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; fewer than ``k`` rows where
+    there are no more vectors.
     """
     spark = vectors.sparkSession
     vectors = staged(vectors, "vectors")
-    rows, found = queries.select("vec_id", "vector").toLocalIterator(), None
+    width = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
+    rows, found = queries.groupBy("vec_id").agg(F.min("vector").alias("vector")).toLocalIterator(), None
     while block := list(islice(rows, QUERIES)):
-        sent = spark.sparkContext.broadcast((np.array([r.vec_id for r in block]), np.array([r.vector for r in block], np.int64)))
+        points = np.zeros((len(block), max(width, *(len(r.vector) for r in block), 0)), np.int64)
+        for point, row in zip(points, block, strict=True):
+            point[:len(row.vector)] = row.vector
+        sent = spark.sparkContext.broadcast((np.array([r.vec_id for r in block]), points[:, :width]))
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             ids, points = sent.value
@@ -124,8 +127,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
             def look(held: list[pa.RecordBatch]) -> None:
                 table = pa.Table.from_batches(held).combine_chunks()
-                flat = table["vector"].combine_chunks().flatten().to_numpy()
-                tree = build(table["vec_id"].to_numpy(), flat.reshape(len(table), -1))
+                tree = build(table["vec_id"].to_numpy(), padded(table["vector"].combine_chunks(), width, np.int64))
                 for own, query, results in zip(ids.tolist(), points, best, strict=True):
                     search(tree, own, query, k, results)
 

@@ -53,7 +53,7 @@ def test_highest_products_equal_brute_force(spark, monkeypatch):
     rnd = np.random.default_rng(3)
     vectors = np.concatenate([rnd.normal(size=(700, 8)), np.tile(rnd.normal(size=8), (300, 1)), np.zeros((20, 8))])
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
-    odd = [(5000, None), (5100, []), (5200, [None] * 8), (5300, [float("nan")] * 8), (5400, [float("inf")] * 8), rows[0]]
+    odd = [(5000, None), (5100, []), (5200, [None] * 8), (5300, [float("nan")] * 8), (5400, [float("inf")] * 8)]
     table = metric_search.whole_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>"))
     got = sorted(map(tuple, metric_search.nearest(table, table.where("vec_id % 50 = 0")).collect()))
     whole = np.floor(1024 * vectors.astype(np.float32).astype(float)).astype(int)
@@ -63,3 +63,11 @@ def test_highest_products_equal_brute_force(spark, monkeypatch):
         want += [(q, rank + 1, k, -s) for rank, (s, k) in enumerate(scores)]
     assert got == want
     assert metric_search.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_products_of_vectors_of_unequal_length_and_repeated_rows(spark):
+    rows = [(0, [1, 2, 3, 4]), (1, [5]), (2, [1, 1]), (3, [0, 0, 0, 9]), (3, [0, 0, 0, 9]), (4, [-1, 0, 2])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>").coalesce(1)
+    queries = spark.createDataFrame([rows[0], rows[0], rows[1], (7, [0, 0, 0, 0, 0, 3])], "vec_id long, vector array<long>")
+    got = sorted(map(tuple, metric_search.nearest(table, queries, k=3).collect()))
+    assert got == [(0, 1, 3, 36), (0, 2, 3, 36), (0, 3, 1, 5), (1, 1, 0, 5), (1, 2, 2, 5), (1, 3, 3, 0), (7, 1, 0, 0), (7, 2, 1, 0), (7, 3, 2, 0)]
