@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from civicmart.config import new_run_dir
 from civicmart.operators import answers, geo, indicators, payloads, profile, survey
 from civicmart.operators.staging import BatchRejected, append_unique, stage_indicator_series, stage_profile
-from civicmart.plans import analysis, history, mart, trust
+from civicmart.plans import analysis, history, mart, survey_year, trust
 from civicmart.schemas import INDICATOR_KEY, INDICATOR_STORE_SCHEMA, PROFILE_VARIABLES
 from civicmart.sinks import map_layer
 from civicmart.sinks.store import TableStore
@@ -133,6 +133,24 @@ def weekly_trust_by_state(spark, tables_dir):
     return survey.weekly_trust_by_state(_survey(spark, tables_dir))
 
 
+@job
+def open_answer_key_words(spark, tables_dir):
+    """Words that set the open answers of people who trust the government apart from all others."""
+    return answers.open_answer_key_words(_survey(spark, tables_dir))
+
+
+@job
+def build_survey_year_mart(spark, tables_dir):
+    """The mart with all economic and population values brought to the survey's year."""
+    return survey_year.build_survey_year_mart(_store(spark, "build_survey_year_mart"), Sources.from_dir(spark, tables_dir))
+
+
+@job
+def trust_context_model(spark, tables_dir):
+    """Which conditions in a state go with trust when the others are held equal."""
+    return survey_year.trust_context_model(build_survey_year_mart(spark, tables_dir), _survey(spark, tables_dir))
+
+
 @job
 def item_correlation_matrix(spark, tables_dir):
     """Correlation between every two coded survey items over the responses that answer both."""

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from civicmart.operators.joins import semi_join_checked
-from civicmart.operators.survey import spread_rows
-from civicmart.schemas import CASE_ID, NON_SUBSTANTIVE_CODES, STATE, SURVEY_ITEMS
+from civicmart.operators.survey import is_eligible, spread_rows
+from civicmart.schemas import CASE_ID, NON_SUBSTANTIVE_CODES, OPEN_TEXT, STATE, SURVEY_ITEMS, TRUST, TRUST_TOP_BOX
 
 SUMS = ("n", "sum_a", "sum_b", "square_a", "square_b", "product")
 #: Rows whose sums are taken at a time: few enough that sums of squares of answers below a million stay exact.
@@ -90,6 +90,22 @@ def survey_answer_changes(versions: DataFrame) -> DataFrame:
         CASE_ID, "changed_at", F.col("change.item").alias("item"), F.col("change.before").alias("old_value"), F.col("change.answers").alias("new_value"))
 
 
+def open_answer_key_words(survey: DataFrame) -> DataFrame:
+    """How much more often each word occurs in the open answers of people who trust the government.
+
+    A word is a run of letters and combining marks in lower case, counted once per answer.
+    ``log_odds`` compares the odds of the word among trusting answers with those among all
+    others, with half an answer added to each count so that rare words stay finite.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower(OPEN_TEXT), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))
+    answers = survey.where(is_eligible()).select(F.col(TRUST).isin(*TRUST_TOP_BOX).alias("trusts"), words.alias("words")).where(F.size("words") > 0)
+    all_trusting, all_others = answers.agg(F.count_if("trusts"), F.count_if(~F.col("trusts"))).first()
+    counts = answers.select("trusts", F.explode("words").alias("word")).groupBy("word").agg(F.count_if("trusts").alias("trusting"), F.count_if(~F.col("trusts")).alias("others"))
+    cells = [F.col("trusting") + 0.5, all_trusting - F.col("trusting") + 0.5, F.col("others") + 0.5, all_others - F.col("others") + 0.5]
+    return counts.select("word", "trusting", "others", (F.ln(cells[0] / cells[1]) - F.ln(cells[2] / cells[3])).alias("log_odds"),
+                         F.sqrt(1 / cells[0] + 1 / cells[1] + 1 / cells[2] + 1 / cells[3]).alias("std_error"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the operators above.
 
@@ -122,3 +138,15 @@ compared AS (
 SELECT v200001, batch_ts AS changed_at, item, old_value, answer AS new_value
 FROM compared WHERE version > 1 AND old_value IS DISTINCT FROM answer
 """
+
+OPEN_ANSWER_KEY_WORDS_SQL = r"""
+WITH answers AS (
+  SELECT v201233 IN (1, 2) AS trusts, list_distinct(regexp_extract_all(lower(v201999_text), '[\p{L}\p{M}]+')) AS words
+  FROM survey_responses WHERE v200005 = 0 AND v201650 IN (-9, -5, 4, 5) AND v201233 BETWEEN 1 AND 5),
+totals AS (SELECT count(*) FILTER (trusts) AS t, count(*) FILTER (NOT trusts) AS o FROM answers WHERE len(words) > 0),
+counts AS (SELECT word, count(*) FILTER (trusts) AS trusting, count(*) FILTER (NOT trusts) AS others
+           FROM (SELECT trusts, unnest(words) AS word FROM answers) GROUP BY word)
+SELECT word, trusting, others, ln((trusting + 0.5) / (t - trusting + 0.5)) - ln((others + 0.5) / (o - others + 0.5)) AS log_odds,
+       sqrt(1 / (trusting + 0.5) + 1 / (t - trusting + 0.5) + 1 / (others + 0.5) + 1 / (o - others + 0.5)) AS std_error
+FROM counts, totals
+"""

@@ -4,7 +4,7 @@ import pytest
 
 from civicmart import jobs
 from civicmart.operators import answers, combine, geo, indicators, payloads, profile, staging, survey
-from civicmart.plans import analysis, history, mart, trust
+from civicmart.plans import analysis, history, mart, survey_year, trust
 from civicmart.sources import payloads as payload_sources
 
 from tests.support import compare_with_sql, data_dir
@@ -66,6 +66,7 @@ QUICK = [
     (jobs.quarantine_summary, staging.QUARANTINE_SUMMARY_SQL),
     (jobs.item_correlation_matrix, answers.ITEM_CORRELATION_MATRIX_SQL),
     (jobs.survey_answer_changes, answers.SURVEY_ANSWER_CHANGES_SQL),
+    (jobs.open_answer_key_words, answers.OPEN_ANSWER_KEY_WORDS_SQL),
 ]
 
 # Whole-job queries, checked on the smallest scale.
@@ -79,6 +80,7 @@ MART = [
     (jobs.national_trust_estimate, trust.NATIONAL_TRUST_ESTIMATE_SQL),
     (jobs.explain_missing_mart_values, trust.EXPLAIN_MISSING_VALUES_SQL),
     (jobs.export_mart_map_layer, analysis.MAP_LAYER_SQL),
+    (jobs.build_survey_year_mart, survey_year.SURVEY_YEAR_MART_SQL),
 ]
 
 
