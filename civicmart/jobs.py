@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from civicmart.config import new_run_dir
 from civicmart.operators import answers, geo, indicators, payloads, profile, survey
 from civicmart.operators.staging import BatchRejected, append_unique, stage_indicator_series, stage_profile
-from civicmart.plans import analysis, history, mart, survey_year, trust
+from civicmart.plans import analysis, history, mart, survey_year, trust, withdrawal
 from civicmart.schemas import INDICATOR_KEY, INDICATOR_STORE_SCHEMA, PROFILE_VARIABLES
 from civicmart.sinks import map_layer
 from civicmart.sinks.store import TableStore
@@ -139,6 +139,14 @@ def open_answer_key_words(spark, tables_dir):
     return answers.open_answer_key_words(_survey(spark, tables_dir))
 
 
+@job
+def withdraw_bad_fetches(spark, tables_dir):
+    """Undo the fetches of two bad days in a built mart; what each staged value was and is now."""
+    store, sources = _store(spark, "withdraw_bad_fetches"), Sources.from_dir(spark, tables_dir)
+    mart.build_trust_mart(store, sources)
+    return withdrawal.withdraw_payloads(store, sources, *[withdrawal.fetched_on(p, withdrawal.BAD_DAYS) for p in (sources.indicator_payloads, sources.profile_payloads)])
+
+
 @job
 def build_survey_year_mart(spark, tables_dir):
     """The mart with all economic and population values brought to the survey's year."""

@@ -105,7 +105,12 @@ def build_trust_mart(store: TableStore, sources: Sources, as_of: dt.datetime = D
     """
     done = run_concurrently({"staged": lambda: stage_sources(store, sources, as_of),
                              "summary": lambda: stage_survey(store, sources)})
-    staged, summary = done["staged"], done["summary"]
+    return combine_staged(store, sources, done["staged"], done["summary"], as_of, first_lag, attempts)
+
+
+def combine_staged(store: TableStore, sources: Sources, staged: dict[str, DataFrame], summary: DataFrame, as_of: dt.datetime,
+                   first_lag: int = FIRST_LAG, attempts: int = ATTEMPTS) -> DataFrame:
+    """Replace the combined and the final table by ones built from what is staged; returns the final one."""
     years = newest_staged_years(staged, as_of, first_lag, attempts)
     picked = {name: staged[name].where(F.col("timeperiod") == years[name]) for name in staged}
     combined = combine_star(sources.geo_dim, summary, picked["profile"], picked["gdp"], picked["rpp"])

@@ -4,7 +4,7 @@ import pytest
 
 from civicmart import jobs
 from civicmart.operators import answers, combine, geo, indicators, payloads, profile, staging, survey
-from civicmart.plans import analysis, history, mart, survey_year, trust
+from civicmart.plans import analysis, history, mart, survey_year, trust, withdrawal
 from civicmart.sources import payloads as payload_sources
 
 from tests.support import compare_with_sql, data_dir
@@ -81,6 +81,7 @@ MART = [
     (jobs.explain_missing_mart_values, trust.EXPLAIN_MISSING_VALUES_SQL),
     (jobs.export_mart_map_layer, analysis.MAP_LAYER_SQL),
     (jobs.build_survey_year_mart, survey_year.SURVEY_YEAR_MART_SQL),
+    (jobs.withdraw_bad_fetches, withdrawal.WITHDRAW_BAD_FETCHES_SQL),
 ]
 
 
