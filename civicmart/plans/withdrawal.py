@@ -18,6 +18,7 @@ from civicmart.operators.indicators import FETCH_ORDER, first_version_per_key, s
 from civicmart.operators.joins import BROADCAST_ROW_LIMIT, semi_join_checked
 from civicmart.operators.loads import ledger_name
 from civicmart.operators.profile import ROW_ORDER, split_profile_rows, typed_profile_rows
+from civicmart.parallel import run_concurrently
 from civicmart.plans.mart import DEFAULT_AS_OF, GDP_TABLE, PROFILE_TABLE, RPP_TABLE, SUMMARY_TABLE, combine_staged, staged_tables
 from civicmart.schemas import INDICATOR_KEY, INDICATOR_STORE_SCHEMA, PROFILE_KEY, PROFILE_STORE_SCHEMA
 from civicmart.sinks.store import TableStore
@@ -77,16 +78,18 @@ def withdraw_payloads(store: TableStore, sources: Sources, bad_indicators: DataF
         return changed.select(F.lit(source).alias("source"), F.col(place).alias("place_id"), "timeperiod", F.col("old.dblast_update").alias("loaded_at"), F.col("new.dblast_update").alias("reloaded_at"),
                               F.col(f"old.{value}").cast("double").alias("old_value"), F.col(f"new.{value}").cast("double").alias("new_value"))
 
-    found = []
-    for series, table, initial in (("gdp", GDP_TABLE, sources.gdp_store), ("rpp", RPP_TABLE, sources.rpp_store)):
-        ours = bad_indicators.join(sources.indicator_payloads.where((F.col("series") == series) & (F.col("line_code") == 1)).select("payload_id"), "payload_id", "left_semi")
-        changed = withdraw_from(store, table, typed_records(series_records(sources.indicator_payloads, series)), initial, ours, INDICATOR_KEY, FETCH_ORDER, INDICATOR_STORE_SCHEMA)
-        found.append(report(series, changed, "geofips", "datavalue"))
-    rows, _ = split_profile_rows(typed_profile_rows(flatten_profile_matrices(sources.profile_payloads)))
-    changed = withdraw_from(store, PROFILE_TABLE, rows, sources.profile_store, bad_profiles, PROFILE_KEY, ROW_ORDER, PROFILE_STORE_SCHEMA)
-    found.append(report("profile", changed, "geo_id", "total_population"))
+    def series(name: str, table: str, initial: DataFrame) -> DataFrame:
+        ours = bad_indicators.join(sources.indicator_payloads.where((F.col("series") == name) & (F.col("line_code") == 1)).select("payload_id"), "payload_id", "left_semi")
+        records = typed_records(series_records(sources.indicator_payloads, name))
+        return report(name, withdraw_from(store, table, records, initial, ours, INDICATOR_KEY, FETCH_ORDER, INDICATOR_STORE_SCHEMA), "geofips", "datavalue")
+
+    def profile() -> DataFrame:
+        rows, _ = split_profile_rows(typed_profile_rows(flatten_profile_matrices(sources.profile_payloads)))
+        return report("profile", withdraw_from(store, PROFILE_TABLE, rows, sources.profile_store, bad_profiles, PROFILE_KEY, ROW_ORDER, PROFILE_STORE_SCHEMA), "geo_id", "total_population")
+
+    found = run_concurrently({"gdp": lambda: series("gdp", GDP_TABLE, sources.gdp_store), "rpp": lambda: series("rpp", RPP_TABLE, sources.rpp_store), "profile": profile})
     combine_staged(store, sources, staged_tables(store), store.read(SUMMARY_TABLE), as_of)
-    return found[0].unionByName(found[1]).unionByName(found[2])
+    return found["gdp"].unionByName(found["rpp"]).unionByName(found["profile"])
 
 
 def fetched_on(payloads: DataFrame, days: list[dt.date]) -> DataFrame:
