@@ -14,6 +14,15 @@ from civicmart.config import new_run_dir
 
 #: 64-bit blocks of the largest Bloom filter: 8 MB of bits. More keys only raise the share of false positives.
 MAX_BLOCKS = 1 << 20
+#: Bytes of rows that go to a Python step at once, where the session sets no limit of its own.
+BATCH_BYTES = 1 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Bound what Python steps get at once by bytes: ten thousand long texts take much memory on both sides."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(BATCH_BYTES))
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:

@@ -26,17 +26,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.llm.common import batches_by_bytes, changes, released, sorted_chunks, staged
+from civicmart.llm.common import batches_by_bytes, changes, released, small_batches, sorted_chunks, staged
 from civicmart.llm.hashing import BASES, SubstringHashes, sliding_minimum
-from civicmart.llm.suffix_sort import sort_suffixes
+from civicmart.llm.suffix_sort import sort_suffixes, sorted_within
 
 #: Bytes in an anchor; strings shorter than this are never removed.
 ANCHOR = 32
 #: Bytes of text that a task hashes, and of disputed runs that it sorts, at a time.
-TEXT_BYTES = 1 << 19
-CHUNK_BYTES = 1 << 20
+TEXT_BYTES = 1 << 17
+CHUNK_BYTES = 1 << 19
 #: Runs that are looked through at a time.
-CHUNK_RUNS = 200_000
+CHUNK_RUNS = 100_000
+#: Strings in a row of a disputed run. Text with a period has runs as long as itself; in parts they spread over tasks.
+PART = 64
 
 
 def _runs(length: int):
@@ -100,16 +102,22 @@ def _slices(length: int):
     """The bytes of disputed runs, divided by the side of the anchor on which most of a string lies."""
     side = (length - ANCHOR) // 2
 
-    def parts(text: bytes, run: dict) -> Iterator[tuple]:
+    def sides(text: bytes, run: dict) -> Iterator[tuple[int, int, int]]:
         start, count, anchor = run["start"], run["count"], run["start"] + run["place"]
         if run["place"] < 0:
-            yield run["anchor"], -1, start, count, text[start:start + count - 1 + length]
+            yield -1, start, count
             return
         left = min(count, max(0, anchor - side - start))  # strings that hold ``side`` bytes before the anchor
         if left:
-            yield run["anchor"], 2 * crc32(text[anchor - side:anchor]), start, left, text[start:start + left - 1 + length]
+            yield 2 * crc32(text[anchor - side:anchor]), start, left
         if left < count:
-            yield run["anchor"], 2 * crc32(text[anchor + ANCHOR:anchor + ANCHOR + side]) + 1, start + left, count - left, text[start + left:start + count - 1 + length]
+            yield 2 * crc32(text[anchor + ANCHOR:anchor + ANCHOR + side]) + 1, start + left, count - left
+
+    def parts(text: bytes, run: dict) -> Iterator[tuple]:
+        for group, first, total in sides(text, run):
+            for start in range(first, first + total, PART):
+                count = min(PART, first + total - start)
+                yield run["anchor"], group, start, count, text[start:start + count - 1 + length]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in released(batches):
@@ -142,7 +150,7 @@ def _sorted_strings(length: int):
             docs = chunk["doc_id"].combine_chunks().dictionary_encode()
             rank = np.argsort(np.argsort(docs.dictionary.to_numpy(zero_copy_only=False)))[docs.indices.to_numpy()]  # of the ids, in their own order
             doc, at = rank[run_of], start[run_of] + within
-            by = np.lexsort((at[order], doc[order], group))
+            by = sorted_within(group, doc[order].astype(np.int64) << 32 | at[order])
             order, group = order[by], group[by]
             first = order[np.maximum.accumulate(np.where(changes(group), np.arange(len(group)), 0))]
             repeated = np.zeros(len(order), bool)
@@ -156,10 +164,12 @@ def _sorted_strings(length: int):
             heads, sizes = heads[keep], sizes[keep]
             if not len(heads):
                 continue
-            begin = base[run_of[heads]] + within[heads]
-            digests = [SubstringHashes(buffer, b).of(begin, begin + length) for b in BASES]
-            digest = pa.array(map(bytes, np.stack(digests, axis=1)), pa.binary())
-            digest = pc.if_else(pa.array(unsure[heads]), digest, pa.scalar(None, pa.binary()))
+            digest = pa.nulls(len(heads), pa.binary())
+            if unsure.any():
+                asked = heads[unsure[heads]]
+                begin = base[run_of[asked]] + within[asked]
+                digests = [SubstringHashes(buffer, b).of(begin, begin + length) for b in BASES]
+                digest = pc.replace_with_mask(digest, pa.array(unsure[heads]), pa.array(map(bytes, np.stack(digests, axis=1)), pa.binary()))
             rows = pa.array(run_of[heads])
             yield pa.RecordBatch.from_arrays([chunk["doc_id"].combine_chunks().take(rows), chunk["version"].combine_chunks().take(rows),
                                               pa.array(at[heads]), pa.array(sizes, pa.int32()), digest], names=["doc_id", "version", "start", "count", "digest"])
@@ -203,6 +213,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     if not ANCHOR < length <= ANCHOR + 118:
         raise ValueError("length must be over 32 and at most 150 bytes")
+    small_batches(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), text.alias("text"))

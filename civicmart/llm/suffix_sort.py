@@ -2,7 +2,7 @@
 
 Suffixes are first ordered by a multikey quicksort, eight bytes a character, down to a
 shallow depth. Groups that still agree there have long common prefixes, so each becomes a
-blind trie: a node keeps how many bytes its suffixes share and branches on the next one,
+blind trie: a node keeps how many bytes its suffixes share and branches on the next eight,
 and bytes in between are never compared between all of them.
 """
 
@@ -22,9 +22,19 @@ def words_at_every_byte(buffer: np.ndarray) -> np.ndarray:
     return out
 
 
+def sorted_within(group: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """The order by ``group``, a number below 2**32, and then by ``key``."""
+    by = np.argsort(key)
+    new = np.zeros(len(key), np.uint64)
+    new[1:] = key[by[1:]] != key[by[:-1]]
+    rank = np.empty(len(key), np.uint64)
+    rank[by] = np.cumsum(new)
+    return np.argsort(group.astype(np.uint64) << np.uint64(32) | rank)
+
+
 def _split(order: np.ndarray, group: np.ndarray, key: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order the ``active`` places by ``key`` within their groups; a group starts where it or the key changes."""
-    by = np.lexsort((key, group[active]))
+    by = sorted_within(group[active], key)
     order, group = order.copy(), group.copy()
     order[active] = order[active][by]
     key, old = key[by], group[active]
@@ -80,6 +90,7 @@ def sort_suffixes(buffer: np.ndarray, starts: np.ndarray, length: int, shallow:
         active, members, skip = active[open_], members[open_], skip[open_]
         if not len(active):
             break
-        order, group = _split(order, group, buffer[starts[members] + skip], active)
+        beyond = np.maximum(8 - (length - skip), 0).astype(np.uint64)  # bytes of the next eight that are no longer in the string
+        order, group = _split(order, group, words[starts[members] + skip] >> (np.uint64(8) * beyond), active)
         active = active[np.bincount(group, minlength=len(group))[group[active]] > 1]
     return order, group

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from civicmart.llm import repeated_text
@@ -65,3 +66,13 @@ def test_suffixes_are_sorted():
     strings = [text[s:s + 100] for s in starts[order]]
     assert strings == sorted(strings)
     assert all((a == b) == (g == h) for a, b, g, h in zip(strings, strings[1:], group, group[1:], strict=False))
+
+
+def test_long_periodic_text_is_divided_for_sorting():
+    """A run as long as its text would be sorted by one task, and such tasks grow with the input."""
+    text = b"ab" * 20_000
+    runs = [{"anchor": 1, "start": 0, "count": len(text) - 99, "place": -1}]
+    batch = pa.RecordBatch.from_pylist([{"doc_id": 1, "version": 1, "text": text, "runs": runs}])
+    parts = [row for out in repeated_text._slices(100)(iter([batch])) for row in out.to_pylist()]
+    assert [k for p in parts for k in range(p["start"], p["start"] + p["count"])] == list(range(len(text) - 99))
+    assert all(p["bytes"] == text[p["start"]:p["start"] + p["count"] + 99] and len(p["bytes"]) < 200 for p in parts)
