@@ -16,15 +16,17 @@ from pyspark.sql import types as T
 from civicmart.functions.numeric import INTEGER_TEXT
 
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+#: Rows in a written file. Quoted fields may span lines, so a file is read by one task, whatever its size.
+ROWS_PER_FILE = 50_000
 
 
 def write_survey_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as UTF-8 CSV files with a header row."""
+    """Write ``df`` as UTF-8 CSV files of bounded size, each with a header row."""
     (df.write.mode("errorifexists")
        .option("header", True).option("quoteAll", True).option("quote", '"').option("escape", '"')
        .option("nullValue", "").option("emptyValue", '""').option("encoding", "UTF-8")
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-       .option("timestampFormat", TIMESTAMP_TEXT)
+       .option("timestampFormat", TIMESTAMP_TEXT).option("maxRecordsPerFile", ROWS_PER_FILE)
        .csv(path))
 
 
