@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from civicmart.operators.indicators import quarantine_records
 from civicmart.operators.profile import bad_profile_cells, profile_candidates
+from civicmart.sources import survey_csv
 from civicmart.sources.payloads import flatten_indicator_envelopes, flatten_profile_matrices, indicator_body_report
 from civicmart.sources.survey_csv import read_survey_csv, write_survey_csv
 
@@ -156,3 +157,13 @@ def test_tables_read_from_file_or_plain_folder(spark, scratch):
     spark.createDataFrame([(2,)], "geo_id long").write.parquet(os.path.join(scratch, "gdp_store.parquet"))
     assert read_table(spark, scratch, "geo_dim").first().geo_id == 1
     assert read_table(spark, scratch, "gdp_store").first().geo_id == 2
+
+
+def test_survey_csv_files_are_bounded(spark, scratch, monkeypatch):
+    """One task reads a file whole, as quoted fields may span lines."""
+    monkeypatch.setattr(survey_csv, "ROWS_PER_FILE", 10)
+    rows = spark.range(35).selectExpr("id as v200001", "concat('line\n\"', id, '\"') as v201999_text").coalesce(1)
+    survey_csv.write_survey_csv(rows, f"{scratch}/csv")
+    files = [f for f in os.listdir(f"{scratch}/csv") if f.endswith(".csv")]
+    assert len(files) == 4
+    assert sorted(survey_csv.read_survey_csv(spark, f"{scratch}/csv", rows.schema).collect()) == sorted(rows.collect())
