@@ -8,7 +8,8 @@ unique runs stay. Elements that never hold an article (forms, menus, scripts, ad
 and so on) go in any case, and an article's own text is always kept, also where a host
 publishes it twice.
 
-Pages whose text lies in articles and such elements alone add nothing to the array. Only
+Every page adds its runs to the array, also one whose text lies in articles and such elements
+alone: its menu shows that the same words are a menu on a page without such elements. Only
 places move between tasks; the pages are parsed again for their text, and of those only the
 ones that lose a run meet their places in a join.
 """
@@ -24,6 +25,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -38,7 +40,7 @@ PAGES = 500
 #: Sorted places that are compared at a time.
 ROWS = 200_000
 #: Places sort by host and run; those of one page and its copies lie together.
-ORDER = ["host", "first", "second", "content"]
+ORDER = ["host", "first", "second", "whole", "content"]
 
 Block = tuple[str, bool, bool]
 
@@ -120,24 +122,30 @@ def content_id(page: list[Block]) -> int:
 
 
 def suffixes(page: list[Block], run: int = RUN) -> np.ndarray:
-    """The first ``run`` tokens from every place outside articles on, as two numbers that sort like them.
+    """The first ``run`` tokens from every place outside articles on, as three numbers.
 
-    None for a page all of whose text lies in articles or in elements without main text.
+    The first two sort like the token numbers. These are short, so two tokens may share one; the third is a
+    digest of the whole run, which tells such runs apart.
     """
-    if all(article or aside for _, article, aside in page):
-        return np.zeros((0, 2), np.int64)
     tokens = [token.encode() for text, article, _ in page if not article for token in text.split(" ")]
     if len(tokens) < run:
-        return np.zeros((0, 2), np.int64)
+        return np.zeros((0, 3), np.int64)
     ends = np.cumsum([len(token) for token in tokens])
-    words = SubstringHashes(np.frombuffer(b"".join(tokens), np.uint8)).of(np.append(0, ends[:-1]), ends) >> np.uint64(43)  # token numbers of 21 bits
+    starts, hashes = np.append(0, ends[:-1]), SubstringHashes(np.frombuffer(b"".join(tokens), np.uint8))
+    words = hashes.of(starts, ends) >> np.uint64(43)  # token numbers of 21 bits
     count, half = len(tokens) - run + 1, run // 2
-    out = np.zeros((count, 2), np.int64)
+    out = np.zeros((count, 3), np.int64)
     for k in range(run):
         out[:, k // half] = (out[:, k // half] << 21) | words[k:k + count].astype(np.int64)
+    out[:, 2] = hashes.of(starts[:count], ends[run - 1:]).view(np.int64)
     return out
 
 
+def may_lose_runs(page: list[Block]) -> bool:
+    """Whether any text lies outside articles and elements without main text. Elsewhere, all text is kept or goes whatever repeats."""
+    return any(not article and not aside for _, article, aside in page)
+
+
 def _unique(tokens: list[str], covered: np.ndarray, run: int = RUN) -> Iterator[str]:
     """A block's tokens without its repeated runs. Fewer than ``run`` belong to a run of the next block, and stay."""
     for gone, stretch in groupby(zip(covered, tokens, strict=True), key=lambda x: x[0]):
@@ -182,26 +190,33 @@ def host_of(url: Column) -> Column:
 
 
 def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sorted array's rows. Those of a page that can lose none have no ``key``, as no one asks for their places."""
     for whole in batches:
         for start in range(0, len(whole), PAGES):
             batch = whole.slice(start, PAGES)
             pages = [blocks(html) for html in batch["html"].to_pylist()]
             runs = [suffixes(page) for page in pages]
-            if not any(map(len, runs)):
-                continue
             sizes = [len(r) for r in runs]
+            if not any(sizes):
+                continue
             page = pa.array(np.repeat(np.arange(len(pages)), sizes))
-            first, second = np.concatenate(runs).T
             content = pa.array([content_id(p) if size else 0 for p, size in zip(pages, sizes, strict=True)], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["host"].take(page), pa.array(first), pa.array(second), content.take(page), batch["key"].take(page),
+            key = pc.if_else(pa.array(map(may_lose_runs, pages), pa.bool_()), batch["key"], None)
+            yield pa.RecordBatch.from_arrays([batch["host"].take(page), *map(pa.array, np.concatenate(runs).T), content.take(page), key.take(page),
                                               pa.array(np.concatenate([np.arange(size) for size in sizes]), pa.int32())], names=[*ORDER, "key", "at"])
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of sorted suffixes, those whose run distinct pages have, and those of a run that may go on in another task (``unsure``)."""
-    for chunk, group, goes_on in sorted_chunks(batches, ORDER[:3], len, ROWS):
+    """Of sorted suffixes, those whose run distinct pages have, and those of a run that may go on in another task (``unsure``).
+
+    Of an unsure run, rows without ``key`` only matter for its least and greatest ``content``.
+    """
+    for chunk, group, goes_on in sorted_chunks(batches, ORDER[:-1], len, ROWS):
         new = changes(*(chunk[c].to_numpy() for c in ORDER))
-        keep = np.flatnonzero((np.bincount(group, weights=new)[group] > 1) | goes_on)
+        first = changes(group)
+        edge = first | np.append(first[1:], True)
+        asked = chunk["key"].is_valid().to_numpy()
+        keep = np.flatnonzero(asked & (np.bincount(group, weights=new)[group] > 1) | goes_on & (asked | edge))
         if len(keep):
             yield from chunk.take(pa.array(keep)).append_column("unsure", pa.array(goes_on[keep])).to_batches()
 
@@ -216,13 +231,13 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _places_of_repeated_runs(pages: DataFrame) -> DataFrame:
     """Per page that has some: ``key`` and ``places``."""
-    kinds = "host long, first long, second long, content long, key binary, at int"
+    kinds = "host long, first long, second long, whole long, content long, key binary, at int"
     found = staged(pages.select("host", "key", "html").mapInArrow(_suffix_rows, kinds).repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
                    .mapInArrow(_repeated, f"{kinds}, unsure boolean"), "repeated-runs")
     unsure = found.where("unsure")
-    shared = unsure.groupBy(*ORDER[:3]).agg(F.min("content").alias("least"), F.max("content").alias("most")).where("least <> most")
-    sure = found.where("not unsure").select("key", "at").union(unsure.join(shared, ORDER[:3], "left_semi").select("key", "at"))
-    return sure.groupBy("key").agg(F.collect_set("at").alias("places"))  # a set, as copies of a page have one key
+    shared = unsure.groupBy(*ORDER[:-1]).agg(F.min("content").alias("least"), F.max("content").alias("most")).where("least <> most")
+    asked = unsure.where("key is not null").join(shared, ORDER[:-1], "left_semi")
+    return found.where("not unsure").select("key", "at").union(asked.select("key", "at")).groupBy("key").agg(F.collect_set("at").alias("places"))  # a set, as copies of a page have one key
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import re
 
+import numpy as np
+
 from civicmart.llm import html_text, licenses, url_filter
 
 RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("org", "", "block"), ("org", "/a", "allow")]
@@ -58,6 +60,24 @@ def test_repeated_runs_are_found_across_all_parts_of_a_table(spark, monkeypatch)
         assert got == {k: f"own{k} " + " ".join(f"w{k}x{j}" for j in range(8)) for k in range(40)}
 
 
+def test_a_menu_is_known_from_pages_that_mark_it(spark, monkeypatch):
+    """One page of the made-up host marks its menu; on the other the same words stand in a plain block."""
+    menu = "home news sports weather culture contact about"
+    html = [f"<nav>{menu}</nav><article><p>The article of this page.</p></article>", f"<div>{menu}</div><div>what only the other page of them says</div>"]
+    expected = ["The article of this page.", "what only the other page of them says"]
+    assert html_text.main_texts(html) == expected
+    for rows in (1, 1000):
+        monkeypatch.setattr(html_text, "ROWS", rows)
+        pages = spark.createDataFrame([(k, "http://a.com/x", h) for k, h in enumerate(html)], "page_id long, url string, html string")
+        assert [r.text for r in html_text.extract_text(pages).orderBy("page_id").collect()] == expected
+
+
+def test_runs_that_differ_in_one_token_are_distinct():
+    """Among so many made-up tokens, some share their short number."""
+    runs = np.concatenate([html_text.suffixes([(f"posted as number {k} on this", False, False)]) for k in range(6000)])
+    assert len(np.unique(runs[:, :2], axis=0)) < len(np.unique(runs, axis=0)) == 6000
+
+
 def test_the_whole_table_gives_what_one_host_gives(spark, monkeypatch):
     """Many tasks and small chunks, a run that all pages have, copies, and pages that add nothing."""
     monkeypatch.setattr(html_text, "ROWS", 16)
