@@ -8,7 +8,7 @@ a state holding a large share of the rows costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -187,31 +187,46 @@ def spread_rows(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def _answers_long(survey: DataFrame) -> DataFrame:
-    """(res_state, item, answer): one row per answer item of each survey row.
+#: Items that one row of the long form holds. Fewer make more rows to group, more make code that is slow to compile.
+ITEMS_PER_ROW = 10
 
-    The unpivot feeds the partial aggregate directly, so the long form is
-    never stored; the shuffle carries one partial per (item, state) and task.
+
+def _per_item(survey: DataFrame, figures: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """(item, res_state, rows, ...): aggregates of each answer item per state code.
+
+    ``figures`` gives the named aggregates of one answer column. A survey row becomes a few rows
+    of several answers each, which feed the partial aggregate directly, so the
+    long form is never stored; the shuffle carries one partial per (items, state) and task.
     """
     items = _answer_items()
-    wide = spread_rows(survey.select(F.col(STATE).alias("res_state"), *items))
-    return wide.unpivot("res_state", items, "item", "answer")
+    blocks = [items[k:k + ITEMS_PER_ROW] for k in range(0, len(items), ITEMS_PER_ROW)]
+    padding = [f"_none{k}" for k in range(ITEMS_PER_ROW - len(blocks[-1]))]
+    wide = spread_rows(survey.select(F.col(STATE).alias("res_state"), *items)).withColumns({c: F.lit(None).cast("long") for c in padding})
+    answers = [f"answer{k}" for k in range(ITEMS_PER_ROW)]
+    sources = ", ".join(f"({', '.join([*block, *padding][:ITEMS_PER_ROW])}) AS `{k}`" for k, block in enumerate(blocks))
+    long = survey.sparkSession.sql(f"SELECT * FROM {{wide}} UNPIVOT INCLUDE NULLS (({', '.join(answers)}) FOR block IN ({sources}))", wide=wide)
+    named = {answer: figures(F.col(answer)) for answer in answers}
+    grouped = long.groupBy("block", "res_state").agg(
+        F.count(F.lit(1)).alias("rows"), *[column.alias(f"{answer}_{name}") for answer, own in named.items() for name, column in own.items()])
+    item = F.lit(items)
+    per_item = F.array(*[F.struct(F.get(item, F.col("block").cast("int") * ITEMS_PER_ROW + k).alias("item"), *[F.col(f"{answer}_{name}").alias(name) for name in own])
+                         for k, (answer, own) in enumerate(named.items())])
+    return grouped.select("res_state", "rows", F.explode(per_item).alias("_f")).select("_f.item", "res_state", "rows", *[f"_f.{name}" for name in named[answers[0]]]) \
+        .where("item IS NOT NULL")
 
 
 def survey_item_means_by_state(survey: DataFrame) -> DataFrame:
     """Mean of substantive answers (>= 0, not 998 or 999) per item and state code."""
-    answer = F.col("answer")
-    substantive = (answer >= 0) & ~answer.isin(*NON_SUBSTANTIVE_CODES)
-    return _answers_long(survey).where(substantive).groupBy("item", "res_state").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(answer.cast("double")).alias("mean_answer"))
+    def figures(answer: Column) -> dict[str, Column]:
+        substantive = F.when((answer >= 0) & ~answer.isin(*NON_SUBSTANTIVE_CODES), answer)
+        return {"n": F.count(substantive), "total": F.sum(substantive.cast("double"))}
+
+    return _per_item(survey, figures).where("n > 0").select("item", "res_state", "n", (F.col("total") / F.col("n")).alias("mean_answer"))
 
 
 def item_nonresponse_by_state(survey: DataFrame) -> DataFrame:
     """Share of missing, refused or non-substantive answers per item and state code."""
-    answer = F.col("answer")
-    missing = answer.isNull() | (answer < 0) | answer.isin(*NON_SUBSTANTIVE_CODES)
-    counts = _answers_long(survey).groupBy("item", "res_state").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(missing).alias("missing"))
+    counts = _per_item(survey, lambda answer: {"missing": F.count_if(answer.isNull() | (answer < 0) | answer.isin(*NON_SUBSTANTIVE_CODES))})
     return counts.withColumn("missing_share", F.col("missing") / F.col("rows"))
 
 

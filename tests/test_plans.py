@@ -78,3 +78,9 @@ def test_latest_delivery_uses_aggregates_not_windows_over_cases(spark):
 def test_item_means_unpivot_into_a_partial_aggregate(spark):
     text = plan_text(jobs.survey_item_means_by_state(spark, data_dir("sf0.001")))
     assert "Expand" in text and "partial_count" in text
+
+
+def test_item_means_group_several_answers_at_a_time(spark):
+    """A row for each of the ninety items would be looked up by item and state ninety times for every response."""
+    text = plan_text(jobs.survey_item_means_by_state(spark, data_dir("sf0.001")))
+    assert "keys=[block" in text and "keys=[item" not in text
