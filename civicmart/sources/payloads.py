@@ -50,7 +50,8 @@ def strict_json(body: Column, kind: str) -> Column:
     which the parser would otherwise overlook, is no longer valid.
     """
     values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+    single = F.get(F.filter(F.array(values), lambda v: F.size(v) == 1), F.lit(0))  # names ``values`` once, so the text is parsed once
+    return F.get(single, F.lit(0))
 
 
 #: A field whose value is a bare number. Quotes within a text are escaped, so this never matches inside one.
@@ -134,16 +135,18 @@ def flatten_profile_matrices(payloads: DataFrame, keep_cells: bool = False) -> D
                         "fetched_at", "http_status") if c in payloads.columns]
     parsed = parse_profile_matrix(spread_payloads(
         payloads.where(F.col("http_status") == 200).select(*keep, "body")))
+    header = F.try_element_at("matrix", F.lit(1))
+
+    def bound(row: Column) -> Column:
+        return F.struct(header.alias("header"), *[_cell(header, row, src).alias(dst) for src, dst in PROFILE_CELL_NAMES.items()],
+                        *([row.alias("cells")] if keep_cells else []))
+
     # A null matrix explodes to nothing, and slice() of a header-only matrix
-    # is empty, so neither makes a row; the body is parsed once.
-    rows = parsed.select(
-        *keep, F.try_element_at("matrix", F.lit(1)).alias("header"),
-        F.posexplode(F.slice("matrix", 2, F.greatest(F.size("matrix") - 1, F.lit(1))))
-        .alias("row_idx", "row"))
-    header, row = F.col("header"), F.col("row")
-    cells = [_cell(header, row, src).alias(dst) for src, dst in PROFILE_CELL_NAMES.items()]
-    return rows.select(*keep, (F.col("row_idx") + 1).cast("int").alias("row_num"), "header", *cells,
-                       *([row.alias("cells")] if keep_cells else []))
+    # is empty, so neither makes a row.  Cells are bound before the explode: after
+    # it, every row would carry the whole matrix, and filters would bind cells again.
+    rows = parsed.select(*keep, F.posexplode(F.transform(
+        F.slice("matrix", 2, F.greatest(F.size("matrix") - 1, F.lit(1))), bound)).alias("row_idx", "row"))
+    return rows.select(*keep, (F.col("row_idx") + 1).cast("int").alias("row_num"), "row.*")
 
 
 PROFILE_COUNT_CELLS = {cell: PROFILE_CELL_NAMES[cell] for cell in PROFILE_VARIABLES}

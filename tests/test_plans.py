@@ -84,3 +84,11 @@ def test_item_means_group_several_answers_at_a_time(spark):
     """A row for each of the ninety items would be looked up by item and state ninety times for every response."""
     text = plan_text(jobs.survey_item_means_by_state(spark, data_dir("sf0.001")))
     assert "keys=[block" in text and "keys=[item" not in text
+
+
+def test_profile_cells_are_bound_once_for_each_row(spark):
+    """A filter on typed rows must not look up the header again for each cell that it tests."""
+    from civicmart.operators.profile import profile_candidates
+    valid, _ = profile_candidates(read_table(spark, data_dir("sf0.001"), "profile_payloads"))
+    filters = [line for line in plan_text(valid).splitlines() if "Filter" in line or line.startswith("Condition")]
+    assert filters and not any("array_position" in line for line in filters)
