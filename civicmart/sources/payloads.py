@@ -99,8 +99,9 @@ def flatten_indicator_envelopes(payloads: DataFrame) -> DataFrame:
     matched with exact case; a missing or JSON-null field is null.
     """
     keep = [c for c in PAYLOAD_KEYS if c in payloads.columns]
-    exploded = spread_payloads(payloads.select(*keep, "body")).select(*keep, F.posexplode(envelope_records(F.col("body"))).alias("pos", "json")) \
-        .select(*keep, "pos", F.from_json("json", INDICATOR_RECORD).alias("rec"))
+    # Read before the explode, each record is parsed once; after it, every filter on a field would parse it again.
+    records = F.transform(envelope_records(F.col("body")), lambda json: F.from_json(json, INDICATOR_RECORD))
+    exploded = spread_payloads(payloads.select(*keep, "body")).select(*keep, F.posexplode(records).alias("pos", "rec"))
     return exploded.select(
         *keep, F.col("pos").cast("int").alias("pos"),
         *[F.col(f"rec.{f}").alias(f.lower()) for f in INDICATOR_FIELDS])

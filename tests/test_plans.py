@@ -92,3 +92,11 @@ def test_profile_cells_are_bound_once_for_each_row(spark):
     valid, _ = profile_candidates(read_table(spark, data_dir("sf0.001"), "profile_payloads"))
     filters = [line for line in plan_text(valid).splitlines() if "Filter" in line or line.startswith("Condition")]
     assert filters and not any("array_position" in line for line in filters)
+
+
+def test_indicator_records_are_parsed_once(spark):
+    """A filter on typed records must not parse the record's text again for each field that it tests."""
+    from civicmart.operators.indicators import series_records, typed_records
+    records = typed_records(series_records(read_table(spark, data_dir("sf0.001"), "indicator_payloads"), "gdp"))
+    filters = [line for line in plan_text(records).splitlines() if "Filter" in line or line.startswith("Condition")]
+    assert filters and not any("from_json" in line for line in filters)
